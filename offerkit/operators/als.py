@@ -48,8 +48,7 @@ def als_estimator(rank: int, config: OfferConfig = DEFAULT_CONFIG) -> ALS:
         userCol="user_id",
         itemCol="item_id",
         ratingCol="rating",
-        predictionCol="score",
-    )
+    ).setPredictionCol("score")
 
 
 def train_als(ratings: DataFrame, rank: int, config: OfferConfig = DEFAULT_CONFIG) -> ALSModel:
