@@ -15,14 +15,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerkit.functions.parsing import (
     date_token,
     field,
-    is_decimal_text,
-    is_integer_text,
     lenient_mdy_date,
     split_fields,
     to_double,
@@ -129,51 +127,51 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _checks(fields: Column, lay: LineLayout) -> list[tuple[Column, str]]:
-    """Acceptance checks in the order they are reported; the first failure is the reason."""
-    return [
-        (F.size(fields) >= lay.min_fields, f"fewer than {lay.min_fields} fields"),
-        (is_integer_text(field(fields, lay.user_id)), f"customer id (field {lay.user_id}) is not an integer"),
-        (is_integer_text(field(fields, lay.item_id)), f"category id (field {lay.item_id}) is not an integer"),
-        (is_decimal_text(field(fields, lay.amount)), f"amount (field {lay.amount}) is not a number"),
-        (
-            lenient_mdy_date(date_token(field(fields, lay.txn_date))).isNotNull(),
-            f"date (field {lay.txn_date}) is not month/day/year",
-        ),
-    ]
-
-
 def judge_lines(lines: DataFrame, layout: str | LineLayout) -> DataFrame:
     """Type every line and give the reason it is rejected (NULL when accepted).
 
     Keeps ``line_id``, ``file_name``, ``line_no`` and ``line`` next to the nine
-    transaction columns. The typed values are only meaningful on accepted rows.
+    transaction columns. A typed value is NULL exactly when its field fails
+    its check, so the reason is read off the typed columns: the first failed
+    check in field order (field count, customer id, category id, amount,
+    date). The typed values are only meaningful on accepted rows.
     """
     lay = layout_of(layout)
-    fields = split_fields(F.col("line"))
-    reason = F.lit(None).cast("string")
-    for ok, why in reversed(_checks(F.col("_fields"), lay)):
-        reason = F.when(~F.coalesce(ok, F.lit(False)), F.lit(why)).otherwise(reason)
     f = F.col("_fields")
-    return (
-        lines.withColumn("_fields", fields)
-        .select(
-            "line_id",
-            "file_name",
-            "line_no",
-            "line",
-            to_long(field(f, lay.user_id)).alias("user_id"),
-            field(f, lay.last_name).alias("last_name"),
-            field(f, lay.initial).alias("initial"),
-            field(f, lay.description).alias("description"),
-            to_double(field(f, lay.amount)).alias("amount"),
-            field(f, lay.vendor).alias("vendor"),
-            lenient_mdy_date(date_token(field(f, lay.txn_date))).alias("txn_date"),
-            to_long(field(f, lay.item_id)).alias("item_id"),
-            field(f, lay.category).alias("category"),
-            reason.alias("reason"),
-        )
+    typed = lines.withColumn("_fields", split_fields(F.col("line"))).select(
+        "line_id",
+        "file_name",
+        "line_no",
+        "line",
+        to_long(field(f, lay.user_id)).alias("user_id"),
+        field(f, lay.last_name).alias("last_name"),
+        field(f, lay.initial).alias("initial"),
+        field(f, lay.description).alias("description"),
+        to_double(field(f, lay.amount)).alias("amount"),
+        field(f, lay.vendor).alias("vendor"),
+        lenient_mdy_date(date_token(field(f, lay.txn_date))).alias("txn_date"),
+        to_long(field(f, lay.item_id)).alias("item_id"),
+        field(f, lay.category).alias("category"),
+        F.size(f).alias("_n"),
+    )
+    reason = (
+        F.when(F.col("_n") < lay.min_fields, F.lit(f"fewer than {lay.min_fields} fields"))
+        .when(F.col("user_id").isNull(), F.lit(f"customer id (field {lay.user_id}) is not an integer"))
+        .when(F.col("item_id").isNull(), F.lit(f"category id (field {lay.item_id}) is not an integer"))
+        .when(F.col("amount").isNull(), F.lit(f"amount (field {lay.amount}) is not a number"))
+        .when(F.col("txn_date").isNull(), F.lit(f"date (field {lay.txn_date}) is not month/day/year"))
     )
+    return typed.withColumn("reason", reason).drop("_n")
+
+
+def _settled(judged: DataFrame) -> DataFrame:
+    """The judged rows behind a one-row ``inline``.
+
+    A filter on ``reason`` would otherwise be pushed below the projection and
+    re-expand the whole split-and-parse expression once per field reference;
+    above the generator it is evaluated on the finished row.
+    """
+    return judged.select(F.inline(F.array(F.struct(*[F.col(c) for c in judged.columns]))))
 
 
 def parse_transaction_lines(lines: DataFrame, layout: str | LineLayout) -> DataFrame:
@@ -182,7 +180,7 @@ def parse_transaction_lines(lines: DataFrame, layout: str | LineLayout) -> DataF
     The filter sits on the validity of every checked field, so column pruning
     never skips the amount and date checks even when later steps only use ids.
     """
-    return judge_lines(lines, layout).where(F.col("reason").isNull()).select(
+    return _settled(judge_lines(lines, layout)).where(F.col("reason").isNull()).select(
         "line_id", *TRANSACTION_COLUMNS
     )
 
@@ -192,7 +190,7 @@ def rejected_transaction_lines(
 ) -> DataFrame:
     """Lines that fail validation, with file, line number and the first failed check."""
     cols = ["line_id", "file_name", "line_no", "reason"] + (["line"] if with_text else [])
-    return judge_lines(lines, layout).where(F.col("reason").isNotNull()).select(*cols)
+    return _settled(judge_lines(lines, layout)).where(F.col("reason").isNotNull()).select(*cols)
 
 
 def parse_or_fail(lines: DataFrame, layout: str | LineLayout) -> DataFrame:
@@ -200,7 +198,7 @@ def parse_or_fail(lines: DataFrame, layout: str | LineLayout) -> DataFrame:
 
     The error names the file, the line number and the reason.
     """
-    judged = judge_lines(lines, layout)
+    judged = _settled(judge_lines(lines, layout))
     checked = judged.withColumn(
         "reason",
         F.when(
