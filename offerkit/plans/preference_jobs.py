@@ -84,12 +84,6 @@ SELECT p.user_id, p.item_id FROM ({CANDIDATE_PAIRS_SQL}) p
 WHERE NOT EXISTS (SELECT 1 FROM card_txns t WHERE t.user_id = p.user_id AND t.item_id = p.item_id)
 """
 
-DELETE_OFFERS_SQL = """
-SELECT user_id, mcc, rating FROM offers
-WHERE user_id NOT IN (SELECT DISTINCT user_id FROM offer_requests)
-"""
-
-
 def ratings_of(tables: Tables) -> DataFrame:
     return prefs.to_ratings(prefs.build_preferences(tables.purchases()))
 
