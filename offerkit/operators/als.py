@@ -7,18 +7,16 @@ pair has target 0 and confidence 1. The penalty on each vector is
 ``train_als`` fits Spark ML's ALS with every setting pinned (Spark's defaults
 differ). ``solve_half_step`` is one exact alternating half step built from
 Spark aggregates: the fixed side's Gram matrix is a global sum, each solved
-id's normal equations are a grouped sum of fixed-size vectors (combined
-map-side, so a very active customer costs one partial sum per task), and only
-the final small solve runs in a vectorised pandas UDF.
+id's normal equations are a grouped sum of fixed-size columns (combined
+map-side, so a very active customer costs one partial row per task), and
+only the final small solves run in a vectorised pandas UDF.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -86,30 +84,59 @@ def save_factors(user_factors: DataFrame, item_factors: DataFrame, path: str) ->
     return spark.read.parquet(f"{path}/user_factors"), spark.read.parquet(f"{path}/item_factors")
 
 
+# Sums of normal-equation terms are taken over fixed-scale decimals: decimal
+# addition is exact, so the sums (and the factors solved from them) are the
+# same whatever the partitioning or the order rows arrive in. Double sums
+# would differ in the last bits, and alternating sweeps amplify such
+# differences from one sweep to the next.
+EXACT = "decimal(28,18)"
+
+
+def _upper(rank: int) -> list[tuple[int, int]]:
+    return [(a, b) for a in range(rank) for b in range(a, rank)]
+
+
+def _exact_sum(expr: str, name: str):
+    return F.sum(F.expr(expr).cast(EXACT)).cast("double").alias(name)
+
+
+def _symmetric(values: np.ndarray, rank: int) -> np.ndarray:
+    """Rebuilds full symmetric matrices from upper-triangle columns (batched)."""
+    out = np.zeros(values.shape[:-1] + (rank, rank))
+    for k, (a, b) in enumerate(_upper(rank)):
+        out[..., a, b] = values[..., k]
+        out[..., b, a] = values[..., k]
+    return out
+
+
 def gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
     """Sum of ``f f'`` over all vectors of one side: one global aggregate, rank x rank."""
-    outer = F.expr(f"transform(sequence(0, {rank * rank - 1}), t -> f[t div {rank}] * f[t % {rank}])")
+    pairs = _upper(rank)
     row = (
         factors.select(F.col("features").cast("array<double>").alias("f"))
-        .select(array_to_vector(outer).alias("v"))
-        .agg(Summarizer.sum(F.col("v")).alias("s"))
-        .select(vector_to_array("s").alias("s"))
+        .agg(*[_exact_sum(f"f[{a}] * f[{b}]", f"g{k}") for k, (a, b) in enumerate(pairs)])
         .first()
     )
-    if row is None or row["s"] is None:
-        return np.zeros((rank, rank))
-    return np.asarray(row["s"], dtype=np.float64).reshape(rank, rank)
+    values = np.array([0.0 if row[f"g{k}"] is None else row[f"g{k}"] for k in range(len(pairs))])
+    return _symmetric(values, rank)
 
 
 def _solver(gram: np.ndarray, rank: int, reg: float):
+    """A pandas UDF solving each id's system; it captures only numpy arrays, not this module."""
+    upper = np.array(_upper(rank))
+    rows, cols = upper[:, 0], upper[:, 1]
+    n_upper = len(upper)
+    eye = np.eye(rank)
+
     def solve(stats: pd.Series, n: pd.Series) -> pd.Series:
         if len(stats) == 0:
             return pd.Series([], dtype=object)
         s = np.stack([np.asarray(v, dtype=np.float64) for v in stats.to_numpy()])
-        a = s[:, : rank * rank].reshape(-1, rank, rank) + gram[None, :, :]
-        a += (reg * n.to_numpy(dtype=np.float64))[:, None, None] * np.eye(rank)[None, :, :]
-        b = s[:, rank * rank :]
-        x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
+        a = np.zeros((len(s), rank, rank))
+        a[:, rows, cols] = s[:, :n_upper]
+        a[:, cols, rows] = s[:, :n_upper]
+        a += gram[None, :, :] + (reg * n.to_numpy(dtype=np.float64))[:, None, None] * eye[None, :, :]
+        x = np.linalg.solve(a, s[:, n_upper:, None])[:, :, 0]
         return pd.Series(list(x))
 
     return F.pandas_udf(solve, ArrayType(DoubleType()))
@@ -128,6 +155,8 @@ def solve_half_step(
     For every id ``u`` of ``solve_for`` ('user' or 'item'), x solves
     ``(F'F + Fu' diag(alpha r) Fu + reg n I) x = Fu' (1 + alpha r)`` where F holds all
     fixed vectors, Fu those of the ``n`` ids u rated and r the ratings.
+    The per-id sums are one grouped aggregate over fixed-size columns,
+    combined map-side, so a very active id costs one partial row per task.
     Returns ``id INT, features ARRAY<DOUBLE>``.
     """
     if solve_for == "user":
@@ -138,22 +167,19 @@ def solve_half_step(
         raise ValueError("solve_for must be 'user' or 'item'")
     gram = gram_matrix(fixed, rank)
     vec = fixed.select(F.col("id").cast("int").alias(other), F.col("features").cast("array<double>").alias("f"))
-    r2 = rank * rank
-    stats = F.expr(
-        f"concat(transform(sequence(0, {r2 - 1}), t -> {alpha} * rating * f[t div {rank}] * f[t % {rank}]),"
-        f" transform(f, v -> (1D + {alpha} * rating) * v))"
-    )
+    pairs = _upper(rank)
+    sums = [_exact_sum(f"{alpha}D * rating * f[{a}] * f[{b}]", f"a{k}") for k, (a, b) in enumerate(pairs)]
+    sums += [_exact_sum(f"(1D + {alpha}D * rating) * f[{j}]", f"b{j}") for j in range(rank)]
+    names = [f"a{k}" for k in range(len(pairs))] + [f"b{j}" for j in range(rank)]
     per_id = (
         ratings.select(key, other, "rating")
         .join(vec, other)
-        .select(key, array_to_vector(stats).alias("v"))
         .groupBy(key)
-        .agg(Summarizer.sum(F.col("v")).alias("s"), F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"), *sums)
     )
     solve = _solver(gram, rank, reg)
-    return per_id.select(
-        F.col(key).cast("int").alias("id"), solve(vector_to_array("s"), F.col("n")).alias("features")
-    )
+    stats = F.array(*[F.col(c) for c in names])
+    return per_id.select(F.col(key).cast("int").alias("id"), solve(stats, F.col("n")).alias("features"))
 
 
 def implicit_objective(
