@@ -33,7 +33,7 @@ class OfferConfig:
     checkpoint_interval: int = 5
     # Largest item-factor table (items x rank) shipped to every task for
     # blockwise scoring; above it scoring falls back to a shuffle join.
-    max_broadcast_items: int = 2_000_000
+    max_broadcast_items: int = 500_000
 
     @property
     def holdout_fraction(self) -> float:

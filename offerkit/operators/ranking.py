@@ -8,8 +8,8 @@ Two ways to get each customer's best k candidates:
 * ``top_k_by_user`` never builds the user x item table. The candidate item
   vectors, whose number is bounded by the catalog and checked, are broadcast
   once; each task multiplies a batch of user vectors by that matrix and keeps
-  k rows per user. Ties break by ascending item id in both ways, so the two
-  give the same rows.
+  k rows per user. Above the size bound it falls back to the window path.
+  Ties break by ascending item id in both ways, so the two give the same rows.
 """
 
 from __future__ import annotations
@@ -26,26 +26,23 @@ from offerkit.operators.scoring import score_pairs
 TOP_K_SCHEMA = "user_id INT, position INT, item_id INT, score DOUBLE"
 
 
-class TooManyItems(ValueError):
-    """The candidate side is larger than the configured broadcast bound."""
+def fits_broadcast(df: DataFrame, limit: int) -> bool:
+    """Whether a side about to be broadcast has at most ``limit`` rows (one count)."""
+    return df.count() <= limit
 
 
-def checked_count(df: DataFrame, limit: int, what: str) -> int:
-    """Row count of a side that is about to be broadcast, refused above ``limit``."""
-    n = df.count()
-    if n > limit:
-        raise TooManyItems(f"{what} has {n} rows, more than the broadcast bound {limit}")
-    return n
-
-
-def candidate_pairs(users: DataFrame, items: DataFrame, max_items: int = 2_000_000) -> DataFrame:
+def candidate_pairs(users: DataFrame, items: DataFrame, max_items: int = 500_000) -> DataFrame:
     """Every distinct requested user with every candidate item.
 
     The result is the product by definition. The item side is the category
-    catalog, so it is size-checked and broadcast; the users stay partitioned.
+    catalog: when its size is within ``max_items`` it is broadcast and the
+    users stay where they are; above that it is joined without a broadcast.
     """
-    checked_count(items, max_items, "candidate item list")
-    return users.select("user_id").distinct().crossJoin(F.broadcast(items.select("item_id").distinct()))
+    users = users.select("user_id").distinct()
+    items = items.select("item_id").distinct()
+    if fits_broadcast(items, max_items):
+        return users.crossJoin(F.broadcast(items))
+    return users.crossJoin(items)
 
 
 def rank_scores(scores: DataFrame) -> DataFrame:
@@ -83,12 +80,11 @@ def as_offer_rows(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _top_k_batches(item_ids: np.ndarray, item_matrix, k: int):
+def _top_k_batches(shared, k: int):
     """mapInPandas body: score a batch of users against all items, keep k each."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = item_ids
-        mat = item_matrix.value
+        ids, mat = shared.value
         kk = min(k, len(ids))
         for pdf in batches:
             if pdf.empty or kk == 0:
@@ -117,33 +113,40 @@ def top_k_by_user(
     candidates: DataFrame | None = None,
     users: DataFrame | None = None,
     k: int = 10,
-    max_items: int = 2_000_000,
+    max_items: int = 500_000,
 ) -> DataFrame:
     """Each user's k best candidate items by blockwise scoring.
 
     ``user_factors`` / ``item_factors``: ``id, features``. ``candidates``
     (``item_id``) restricts the items, ``users`` (``user_id``) the users; a
-    requested user without a vector gets no rows. The candidate vectors are
-    collected once after a size check and broadcast; the users are scored
-    where they lie, in Arrow batches. Returns user_id, position, item_id, score.
+    requested user without a vector gets no rows. When the candidate vectors
+    number at most ``max_items`` they are collected once and broadcast, and
+    the users are scored where they lie, in Arrow batches. Above the bound the
+    scored pairs are ranked with a window instead, which gives the same rows.
+    Returns user_id, position, item_id, score.
     """
     items = item_factors.select(F.col("id").cast("int").alias("item_id"), "features")
     if candidates is not None:
         items = items.join(candidates.select(F.col("item_id").cast("int")).distinct(), "item_id", "left_semi")
-    checked_count(items, max_items, "candidate item vectors")
-    rows = items.orderBy("item_id").collect()
-    spark = user_factors.sparkSession
-    ids = np.array([r["item_id"] for r in rows], dtype=np.int64)
-    if rows:
-        matrix = np.array([np.asarray(r["features"], dtype=np.float64) for r in rows])
-    else:
-        matrix = np.zeros((0, 0))
-    shared = spark.sparkContext.broadcast(matrix)
     vectors = user_factors.select(F.col("id").cast("int").alias("id"), "features")
     if users is not None:
         wanted = users.select(F.col("user_id").cast("int").alias("id")).distinct()
         vectors = vectors.join(wanted, "id", "left_semi")
-    return vectors.mapInPandas(_top_k_batches(ids, shared, k), TOP_K_SCHEMA)
+    # The candidate set is small but may take a full scan to find: keep it for the
+    # size check and the collect.
+    items = items.persist()
+    try:
+        if not fits_broadcast(items, max_items):
+            pairs = vectors.select(F.col("id").alias("user_id")).crossJoin(items.select("item_id"))
+            item_side = items.select(F.col("item_id").alias("id"), "features")
+            return top_k(score_pairs(pairs, vectors, item_side), k)
+        rows = items.orderBy("item_id").collect()
+    finally:
+        items.unpersist()
+    ids = np.array([r["item_id"] for r in rows], dtype=np.int64)
+    matrix = np.array([np.asarray(r["features"], dtype=np.float64) for r in rows]) if rows else np.zeros((0, 0))
+    shared = user_factors.sparkSession.sparkContext.broadcast((ids, matrix))
+    return vectors.mapInPandas(_top_k_batches(shared, k), TOP_K_SCHEMA)
 
 
 def top_k_scored_pairs(
@@ -153,7 +156,7 @@ def top_k_scored_pairs(
     item_factors: DataFrame,
     k: int = 10,
     bought: DataFrame | None = None,
-    max_items: int = 2_000_000,
+    max_items: int = 500_000,
 ) -> DataFrame:
     """Top k through explicit pairs: candidate pairs, optional purchase exclusion, score, rank.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from offerkit.operators import preferences as prefs
 from offerkit.operators.ranking import (
-    TooManyItems,
     as_offer_rows,
     candidate_pairs,
     label_recommendations,
@@ -122,9 +121,18 @@ def test_repeated_candidates_collapse(spark, model):
 def test_candidate_pairs_check_the_item_side(spark):
     users = spark.createDataFrame([(1,), (2,)], "user_id INT")
     items = spark.createDataFrame([(i,) for i in range(5)], "item_id INT")
-    assert candidate_pairs(users, items).count() == 10
-    with pytest.raises(TooManyItems):
-        candidate_pairs(users, items, max_items=4)
+    small = candidate_pairs(users, items)
+    large = candidate_pairs(users, items, max_items=4)
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert len(small.collect()) == 10
+
+
+def test_scoring_above_the_broadcast_bound_gives_the_same_rows(model, ratings, requested):
+    users, items = model
+    cands = prefs.candidate_items(ratings)
+    small = lists(top_k_by_user(users, items, cands, requested, k=3))
+    large = lists(top_k_by_user(users, items, cands, requested, k=3, max_items=2))
+    assert small == large
 
 
 def test_blockwise_top_k_matches_brute_force_with_ties(spark):
