@@ -62,11 +62,12 @@ def label_recommendations(top: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attaches catalog labels after the cut to k.
 
     An item with no catalog row or a missing label drops out and is not
-    replaced; an id with two labels gives two rows. The catalog is a bounded
-    dimension table and is broadcast.
+    replaced; an id with two labels gives two rows. The catalog is a small
+    dimension table; Spark broadcasts it when its measured size is under the
+    session's broadcast threshold, and shuffles otherwise.
     """
     labels = catalog.where(F.col("label").isNotNull()).select("item_id", "label")
-    return top.join(F.broadcast(labels), "item_id").select(
+    return top.join(labels, "item_id").select(
         "user_id", "position", "item_id", "label", "score"
     )
 

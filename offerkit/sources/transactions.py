@@ -110,14 +110,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    # One row per file block: small, so it is broadcast back to the lines.
+    # One row per file block; Spark broadcasts it back to the lines when its
+    # measured size allows and shuffles otherwise.
     offsets = blocks.select(
         "file_name",
         "block_start",
         "first_seq",
         F.coalesce(F.sum("block_lines").over(before), F.lit(0)).alias("lines_before"),
     )
-    numbered = raw.join(F.broadcast(offsets), ["file_name", "block_start"]).select(
+    numbered = raw.join(offsets, ["file_name", "block_start"]).select(
         "file_name",
         (F.col("lines_before") + F.col("row_seq") - F.col("first_seq") + 1).cast("int").alias("line_no"),
         "line",
