@@ -92,3 +92,25 @@ def read_offers_table(spark: SparkSession, url: str, table: str, properties: dic
         F.col("MCC").cast("string").alias("mcc"),
         F.col("Rating").cast("double").alias("rating"),
     )
+
+
+def append_offers_to_database(new_offers: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Inserts offer rows into the table (columns UserID, MCC, Rating); existing rows are untouched."""
+    new_offers.select(
+        F.col("user_id").cast("bigint").alias("UserID"),
+        F.col("mcc").cast("string").alias("MCC"),
+        F.col("rating").cast("double").alias("Rating"),
+    ).write.jdbc(url, table, mode="append", properties=properties)
+
+
+def delete_offers_in_database(
+    spark: SparkSession,
+    requested: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    quote: str = '"',
+) -> None:
+    """Deletes every row of the requested ids in one transaction (ids staged by Spark first)."""
+    empty = requested.sparkSession.createDataFrame([], "user_id BIGINT, mcc STRING, rating DOUBLE")
+    replace_offers_in_database(spark, requested, empty, url, table, properties, quote)

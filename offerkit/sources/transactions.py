@@ -240,3 +240,32 @@ def feed_quality(judged: DataFrame) -> DataFrame:
         F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
     )
+
+
+def parse_transactions(lines: DataFrame, layout: str | LineLayout = WIDE, on_error: str = "fail") -> DataFrame:
+    """Typed transactions from raw lines, with a choice of what a bad line does.
+
+    ``on_error="fail"`` raises on the first malformed line (the strict
+    loader); ``"flag"`` keeps every line with its ``reason`` (NULL when
+    accepted) for a caller that routes rejects itself; ``"drop"`` keeps only
+    accepted lines, for callers that quarantine rejects separately with
+    ``rejected_transaction_lines``.
+    """
+    if on_error == "fail":
+        return parse_or_fail(lines, layout)
+    if on_error == "flag":
+        return judge_lines(lines, layout)
+    if on_error == "drop":
+        return parse_transaction_lines(lines, layout)
+    raise ValueError(f"on_error must be 'fail', 'flag' or 'drop', not {on_error!r}")
+
+
+def read_transactions(
+    spark: SparkSession, path: str, layout: str | LineLayout = "wide", on_error: str = "fail"
+) -> DataFrame:
+    """Headerless comma-separated transaction files in either layout, typed.
+
+    Lines are numbered per file so errors and quarantine rows point at the
+    exact line. See ``parse_transactions`` for ``on_error``.
+    """
+    return parse_transactions(read_text_lines(spark, path), layout_of(layout), on_error)

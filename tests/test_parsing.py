@@ -157,3 +157,20 @@ def test_text_files_get_exact_line_numbers(spark, scratch):
     for name, lines in expected.items():
         assert got[name] == {i + 1: line for i, line in enumerate(lines)}
     assert len({r.line_id for r in rows}) == len(rows)
+
+
+def test_read_transactions_from_files(spark, scratch):
+    from offerkit.sources.transactions import read_transactions
+
+    folder = Path(scratch) / "wide"
+    folder.mkdir()
+    # Invented wide-layout feed with CRLF ends and one short line.
+    (folder / "a.csv").write_text(WIDE_FIRST_LINE + "\r\n" + WIDE_FIRST_LINE.replace("01/05/2020", "02/30/2020") + "\r\n")
+    good = read_transactions(spark, str(folder), "wide").orderBy("txn_date").collect()
+    assert [r.txn_date for r in good] == [datetime.date(2020, 1, 5), datetime.date(2020, 3, 1)]
+    (folder / "b.csv").write_text("1,x,x\n")
+    flagged = read_transactions(spark, str(folder), "wide", on_error="flag").where("reason IS NOT NULL").collect()
+    assert [(Path(r.file_name).name, r.line_no) for r in flagged] == [("b.csv", 1)]
+    assert read_transactions(spark, str(folder), "wide", on_error="drop").count() == 2
+    with pytest.raises(Exception, match="b.csv:1"):
+        read_transactions(spark, str(folder), "wide").collect()
