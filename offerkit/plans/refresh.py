@@ -39,13 +39,14 @@ WHERE user_id NOT IN (SELECT DISTINCT user_id FROM offer_requests)
 
 
 def checked_ratings(txns: DataFrame, run_dir: str) -> DataFrame:
-    """Preferences as 32-bit ratings, validated in one pass and then written under the run folder.
+    """Preferences as 32-bit ratings, validated and then written under the run folder.
 
-    Fails, before anything is written, when there is no preference or an id
-    does not fit in 32 bits (the error names the smallest or largest id).
+    Fails before anything is written when there is no transaction (so no
+    preference) or an id does not fit in 32 bits; the error names the
+    smallest or largest id. The check is one global min/max/count over the
+    two id columns, without a shuffle.
     """
-    preferences = build_preferences(txns.select("user_id", "item_id"))
-    stats = preferences.agg(
+    stats = txns.agg(
         F.count(F.lit(1)).alias("n"),
         F.min("user_id").alias("u_lo"),
         F.max("user_id").alias("u_hi"),
@@ -59,6 +60,7 @@ def checked_ratings(txns: DataFrame, run_dir: str) -> DataFrame:
             if v is not None and not INT_MIN <= v <= INT_MAX:
                 raise ValueError(f"{name} does not fit in 32 bits: {v}")
     spark = txns.sparkSession
+    preferences = build_preferences(txns.select("user_id", "item_id"))
     to_ratings(preferences).write.mode("errorifexists").parquet(f"{run_dir}/ratings")
     return spark.read.parquet(f"{run_dir}/ratings")
 
