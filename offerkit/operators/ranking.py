@@ -81,29 +81,51 @@ def as_offer_rows(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _top_k_batches(shared, k: int):
-    """mapInPandas body: score a batch of users against all items, keep k each."""
+def _top_k_batches(shared, k: int, block_entries: int = 4_000_000):
+    """mapInPandas body: score users against all candidate items, keep k each.
+
+    Users are scored in sub-batches of at most ``block_entries`` scores, so
+    memory per task stays bounded whatever the number of items. Items are
+    sorted by id, so among equal scores the lower id comes first: a stable
+    sort on -score for small item counts; for large ones, every item scoring
+    above the k-th best score plus the lowest-id items tied with it.
+    """
+
+    def top_rows(scores, kk):
+        n = scores.shape[1]
+        if n <= 2048:
+            return np.argsort(-scores, axis=1, kind="stable")[:, :kk]
+        kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
+        out = np.empty((len(scores), kk), dtype=np.int64)
+        for row in range(len(scores)):
+            s = scores[row]
+            above = np.flatnonzero(s > kth[row])
+            tied = np.flatnonzero(s == kth[row])[: kk - len(above)]
+            chosen = np.concatenate([above, tied])
+            out[row] = chosen[np.argsort(-s[chosen], kind="stable")]
+        return out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, mat = shared.value
         kk = min(k, len(ids))
+        step = max(1, block_entries // max(1, len(ids)))
         for pdf in batches:
             if pdf.empty or kk == 0:
                 continue
-            users = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["features"].to_numpy()])
-            scores = users @ mat.T
-            # Items are sorted by id, so a stable sort on -score breaks ties by lower id.
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
-            top_scores = np.take_along_axis(scores, order, axis=1)
-            m = len(pdf)
-            yield pd.DataFrame(
-                {
-                    "user_id": np.repeat(pdf["id"].to_numpy(dtype=np.int32), kk),
-                    "position": np.tile(np.arange(1, kk + 1, dtype=np.int32), m),
-                    "item_id": ids[order].reshape(-1).astype(np.int32),
-                    "score": top_scores.reshape(-1),
-                }
-            )
+            for lo in range(0, len(pdf), step):
+                part = pdf.iloc[lo : lo + step]
+                users = np.stack([np.asarray(v, dtype=np.float64) for v in part["features"].to_numpy()])
+                scores = users @ mat.T
+                order = top_rows(scores, kk)
+                top_scores = np.take_along_axis(scores, order, axis=1)
+                yield pd.DataFrame(
+                    {
+                        "user_id": np.repeat(part["id"].to_numpy(dtype=np.int32), kk),
+                        "position": np.tile(np.arange(1, kk + 1, dtype=np.int32), len(part)),
+                        "item_id": ids[order].reshape(-1).astype(np.int32),
+                        "score": top_scores.reshape(-1),
+                    }
+                )
 
     return run
 

@@ -167,3 +167,17 @@ def test_rank_scores_number_every_candidate(model, ratings, requested):
     for r in ranked:
         positions.setdefault(r.user_id, []).append(r.position)
     assert {u: sorted(p) for u, p in positions.items()} == {1: [1, 2, 3, 4], 2: [1, 2, 3, 4]}
+
+
+def test_many_items_take_the_preselection_path(spark):
+    rng = np.random.default_rng(11)
+    n_users, n_items, rank, k = 40, 3000, 3, 10
+    uf = rng.integers(-2, 3, size=(n_users, rank)).astype(float) / 2
+    itf = rng.integers(-2, 3, size=(n_items, rank)).astype(float) / 2
+    users = spark.createDataFrame([(u, uf[u].tolist()) for u in range(n_users)], "id INT, features ARRAY<DOUBLE>")
+    items = spark.createDataFrame([(i, itf[i].tolist()) for i in range(n_items)], "id INT, features ARRAY<DOUBLE>")
+    got = lists(top_k_by_user(users, items, None, None, k=k))
+    scores = uf @ itf.T
+    for u in range(n_users):
+        order = sorted(range(n_items), key=lambda i: (-scores[u, i], i))[:k]
+        assert got[u] == [(i, float(scores[u, i])) for i in order]
