@@ -76,6 +76,30 @@ REJECT_WIDE_TXN_LINES_IDS_SQL = _accepted_lines_sql("txn_lines_wide", WIDE) + (
 REJECT_COMPACT_TXN_LINES_IDS_SQL = _accepted_lines_sql("txn_lines_compact", COMPACT) + (
     "SELECT line_id, file_name, line_no FROM j WHERE NOT coalesce(accepted, false)"
 )
+def _rejected_sql(table: str, lay: LineLayout) -> str:
+    """Reference SQL of the quarantine: rejected lines with the first failed check, in this library's wording."""
+    u, i, a = lay.user_id + 1, lay.item_id + 1, lay.amount + 1
+    return _accepted_lines_sql(table, lay) + rf"""
+SELECT line_id, file_name, line_no,
+  CASE
+    WHEN len(f) < {lay.min_fields} THEN 'fewer than {lay.min_fields} fields'
+    WHEN NOT coalesce(regexp_full_match(f[{u}], '\s*[+-]?[0-9]+\s*')
+                      AND TRY_CAST(trim(f[{u}]) AS BIGINT) IS NOT NULL, false)
+      THEN 'customer id (field {lay.user_id}) is not an integer'
+    WHEN NOT coalesce(regexp_full_match(f[{i}], '\s*[+-]?[0-9]+\s*')
+                      AND TRY_CAST(trim(f[{i}]) AS BIGINT) IS NOT NULL, false)
+      THEN 'category id (field {lay.item_id}) is not an integer'
+    WHEN NOT coalesce(regexp_full_match(f[{a}], '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'), false)
+      THEN 'amount (field {lay.amount}) is not a number'
+    ELSE 'date (field {lay.txn_date}) is not month/day/year'
+  END AS reason
+FROM j WHERE NOT coalesce(accepted, false)
+"""
+
+
+REJECT_WIDE_TXN_LINES_SQL = _rejected_sql("txn_lines_wide", WIDE)
+REJECT_COMPACT_TXN_LINES_SQL = _rejected_sql("txn_lines_compact", COMPACT)
+
 FEED_QUALITY_BY_FILE_SQL = (
     "SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE accepted) AS accepted,"
     " count(*) FILTER (WHERE NOT coalesce(accepted, false)) AS rejected FROM ("

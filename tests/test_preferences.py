@@ -144,14 +144,16 @@ def test_jobs_match_their_sql(spark, data_root, sf, job, sql):
     _same(got, want)
 
 
-def test_rejects_match_the_sql_line_set(spark, data_root):
-    data_dir = data_root / "sf0.001"
-    got = feed_jobs.reject_wide_txn_lines(spark, str(data_dir)).select("line_id", "file_name", "line_no").toPandas()
-    want = _duck(data_dir, feed_jobs.REJECT_WIDE_TXN_LINES_IDS_SQL)
-    _same(got, want)
-    got = feed_jobs.reject_compact_txn_lines(spark, str(data_dir)).select("line_id", "file_name", "line_no").toPandas()
-    want = _duck(data_dir, feed_jobs.REJECT_COMPACT_TXN_LINES_IDS_SQL)
-    _same(got, want)
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_rejects_match_the_sql(spark, data_root, sf):
+    data_dir = data_root / sf
+    if not (data_dir / "txn_lines_wide.parquet").exists():
+        pytest.skip(f"no tables in {data_dir}")
+    _same(feed_jobs.reject_wide_txn_lines(spark, str(data_dir)).toPandas(), _duck(data_dir, feed_jobs.REJECT_WIDE_TXN_LINES_SQL))
+    _same(
+        feed_jobs.reject_compact_txn_lines(spark, str(data_dir)).toPandas(),
+        _duck(data_dir, feed_jobs.REJECT_COMPACT_TXN_LINES_SQL),
+    )
 
 
 def test_preferences_from_either_layout_agree(spark):
