@@ -67,15 +67,11 @@ FROM j WHERE accepted
 """
 
 
-# Reference SQL: typed accepted lines of each layout, and the ids of rejected ones.
+# Reference SQL: typed accepted lines of each layout.
 PARSE_WIDE_TXN_LINES_SQL = _parsed_sql("txn_lines_wide", WIDE)
 PARSE_COMPACT_TXN_LINES_SQL = _parsed_sql("txn_lines_compact", COMPACT)
-REJECT_WIDE_TXN_LINES_IDS_SQL = _accepted_lines_sql("txn_lines_wide", WIDE) + (
-    "SELECT line_id, file_name, line_no FROM j WHERE NOT coalesce(accepted, false)"
-)
-REJECT_COMPACT_TXN_LINES_IDS_SQL = _accepted_lines_sql("txn_lines_compact", COMPACT) + (
-    "SELECT line_id, file_name, line_no FROM j WHERE NOT coalesce(accepted, false)"
-)
+
+
 def _rejected_sql(table: str, lay: LineLayout) -> str:
     """Reference SQL of the quarantine: rejected lines with the first failed check, in this library's wording."""
     u, i, a = lay.user_id + 1, lay.item_id + 1, lay.amount + 1
