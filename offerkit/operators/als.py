@@ -29,7 +29,9 @@ class EmptyRatings(ValueError):
     """Training was asked for on an empty ratings table."""
 
 
-def als_estimator(rank: int, config: OfferConfig = DEFAULT_CONFIG) -> ALS:
+def als_estimator(
+    rank: int, config: OfferConfig = DEFAULT_CONFIG, user_blocks: int = 8, item_blocks: int = 8
+) -> ALS:
     """Spark ML ALS with the job's settings: implicit, alpha 1, reg 0.01, 10 iterations."""
     return ALS(
         rank=rank,
@@ -39,8 +41,8 @@ def als_estimator(rank: int, config: OfferConfig = DEFAULT_CONFIG) -> ALS:
         implicitPrefs=True,
         nonnegative=False,
         seed=config.seed,
-        numUserBlocks=config.num_user_blocks,
-        numItemBlocks=config.num_item_blocks,
+        numUserBlocks=user_blocks,
+        numItemBlocks=item_blocks,
         checkpointInterval=config.checkpoint_interval,
         coldStartStrategy="drop",
         userCol="user_id",
@@ -52,16 +54,22 @@ def als_estimator(rank: int, config: OfferConfig = DEFAULT_CONFIG) -> ALS:
 def train_als(ratings: DataFrame, rank: int, config: OfferConfig = DEFAULT_CONFIG) -> ALSModel:
     """Fits implicit ALS at ``rank``; fails clearly on empty ratings.
 
-    ``ratings`` should be persisted by the caller when it is fitted more than
-    once. The checkpoint interval cuts the factor lineage into the session's
-    shared checkpoint folder.
+    Block counts come from the config, or from the number of ratings by the
+    config's rule, so a bigger table gets more, smaller blocks while the same
+    table always gets the same ones. ``ratings`` should be persisted or
+    written by the caller when it is fitted more than once. The checkpoint
+    interval cuts the factor lineage into the session's shared folder.
     """
-    if ratings.isEmpty():
-        raise EmptyRatings("no preference ratings to train on")
     from offerkit.session import shared_dir
 
+    n = ratings.count()
+    if n == 0:
+        raise EmptyRatings("no preference ratings to train on")
     shared_dir(ratings.sparkSession)
-    return als_estimator(rank, config).fit(ratings.select("user_id", "item_id", "rating"))
+    user_blocks = config.num_user_blocks or config.blocks_for(n)
+    item_blocks = config.num_item_blocks or config.blocks_for(n)
+    estimator = als_estimator(rank, config, user_blocks, item_blocks)
+    return estimator.fit(ratings.select("user_id", "item_id", "rating"))
 
 
 def model_factors(model: ALSModel) -> tuple[DataFrame, DataFrame]:

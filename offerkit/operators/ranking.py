@@ -15,9 +15,11 @@ Two ways to get each customer's best k candidates:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,6 +132,47 @@ def _top_k_batches(shared, k: int, block_entries: int = 4_000_000):
     return run
 
 
+@dataclass
+class CandidateVectors:
+    """Candidate item vectors ready for scoring: broadcast when within the bound, else a table."""
+
+    shared: Broadcast | None
+    items: DataFrame
+
+
+def prepare_candidates(
+    item_factors: DataFrame, candidates: DataFrame | None = None, max_items: int = 500_000
+) -> CandidateVectors:
+    """Checks the candidate vectors' size once and broadcasts them (ids sorted) when it allows.
+
+    The candidate set is small but may take a full scan to find, so it is
+    kept for the size check and the collect.
+    """
+    items = item_factors.select(F.col("id").cast("int").alias("item_id"), "features")
+    if candidates is not None:
+        items = items.join(candidates.select(F.col("item_id").cast("int")).distinct(), "item_id", "left_semi")
+    items = items.persist()
+    try:
+        if not fits_broadcast(items, max_items):
+            return CandidateVectors(None, items)
+        rows = items.orderBy("item_id").collect()
+    finally:
+        items.unpersist()
+    ids = np.array([r["item_id"] for r in rows], dtype=np.int64)
+    matrix = np.array([np.asarray(r["features"], dtype=np.float64) for r in rows]) if rows else np.zeros((0, 0))
+    return CandidateVectors(item_factors.sparkSession.sparkContext.broadcast((ids, matrix)), items)
+
+
+def top_k_for(vectors: DataFrame, prepared: CandidateVectors, k: int = 10) -> DataFrame:
+    """Each user's k best items among prepared candidates; ``vectors`` is ``id, features``."""
+    vectors = vectors.select(F.col("id").cast("int").alias("id"), "features")
+    if prepared.shared is None:
+        pairs = vectors.select(F.col("id").alias("user_id")).crossJoin(prepared.items.select("item_id"))
+        item_side = prepared.items.select(F.col("item_id").alias("id"), "features")
+        return top_k(score_pairs(pairs, vectors, item_side), k)
+    return vectors.mapInPandas(_top_k_batches(prepared.shared, k), TOP_K_SCHEMA)
+
+
 def top_k_by_user(
     user_factors: DataFrame,
     item_factors: DataFrame,
@@ -148,28 +191,11 @@ def top_k_by_user(
     scored pairs are ranked with a window instead, which gives the same rows.
     Returns user_id, position, item_id, score.
     """
-    items = item_factors.select(F.col("id").cast("int").alias("item_id"), "features")
-    if candidates is not None:
-        items = items.join(candidates.select(F.col("item_id").cast("int")).distinct(), "item_id", "left_semi")
     vectors = user_factors.select(F.col("id").cast("int").alias("id"), "features")
     if users is not None:
         wanted = users.select(F.col("user_id").cast("int").alias("id")).distinct()
         vectors = vectors.join(wanted, "id", "left_semi")
-    # The candidate set is small but may take a full scan to find: keep it for the
-    # size check and the collect.
-    items = items.persist()
-    try:
-        if not fits_broadcast(items, max_items):
-            pairs = vectors.select(F.col("id").alias("user_id")).crossJoin(items.select("item_id"))
-            item_side = items.select(F.col("item_id").alias("id"), "features")
-            return top_k(score_pairs(pairs, vectors, item_side), k)
-        rows = items.orderBy("item_id").collect()
-    finally:
-        items.unpersist()
-    ids = np.array([r["item_id"] for r in rows], dtype=np.int64)
-    matrix = np.array([np.asarray(r["features"], dtype=np.float64) for r in rows]) if rows else np.zeros((0, 0))
-    shared = user_factors.sparkSession.sparkContext.broadcast((ids, matrix))
-    return vectors.mapInPandas(_top_k_batches(shared, k), TOP_K_SCHEMA)
+    return top_k_for(vectors, prepare_candidates(item_factors, candidates, max_items), k)
 
 
 def top_k_scored_pairs(

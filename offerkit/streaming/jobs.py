@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerkit.config import DEFAULT_CONFIG, OfferConfig
 from offerkit.operators.incremental import merge_counts, preference_state, upsert_preferences
-from offerkit.operators.ranking import as_offer_rows, label_recommendations, top_k_by_user
+from offerkit.operators.ranking import as_offer_rows, label_recommendations, prepare_candidates, top_k_for
 from offerkit.sinks.offers import OffersStore
 from offerkit.sinks.snapshots import SnapshotTable
 from offerkit.sources.transactions import judge_lines, layout_of, TRANSACTION_COLUMNS
@@ -153,6 +153,9 @@ def stream_offer_requests(
     replaced by their labelled top k, published as one snapshot tagged with
     the batch id.
     """
+    # The model is fixed, so its candidate vectors are checked and broadcast once.
+    prepared = prepare_candidates(item_factors, candidates, config.max_broadcast_items)
+    vectors = user_factors.select("id", "features")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"requests-batch-{batch_id}"
@@ -160,10 +163,8 @@ def stream_offer_requests(
             return
         users = batch.select("user_id").distinct().persist()
         try:
-            wanted = users.where("user_id BETWEEN -2147483648 AND 2147483647").selectExpr(
-                "CAST(user_id AS INT) AS user_id"
-            )
-            top = top_k_by_user(user_factors, item_factors, candidates, wanted, config.k, config.max_broadcast_items)
+            wanted = users.where("user_id BETWEEN -2147483648 AND 2147483647").selectExpr("CAST(user_id AS INT) AS id")
+            top = top_k_for(vectors.join(wanted, "id", "left_semi"), prepared, config.k)
             new = as_offer_rows(label_recommendations(top, catalog))
             store.replace(users, new, run_id=tag)
         finally:
