@@ -6,7 +6,7 @@
         --run-id 2025-04-30
 
 ``--transactions`` may also be a folder of raw feed files with ``--layout wide``
-or ``--layout compact``; rejected lines then go to ``<run folder>/quarantine``.
+or ``--layout compact``; rejected lines then go to ``<run folder>/staged_lines/status=rejected``.
 A new store is seeded from ``--seed-offers`` (a Parquet table) on first use.
 """
 
@@ -23,7 +23,7 @@ from offerkit.plans.refresh import refresh_offers_run
 from offerkit.session import new_work_dir, shared_dir
 from offerkit.sinks.offers import OffersStore
 from offerkit.sources.catalog import read_catalog
-from offerkit.sources.transactions import layout_of, parse_transaction_lines, read_text_lines
+from offerkit.sources.transactions import layout_of, read_text_lines
 
 
 def _arguments(argv=None) -> argparse.Namespace:
@@ -51,12 +51,10 @@ def main(argv=None) -> None:
     if args.layout == "table":
         txns = spark.read.parquet(args.transactions)
     else:
-        lay = layout_of(args.layout)
-        lines = read_text_lines(spark, args.transactions)
-        from offerkit.plans.feed_jobs import write_quarantine
+        from offerkit.plans.feed_jobs import stage_lines
 
-        write_quarantine(lines, lay, f"{run_dir}/quarantine")
-        txns = parse_transaction_lines(lines, lay)
+        lines = read_text_lines(spark, args.transactions)
+        txns, _ = stage_lines(lines, layout_of(args.layout), f"{run_dir}/staged_lines")
     store = OffersStore(spark, args.offers_store)
     if args.seed_offers:
         store.ensure_initialized(spark.read.parquet(args.seed_offers))

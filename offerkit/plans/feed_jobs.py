@@ -1,25 +1,26 @@
 """Jobs over the raw feed lines: typing, quarantine, dates, per-file quality, preferences.
 
-Every job that types lines also writes the rejected lines, with their raw
-text, file, line number and reason, to a quarantine table under the
-session's shared folder, so no line disappears without a record.
+Every job that types lines also keeps the rejected lines, with their raw
+text, file, line number and reason, in a quarantine under the session's
+shared folder, so no line disappears without a record.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerkit.operators import preferences as prefs
 from offerkit.plans.tables import Tables
 from offerkit.session import new_work_dir
 from offerkit.sources.transactions import (
     COMPACT,
+    TRANSACTION_COLUMNS,
     WIDE,
     LineLayout,
     feed_quality,
     judge_lines,
     lenient_dates,
-    parse_transaction_lines,
     rejected_transaction_lines,
 )
 
@@ -137,6 +138,29 @@ PREFERENCES_FROM_ALL_FEEDS_SQL = _preferences_sql(
 )
 
 
+def stage_lines(lines: DataFrame, layout: LineLayout, path: str) -> tuple[DataFrame, DataFrame]:
+    """Judges every line once and writes one table partitioned by ``status``.
+
+    Returns (accepted transactions, quarantine) read back from it. Accepted
+    rows keep the typed columns; rejected rows keep their raw text, file,
+    line number and reason. One scan and one write serve both outputs, and
+    the later stages read the written table instead of re-parsing.
+    """
+    judged = judge_lines(lines, layout)
+    rejected = F.col("reason").isNotNull()
+    judged.select(
+        *[c for c in judged.columns if c != "line"],
+        F.when(rejected, F.col("line")).alias("line"),
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
+    ).write.mode("errorifexists").partitionBy("status").parquet(path)
+    staged = lines.sparkSession.read.parquet(path)
+    accepted = staged.where(F.col("status") == "accepted").select("line_id", *TRANSACTION_COLUMNS)
+    quarantine = staged.where(F.col("status") == "rejected").select(
+        "line_id", "file_name", "line_no", "reason", "line"
+    )
+    return accepted, quarantine
+
+
 def write_quarantine(lines: DataFrame, layout: LineLayout, path: str) -> DataFrame:
     """Writes the rejected lines (raw text, file, line number, reason) and returns them read back."""
     rejected = rejected_transaction_lines(lines, layout, with_text=True)
@@ -145,9 +169,9 @@ def write_quarantine(lines: DataFrame, layout: LineLayout, path: str) -> DataFra
 
 
 def accepted_with_quarantine(lines: DataFrame, layout: LineLayout, spark: SparkSession) -> DataFrame:
-    """Accepted typed lines; the rejected ones are written to a fresh quarantine table first."""
-    write_quarantine(lines, layout, new_work_dir(spark, f"quarantine-{layout.name}"))
-    return parse_transaction_lines(lines, layout)
+    """Accepted typed lines; the rejected ones are quarantined in the same staged table."""
+    accepted, _ = stage_lines(lines, layout, new_work_dir(spark, f"staged-{layout.name}"))
+    return accepted
 
 
 def parse_wide_txn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,18 +186,15 @@ def parse_compact_txn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_wide_txn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine of wide-layout lines: line_id, file_name, line_no, reason."""
-    path = new_work_dir(spark, "quarantine-wide")
-    return write_quarantine(Tables(spark, tables_dir).wide_lines(), WIDE, path).select(
-        "line_id", "file_name", "line_no", "reason"
-    )
+    _, quarantine = stage_lines(Tables(spark, tables_dir).wide_lines(), WIDE, new_work_dir(spark, "staged-wide"))
+    return quarantine.select("line_id", "file_name", "line_no", "reason")
 
 
 def reject_compact_txn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine of compact-layout lines: line_id, file_name, line_no, reason."""
-    path = new_work_dir(spark, "quarantine-compact")
-    return write_quarantine(Tables(spark, tables_dir).compact_lines(), COMPACT, path).select(
-        "line_id", "file_name", "line_no", "reason"
-    )
+    lines = Tables(spark, tables_dir).compact_lines()
+    _, quarantine = stage_lines(lines, COMPACT, new_work_dir(spark, "staged-compact"))
+    return quarantine.select("line_id", "file_name", "line_no", "reason")
 
 
 def lenient_txn_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
