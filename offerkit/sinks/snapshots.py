@@ -2,9 +2,11 @@
 
 A table lives in a folder of snapshots ``v=00000001/``, ``v=00000002/``, ...
 Each snapshot is written completely by Spark and only then marked committed
-by a small ``_COMMITTED`` file holding the run tag. Readers take the highest
-committed snapshot, so they see either the old table or the new one, never a
-mix. A run that stopped before its marker leaves an uncommitted folder that
+by a small ``_COMMITTED_<digest>`` file, named after a digest of the run tag
+and holding the tag itself. One glob over the markers tells which snapshots
+are committed and under which tags, however many there are. Readers take the
+highest committed snapshot, so they see either the old table or the new one,
+never a mix. A run that stopped before its marker leaves an uncommitted folder that
 no reader uses; the next run takes a higher number, so the leftover is never
 overwritten or read.
 
@@ -19,13 +21,20 @@ API, so any store Spark can write to works.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d{8})$")
-MARKER = "_COMMITTED"
+MARKER = "_COMMITTED_"
+_MARKER_PATH = re.compile(r"/v=(\d{8})/_COMMITTED_([0-9a-f]{16})$")
+
+
+def tag_key(tag: str) -> str:
+    """A short, file-name-safe digest of a run tag."""
+    return hashlib.sha1(tag.encode("utf-8")).hexdigest()[:16]
 
 
 class SnapshotTable:
@@ -50,33 +59,28 @@ class SnapshotTable:
                 found.append(int(m.group(1)))
         return sorted(found)
 
-    def _marker(self, version: int) -> dict | None:
-        path = self._Path(f"{self._dir(version)}/{MARKER}")
-        if not self._fs.exists(path):
-            return None
-        stream = self._fs.open(path)
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(
-                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = reader.readLine()
-        finally:
-            stream.close()
-        return json.loads(text) if text else {}
+    def _markers(self) -> dict[int, str]:
+        """Committed versions and their tag digests, from one glob of the marker files."""
+        found = self._fs.globStatus(self._Path(f"{self.root}/v=*/{MARKER}*"))
+        out = {}
+        for status in found or []:
+            m = _MARKER_PATH.search(status.getPath().toUri().getPath())
+            if m:
+                out[int(m.group(1))] = m.group(2)
+        return out
 
     def committed(self) -> list[int]:
-        return [v for v in self._all_versions() if self._marker(v) is not None]
+        return sorted(self._markers())
 
     def latest(self) -> int | None:
         done = self.committed()
         return done[-1] if done else None
 
     def find_tag(self, tag: str) -> int | None:
-        """The committed snapshot published under ``tag``, if any."""
-        for v in reversed(self.committed()):
-            if (self._marker(v) or {}).get("tag") == tag:
-                return v
-        return None
+        """The newest committed snapshot published under ``tag``, if any."""
+        key = tag_key(tag)
+        hits = [v for v, k in self._markers().items() if k == key]
+        return max(hits) if hits else None
 
     def read(self, version: int | None = None) -> DataFrame:
         v = self.latest() if version is None else version
@@ -89,7 +93,7 @@ class SnapshotTable:
         existing = self._all_versions()
         version = (existing[-1] + 1) if existing else 1
         df.write.mode("errorifexists").parquet(f"{self._dir(version)}/data")
-        out = self._fs.create(self._Path(f"{self._dir(version)}/{MARKER}"), False)
+        out = self._fs.create(self._Path(f"{self._dir(version)}/{MARKER}{tag_key(tag)}"), False)
         try:
             out.write(bytearray(json.dumps({"tag": tag, "base": base}).encode("utf-8")))
         finally:
