@@ -1,6 +1,6 @@
 """Choosing the factorisation rank on a hold-out split, and the refit.
 
-Each candidate rank is trained on the same training rows and judged by the
+Each candidate rank is trained on the same training rows and measured by the
 mean squared error of its scores against the hold-out ratings it can score.
 The lowest error wins; the comparison is strict, so the earliest trial wins a
 tie, and when no trial has an error the first rank is used. The chosen rank
@@ -108,5 +108,4 @@ def fit_best_model(
             users, items = save_factors(users, items, f"{save_to}/model")
         return FittedModel(rank, users, items, trials, split)
     finally:
-        if save_to:
-            ratings.unpersist()
+        ratings.unpersist()

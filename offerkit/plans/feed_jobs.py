@@ -19,14 +19,14 @@ from offerkit.sources.transactions import (
     WIDE,
     LineLayout,
     feed_quality,
-    judge_lines,
+    validate_lines,
     lenient_dates,
     rejected_transaction_lines,
 )
 
 
 def _accepted_lines_sql(table: str, lay: LineLayout) -> str:
-    """Reference SQL of the line rules for one layout (DuckDB, 1-based lists)."""
+    """Equivalent SQL of the line rules for one layout (DuckDB, 1-based lists)."""
     p = {k: getattr(lay, k) + 1 for k in ("user_id", "last_name", "initial", "description", "amount",
                                           "vendor", "txn_date", "category", "item_id")}
     return rf"""
@@ -68,13 +68,13 @@ FROM j WHERE accepted
 """
 
 
-# Reference SQL: typed accepted lines of each layout.
+# Equivalent SQL: typed accepted lines of each layout.
 PARSE_WIDE_TXN_LINES_SQL = _parsed_sql("txn_lines_wide", WIDE)
 PARSE_COMPACT_TXN_LINES_SQL = _parsed_sql("txn_lines_compact", COMPACT)
 
 
 def _rejected_sql(table: str, lay: LineLayout) -> str:
-    """Reference SQL of the quarantine: rejected lines with the first failed check, in this library's wording."""
+    """Equivalent SQL of the quarantine: rejected lines with the first failed check, in this library's wording."""
     u, i, a = lay.user_id + 1, lay.item_id + 1, lay.amount + 1
     return _accepted_lines_sql(table, lay) + rf"""
 SELECT line_id, file_name, line_no,
@@ -139,17 +139,17 @@ PREFERENCES_FROM_ALL_FEEDS_SQL = _preferences_sql(
 
 
 def stage_lines(lines: DataFrame, layout: LineLayout, path: str) -> tuple[DataFrame, DataFrame]:
-    """Judges every line once and writes one table partitioned by ``status``.
+    """Validates every line once and writes one table partitioned by ``status``.
 
     Returns (accepted transactions, quarantine) read back from it. Accepted
     rows keep the typed columns; rejected rows keep their raw text, file,
     line number and reason. One scan and one write serve both outputs, and
     the later stages read the written table instead of re-parsing.
     """
-    judged = judge_lines(lines, layout)
+    validated = validate_lines(lines, layout)
     rejected = F.col("reason").isNotNull()
-    judged.select(
-        *[c for c in judged.columns if c != "line"],
+    validated.select(
+        *[c for c in validated.columns if c != "line"],
         F.when(rejected, F.col("line")).alias("line"),
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
     ).write.mode("errorifexists").partitionBy("status").parquet(path)
@@ -205,10 +205,10 @@ def lenient_txn_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines read, accepted and rejected per source file over both feeds."""
     tables = Tables(spark, tables_dir)
-    judged = judge_lines(tables.wide_lines(), WIDE).select("file_name", "reason").unionByName(
-        judge_lines(tables.compact_lines(), COMPACT).select("file_name", "reason")
+    validated = validate_lines(tables.wide_lines(), WIDE).select("file_name", "reason").unionByName(
+        validate_lines(tables.compact_lines(), COMPACT).select("file_name", "reason")
     )
-    return feed_quality(judged)
+    return feed_quality(validated)
 
 
 def _line_preferences(txns: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def preferences_from_compact_lines(spark: SparkSession, tables_dir: str) -> Data
 
 
 def accepted_from_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted transactions of both feeds together, each judged in its own layout."""
+    """Accepted transactions of both feeds together, each validated in its own layout."""
     tables = Tables(spark, tables_dir)
     wide = accepted_with_quarantine(tables.wide_lines(), WIDE, spark)
     compact = accepted_with_quarantine(tables.compact_lines(), COMPACT, spark)

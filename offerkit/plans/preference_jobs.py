@@ -15,7 +15,7 @@ from offerkit.plans.tables import Tables
 from offerkit.session import new_work_dir
 from offerkit.sinks import files
 
-# Reference SQL of the preference rating, over a ``card_txns`` view: rows of a
+# Equivalent SQL of the preference rating, over a ``card_txns`` view: rows of a
 # (customer, category) pair divided by the customer's number of categories.
 BUILD_PREFERENCES_SQL = """
 WITH counts AS (

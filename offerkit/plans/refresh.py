@@ -31,7 +31,7 @@ from offerkit.plans.tables import Tables
 from offerkit.session import new_work_dir
 from offerkit.sinks.offers import OffersStore, request_tag
 
-# Reference SQL of the delete step: every stored offer of a customer who was not requested.
+# Equivalent SQL of the delete step: every stored offer of a customer who was not requested.
 DELETE_OFFERS_SQL = """
 SELECT user_id, mcc, rating FROM offers
 WHERE user_id NOT IN (SELECT DISTINCT user_id FROM offer_requests)

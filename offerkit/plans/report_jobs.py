@@ -8,7 +8,7 @@ from offerkit.operators.reports import category_reach as reach
 from offerkit.operators.reports import resent_copies_by_load_day as copies
 from offerkit.plans.tables import Tables
 
-# Reference SQL: per category id in the transactions or the catalog, buyers, purchases and candidacy.
+# Equivalent SQL: per category id in the transactions or the catalog, buyers, purchases and candidacy.
 CATEGORY_REACH_SQL = """
 WITH b AS (
   SELECT item_id, count(DISTINCT user_id) AS buyers, count(*) AS purchases,
@@ -21,7 +21,7 @@ SELECT coalesce(b.item_id, c.item_id) AS item_id, c.item_id IS NOT NULL AS in_ca
 FROM b FULL OUTER JOIN c ON b.item_id = c.item_id
 """
 
-# Reference SQL, by the definition: copies of one transaction in load order; a row at an
+# Equivalent SQL, by the definition: copies of one transaction in load order; a row at an
 # already-seen load time is an exact repeat, the first row at a later time a re-sent copy.
 RESENT_COPIES_BY_LOAD_DAY_SQL = """
 WITH m AS (

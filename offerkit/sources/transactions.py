@@ -128,7 +128,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, layout: str | LineLayout) -> DataFrame:
+def validate_lines(lines: DataFrame, layout: str | LineLayout) -> DataFrame:
     """Type every line and give the reason it is rejected (NULL when accepted).
 
     Keeps ``line_id``, ``file_name``, ``line_no`` and ``line`` next to the nine
@@ -165,14 +165,14 @@ def judge_lines(lines: DataFrame, layout: str | LineLayout) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_n")
 
 
-def _settled(judged: DataFrame) -> DataFrame:
-    """The judged rows behind a one-row ``inline``.
+def _settled(validated: DataFrame) -> DataFrame:
+    """The validated rows behind a one-row ``inline``.
 
     A filter on ``reason`` would otherwise be pushed below the projection and
     re-expand the whole split-and-parse expression once per field reference;
     above the generator it is evaluated on the finished row.
     """
-    return judged.select(F.inline(F.array(F.struct(*[F.col(c) for c in judged.columns]))))
+    return validated.select(F.inline(F.array(F.struct(*[F.col(c) for c in validated.columns]))))
 
 
 def parse_transaction_lines(lines: DataFrame, layout: str | LineLayout) -> DataFrame:
@@ -181,7 +181,7 @@ def parse_transaction_lines(lines: DataFrame, layout: str | LineLayout) -> DataF
     The filter sits on the validity of every checked field, so column pruning
     never skips the amount and date checks even when later steps only use ids.
     """
-    return _settled(judge_lines(lines, layout)).where(F.col("reason").isNull()).select(
+    return _settled(validate_lines(lines, layout)).where(F.col("reason").isNull()).select(
         "line_id", *TRANSACTION_COLUMNS
     )
 
@@ -191,7 +191,7 @@ def rejected_transaction_lines(
 ) -> DataFrame:
     """Lines that fail validation, with file, line number and the first failed check."""
     cols = ["line_id", "file_name", "line_no", "reason"] + (["line"] if with_text else [])
-    return _settled(judge_lines(lines, layout)).where(F.col("reason").isNotNull()).select(*cols)
+    return _settled(validate_lines(lines, layout)).where(F.col("reason").isNotNull()).select(*cols)
 
 
 def parse_or_fail(lines: DataFrame, layout: str | LineLayout) -> DataFrame:
@@ -199,8 +199,8 @@ def parse_or_fail(lines: DataFrame, layout: str | LineLayout) -> DataFrame:
 
     The error names the file, the line number and the reason.
     """
-    judged = _settled(judge_lines(lines, layout))
-    checked = judged.withColumn(
+    validated = _settled(validate_lines(lines, layout))
+    checked = validated.withColumn(
         "reason",
         F.when(
             F.col("reason").isNotNull(),
@@ -233,9 +233,9 @@ def lenient_dates(lines: DataFrame, layout: str | LineLayout = WIDE) -> DataFram
     )
 
 
-def feed_quality(judged: DataFrame) -> DataFrame:
-    """Lines read, accepted and rejected per source file of judged lines."""
-    return judged.groupBy("file_name").agg(
+def feed_quality(validated: DataFrame) -> DataFrame:
+    """Lines read, accepted and rejected per source file of validated lines."""
+    return validated.groupBy("file_name").agg(
         F.count("*").alias("lines"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
@@ -254,7 +254,7 @@ def parse_transactions(lines: DataFrame, layout: str | LineLayout = WIDE, on_err
     if on_error == "fail":
         return parse_or_fail(lines, layout)
     if on_error == "flag":
-        return judge_lines(lines, layout)
+        return validate_lines(lines, layout)
     if on_error == "drop":
         return parse_transaction_lines(lines, layout)
     raise ValueError(f"on_error must be 'fail', 'flag' or 'drop', not {on_error!r}")

@@ -25,7 +25,7 @@ from offerkit.operators.incremental import merge_counts, preference_state, upser
 from offerkit.operators.ranking import as_offer_rows, label_recommendations, prepare_candidates, top_k_for
 from offerkit.sinks.offers import OffersStore
 from offerkit.sinks.snapshots import SnapshotTable
-from offerkit.sources.transactions import judge_lines, layout_of, TRANSACTION_COLUMNS
+from offerkit.sources.transactions import validate_lines, layout_of, TRANSACTION_COLUMNS
 
 LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
 CARD_TXN_SCHEMA = (
@@ -68,16 +68,16 @@ def stream_feed_lines(
     lay = layout_of(layout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_lines(batch, lay).persist()
+        validated = validate_lines(batch, lay).persist()
         try:
-            judged.where("reason IS NULL").select("line_id", *TRANSACTION_COLUMNS).write.mode(
+            validated.where("reason IS NULL").select("line_id", *TRANSACTION_COLUMNS).write.mode(
                 "overwrite"
             ).parquet(f"{transactions_dir}/batch_id={batch_id}")
-            judged.where("reason IS NOT NULL").select(
+            validated.where("reason IS NOT NULL").select(
                 "line_id", "file_name", "line_no", "reason", "line"
             ).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
         finally:
-            judged.unpersist()
+            validated.unpersist()
 
     stream = _file_stream(spark, source_dir, LINE_SCHEMA, files_per_trigger)
     return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)

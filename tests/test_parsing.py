@@ -12,7 +12,7 @@ from offerkit.functions.parsing import date_token, lenient_mdy_date
 from offerkit.sources.transactions import (
     COMPACT,
     WIDE,
-    judge_lines,
+    validate_lines,
     lenient_dates,
     parse_or_fail,
     parse_transaction_lines,
@@ -43,9 +43,9 @@ def test_wide_and_compact_give_the_same_row(spark):
 
 def test_crlf_line_end_is_dropped(spark):
     lines = [COMPACT_LINES[0] + "\r", "user,last,initial,desc,amount,vendor,date,id,category\r"]
-    judged = judge_lines(line_table(spark, lines), COMPACT).orderBy("line_id").collect()
-    assert judged[0].reason is None and judged[0].category == "BOOKS"
-    assert judged[1].reason is not None
+    validated = validate_lines(line_table(spark, lines), COMPACT).orderBy("line_id").collect()
+    assert validated[0].reason is None and validated[0].category == "BOOKS"
+    assert validated[1].reason is not None
 
 
 @pytest.mark.parametrize(
