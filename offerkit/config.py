@@ -35,6 +35,8 @@ class OfferConfig:
     min_blocks: int = 8
     max_blocks: int = 4096
     checkpoint_interval: int = 5
+    # Rank trials fitted at the same time (independent Spark jobs).
+    trial_parallelism: int = 3
     # Largest item-factor table (items x rank) shipped to every task for
     # blockwise scoring; above it scoring falls back to a shuffle join.
     max_broadcast_items: int = 500_000

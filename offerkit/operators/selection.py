@@ -9,6 +9,7 @@ is then refitted on all ratings.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,18 +51,28 @@ def evaluate_ranks(
     """One metric row per rank trial: trial, rank, n, mse (NULL when nothing is scorable).
 
     ``split`` carries ``is_validation``. All trials use the same training rows,
-    which are persisted across the fits; only the metric rows reach the driver.
+    which are persisted across the fits. Trials are independent, so up to
+    ``config.trial_parallelism`` of them run as concurrent Spark jobs, as
+    Spark ML's model-selection tools do; each keeps its own seed, so the
+    result does not depend on the concurrency. Only metric rows reach the
+    driver.
     """
     spark = split.sparkSession
     ranks = tuple(ranks or config.ranks)
     train = split.where(~F.col("is_validation")).select("user_id", "item_id", "rating").persist()
     hold = split.where(F.col("is_validation")).select("user_id", "item_id", "rating")
-    rows = []
+
+    def trial(numbered: tuple[int, int]) -> tuple[int, int, int, float | None]:
+        number, rank = numbered
+        users, items = model_factors(train_als(train, rank, config))
+        metric = mean_squared_error(match_predictions(hold, users, items)).first()
+        return number, rank, int(metric["n"]), metric["mse"]
+
     try:
-        for trial, rank in enumerate(ranks, start=1):
-            users, items = model_factors(train_als(train, rank, config))
-            metric = mean_squared_error(match_predictions(hold, users, items)).first()
-            rows.append((trial, rank, int(metric["n"]), metric["mse"]))
+        train.count()
+        workers = max(1, min(config.trial_parallelism, len(ranks)))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            rows = list(pool.map(trial, enumerate(ranks, start=1)))
     finally:
         train.unpersist()
     return spark.createDataFrame(rows, TRIALS_SCHEMA)
