@@ -46,10 +46,5 @@ class OfferConfig:
         wanted = -(-n_ratings // self.ratings_per_block)
         return int(min(self.max_blocks, max(self.min_blocks, wanted)))
 
-    @property
-    def holdout_fraction(self) -> float:
-        train, hold = self.split_weights
-        return hold / (train + hold)
-
 
 DEFAULT_CONFIG = OfferConfig()

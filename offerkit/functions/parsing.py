@@ -32,21 +32,11 @@ def field(fields: Column, pos: int) -> Column:
     return F.get(fields, pos)
 
 
-def is_integer_text(text: Column) -> Column:
-    """True when the text is a 64-bit integer (spaces around it allowed)."""
-    return text.isNotNull() & to_long(text).isNotNull()
-
-
 def to_long(text: Column) -> Column:
     """The integer value of a valid integer field, NULL otherwise."""
     return F.when(text.rlike(INTEGER_PATTERN), F.trim(text).try_cast("bigint"))
 
 
-def is_decimal_text(text: Column) -> Column:
-    """True when the text is a decimal number (spaces around it allowed)."""
-    return text.isNotNull() & to_double(text).isNotNull()
-
-
 def to_double(text: Column) -> Column:
     """The value of a valid decimal field, NULL otherwise."""
     return F.when(text.rlike(DECIMAL_PATTERN), F.trim(text).try_cast("double"))

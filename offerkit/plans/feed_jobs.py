@@ -21,7 +21,6 @@ from offerkit.sources.transactions import (
     feed_quality,
     validate_lines,
     lenient_dates,
-    rejected_transaction_lines,
 )
 
 
@@ -161,13 +160,6 @@ def stage_lines(lines: DataFrame, layout: LineLayout, path: str) -> tuple[DataFr
     return accepted, quarantine
 
 
-def write_quarantine(lines: DataFrame, layout: LineLayout, path: str) -> DataFrame:
-    """Writes the rejected lines (raw text, file, line number, reason) and returns them read back."""
-    rejected = rejected_transaction_lines(lines, layout, with_text=True)
-    rejected.write.mode("errorifexists").parquet(path)
-    return lines.sparkSession.read.parquet(path)
-
-
 def accepted_with_quarantine(lines: DataFrame, layout: LineLayout, spark: SparkSession) -> DataFrame:
     """Accepted typed lines; the rejected ones are quarantined in the same staged table."""
     accepted, _ = stage_lines(lines, layout, new_work_dir(spark, f"staged-{layout.name}"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from offerkit.session import table_path
 from offerkit.sources.catalog import catalog_from_table
+from offerkit.sources.transactions import read_card_txns, read_line_table
 
 
 class Tables:
@@ -22,7 +23,7 @@ class Tables:
         return self.spark.read.parquet(table_path(self.dir, name))
 
     def card_txns(self) -> DataFrame:
-        return self.read("card_txns")
+        return read_card_txns(self.spark, table_path(self.dir, "card_txns"))
 
     def purchases(self) -> DataFrame:
         """Only the ids of the transactions: all the preference jobs need."""
@@ -39,10 +40,10 @@ class Tables:
         return self.read("offer_requests").select("user_id").distinct()
 
     def wide_lines(self) -> DataFrame:
-        return self.read("txn_lines_wide").select("line_id", "file_name", "line_no", "line")
+        return read_line_table(self.spark, table_path(self.dir, "txn_lines_wide"))
 
     def compact_lines(self) -> DataFrame:
-        return self.read("txn_lines_compact").select("line_id", "file_name", "line_no", "line")
+        return read_line_table(self.spark, table_path(self.dir, "txn_lines_compact"))
 
     def requested_users_int(self) -> DataFrame:
         """Requested ids that can have a model vector (ids of ratings fit in 32 bits)."""

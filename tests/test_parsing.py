@@ -174,3 +174,14 @@ def test_read_transactions_from_files(spark, scratch):
     assert read_transactions(spark, str(folder), "wide", on_error="drop").count() == 2
     with pytest.raises(Exception, match="b.csv:1"):
         read_transactions(spark, str(folder), "wide").collect()
+
+
+def test_catalog_from_text(spark, scratch):
+    from offerkit.sources.catalog import read_catalog_text
+
+    folder = Path(scratch) / "catalog"
+    folder.mkdir()
+    # Invented catalog lines: a blank label, a white-space label, a comma inside a label, a repeated id.
+    (folder / "mcc.csv").write_text("1,BOOKS\n2,\n3,   \n4,ARTS, CRAFTS\n1,BOOK SHOPS \n")
+    rows = [tuple(r) for r in read_catalog_text(spark, str(folder)).collect()]
+    assert sorted(rows, key=str) == sorted([(1, "BOOKS"), (2, None), (3, None), (4, "ARTS"), (1, "BOOK SHOPS ")], key=str)
