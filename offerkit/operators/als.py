@@ -97,7 +97,7 @@ def save_factors(user_factors: DataFrame, item_factors: DataFrame, path: str) ->
 # same whatever the partitioning or the order rows arrive in. Double sums
 # would differ in the last bits, and alternating sweeps amplify such
 # differences from one sweep to the next.
-EXACT = "decimal(28,18)"
+EXACT = "decimal(34,18)"
 
 
 def _upper(rank: int) -> list[tuple[int, int]]:
