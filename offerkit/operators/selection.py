@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from offerkit.config import DEFAULT_CONFIG, OfferConfig
-from offerkit.operators.als import model_factors, train_als
+from offerkit.operators.als import model_factors, save_factors, train_als
 from offerkit.operators.scoring import match_predictions, mean_squared_error
 from offerkit.operators.split import split_ratings
 
@@ -114,8 +114,6 @@ def fit_best_model(
         rank = trials.where("chosen").first()["rank"]
         users, items = model_factors(train_als(ratings, rank, config))
         if save_to:
-            from offerkit.operators.als import save_factors
-
             users, items = save_factors(users, items, f"{save_to}/model")
         return FittedModel(rank, users, items, trials, split)
     finally:
