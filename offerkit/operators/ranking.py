@@ -90,7 +90,8 @@ def _top_k_batches(shared, k: int, block_entries: int = 4_000_000):
     memory per task stays bounded whatever the number of items. Items are
     sorted by id, so among equal scores the lower id comes first: a stable
     sort on -score for small item counts; for large ones, every item scoring
-    above the k-th best score plus the lowest-id items tied with it.
+    above the k-th best score plus the lowest-id items tied with it. When a
+    row carries ``exclude`` (item ids), those items are skipped for that user.
     """
 
     def top_rows(scores, kk):
@@ -118,16 +119,24 @@ def _top_k_batches(shared, k: int, block_entries: int = 4_000_000):
                 part = pdf.iloc[lo : lo + step]
                 users = np.stack([np.asarray(v, dtype=np.float64) for v in part["features"].to_numpy()])
                 scores = users @ mat.T
+                keep = None
+                if "exclude" in part.columns:
+                    keep = np.ones(scores.shape, dtype=bool)
+                    for row, bought in enumerate(part["exclude"].to_numpy()):
+                        if bought is not None and len(bought):
+                            keep[row] = ~np.isin(ids, np.asarray(bought, dtype=np.int64))
+                    scores = np.where(keep, scores, -np.inf)
                 order = top_rows(scores, kk)
                 top_scores = np.take_along_axis(scores, order, axis=1)
-                yield pd.DataFrame(
-                    {
-                        "user_id": np.repeat(part["id"].to_numpy(dtype=np.int32), kk),
-                        "position": np.tile(np.arange(1, kk + 1, dtype=np.int32), len(part)),
-                        "item_id": ids[order].reshape(-1).astype(np.int32),
-                        "score": top_scores.reshape(-1),
-                    }
-                )
+                user_ids = np.repeat(part["id"].to_numpy(dtype=np.int32), kk)
+                positions = np.tile(np.arange(1, kk + 1, dtype=np.int32), len(part))
+                items = ids[order].reshape(-1).astype(np.int32)
+                flat = top_scores.reshape(-1)
+                if keep is not None:
+                    # Users with fewer than k items left get only those.
+                    valid = np.isfinite(flat)
+                    user_ids, positions, items, flat = user_ids[valid], positions[valid], items[valid], flat[valid]
+                yield pd.DataFrame({"user_id": user_ids, "position": positions, "item_id": items, "score": flat})
 
     return run
 
@@ -163,13 +172,30 @@ def prepare_candidates(
     return CandidateVectors(item_factors.sparkSession.sparkContext.broadcast((ids, matrix)), items)
 
 
-def top_k_for(vectors: DataFrame, prepared: CandidateVectors, k: int = 10) -> DataFrame:
-    """Each user's k best items among prepared candidates; ``vectors`` is ``id, features``."""
+def top_k_for(
+    vectors: DataFrame, prepared: CandidateVectors, k: int = 10, bought: DataFrame | None = None
+) -> DataFrame:
+    """Each user's k best items among prepared candidates; ``vectors`` is ``id, features``.
+
+    ``bought`` (``user_id, item_id``) removes each user's already-bought items
+    before the cut. It is gathered per user into a list, which is bounded by
+    the number of candidate items, and joined to the user's vector.
+    """
     vectors = vectors.select(F.col("id").cast("int").alias("id"), "features")
     if prepared.shared is None:
         pairs = vectors.select(F.col("id").alias("user_id")).crossJoin(prepared.items.select("item_id"))
+        if bought is not None:
+            pairs = pairs.join(bought.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
         item_side = prepared.items.select(F.col("item_id").alias("id"), "features")
         return top_k(score_pairs(pairs, vectors, item_side), k)
+    if bought is not None:
+        lists = (
+            bought.select(F.col("user_id").cast("int").alias("id"), F.col("item_id").cast("int"))
+            .distinct()
+            .groupBy("id")
+            .agg(F.collect_list("item_id").alias("exclude"))
+        )
+        vectors = vectors.join(lists, "id", "left")
     return vectors.mapInPandas(_top_k_batches(prepared.shared, k), TOP_K_SCHEMA)
 
 
@@ -180,6 +206,7 @@ def top_k_by_user(
     users: DataFrame | None = None,
     k: int = 10,
     max_items: int = 500_000,
+    bought: DataFrame | None = None,
 ) -> DataFrame:
     """Each user's k best candidate items by blockwise scoring.
 
@@ -189,13 +216,14 @@ def top_k_by_user(
     number at most ``max_items`` they are collected once and broadcast, and
     the users are scored where they lie, in Arrow batches. Above the bound the
     scored pairs are ranked with a window instead, which gives the same rows.
-    Returns user_id, position, item_id, score.
+    ``bought`` removes each user's already-bought items. Returns user_id,
+    position, item_id, score.
     """
     vectors = user_factors.select(F.col("id").cast("int").alias("id"), "features")
     if users is not None:
         wanted = users.select(F.col("user_id").cast("int").alias("id")).distinct()
         vectors = vectors.join(wanted, "id", "left_semi")
-    return top_k_for(vectors, prepare_candidates(item_factors, candidates, max_items), k)
+    return top_k_for(vectors, prepare_candidates(item_factors, candidates, max_items), k, bought)
 
 
 def top_k_scored_pairs(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from offerkit.config import DEFAULT_CONFIG, OfferConfig
 from offerkit.operators.preferences import candidate_items, user_item_pairs
-from offerkit.operators.ranking import label_recommendations, top_k_by_user, top_k_scored_pairs
+from offerkit.operators.ranking import label_recommendations, top_k_by_user
 
 
 def recommend_top_k(
@@ -28,20 +28,9 @@ def recommend_top_k(
     """user_id, position, item_id, score for the requested users (all users when None)."""
     exclude = config.exclude_purchased if exclude_purchased is None else exclude_purchased
     candidates = candidate_items(ratings, config.ignore_user)
-    if exclude:
-        if users is None:
-            users = ratings.select("user_id").distinct()
-        return top_k_scored_pairs(
-            users,
-            candidates,
-            user_factors,
-            item_factors,
-            config.k,
-            bought=user_item_pairs(ratings),
-            max_items=config.max_broadcast_items,
-        )
+    bought = user_item_pairs(ratings) if exclude else None
     return top_k_by_user(
-        user_factors, item_factors, candidates, users, config.k, max_items=config.max_broadcast_items
+        user_factors, item_factors, candidates, users, config.k, config.max_broadcast_items, bought
     )
 
 

@@ -181,3 +181,30 @@ def test_many_items_take_the_preselection_path(spark):
     for u in range(n_users):
         order = sorted(range(n_items), key=lambda i: (-scores[u, i], i))[:k]
         assert got[u] == [(i, float(scores[u, i])) for i in order]
+
+
+def test_blockwise_exclusion_equals_the_pair_path(spark, model, ratings, requested):
+    users, items = model
+    cands = prefs.candidate_items(ratings)
+    bought = prefs.user_item_pairs(ratings)
+    via_pairs = lists(top_k_scored_pairs(requested, cands, users, items, k=3, bought=bought))
+    blockwise = lists(top_k_by_user(users, items, cands, requested, k=3, bought=bought))
+    above_bound = lists(top_k_by_user(users, items, cands, requested, k=3, max_items=2, bought=bought))
+    assert blockwise == via_pairs == above_bound == {1: [(4, 0.5), (3, 0.0)], 2: [(2, 0.5), (4, 0.25), (1, 0.0)]}
+
+
+def test_exclusion_matches_brute_force(spark):
+    rng = np.random.default_rng(5)
+    n_users, n_items, k = 60, 25, 10
+    uf = rng.integers(-2, 3, size=(n_users, 3)).astype(float) / 2
+    itf = rng.integers(-2, 3, size=(n_items, 3)).astype(float) / 2
+    owned = {(u, i) for u in range(n_users) for i in range(n_items) if rng.random() < (0.9 if u % 7 == 0 else 0.3)}
+    users = spark.createDataFrame([(u, uf[u].tolist()) for u in range(n_users)], "id INT, features ARRAY<DOUBLE>")
+    items = spark.createDataFrame([(i, itf[i].tolist()) for i in range(n_items)], "id INT, features ARRAY<DOUBLE>")
+    bought = spark.createDataFrame(sorted(owned), "user_id INT, item_id INT")
+    got = lists(top_k_by_user(users, items, None, None, k=k, bought=bought))
+    scores = uf @ itf.T
+    for u in range(n_users):
+        free = [i for i in range(n_items) if (u, i) not in owned]
+        order = sorted(free, key=lambda i: (-scores[u, i], i))[:k]
+        assert got.get(u, []) == [(i, float(scores[u, i])) for i in order]
