@@ -1,28 +1,47 @@
 """Text exports: the preference export and the recommendations file.
 
-Both are headerless comma-separated folders written by Spark's CSV writer,
+Both are headerless comma-separated files written by Spark's CSV writer,
 which prints doubles with the shortest text that reads back to the same value.
+
+A new preference export replaces the earlier one without deleting it: each
+export is published as the next committed version under the export folder
+(see ``offerkit.sinks.snapshots``), and readers take the newest. A reader
+never sees half an export, and the job never removes files it did not write.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerkit.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, split_fields
 from offerkit.operators.preferences import narrow_id
+from offerkit.sinks.snapshots import SnapshotTable
 from offerkit.sources.transactions import read_text_lines
 
 
-def write_preferences_csv(preferences: DataFrame, path: str) -> None:
-    """Replaces the export at ``path`` with ``user_id,item_id,rating`` lines in no order."""
-    preferences.select("user_id", "item_id", "rating").write.mode("overwrite").option(
-        "header", "false"
-    ).csv(path)
+def write_preferences_csv(preferences: DataFrame, path: str, tag: str | None = None) -> str:
+    """Publishes ``user_id,item_id,rating`` lines, in no order, as the current export under ``path``.
+
+    Returns the folder holding the new export's files.
+    """
+    table = SnapshotTable(preferences.sparkSession, path)
+    version = table.publish(
+        preferences.select("user_id", "item_id", "rating"), tag or f"export-{uuid.uuid4().hex}", fmt="csv"
+    )
+    return table.data_path(version)
+
+
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder of the newest committed export under ``path``, or ``path`` itself for a plain folder."""
+    table = SnapshotTable(spark, path)
+    return table.data_path() if table.latest() is not None else path
 
 
 def read_preferences_csv(spark: SparkSession, path: str, wide_ids: bool = False) -> DataFrame:
-    """Loads ``user,item,rating`` lines; any malformed line fails the job.
+    """Loads ``user,item,rating`` lines of the current export (or a plain folder); any malformed line fails.
 
     A line with another field count, a non-numeric field or (unless
     ``wide_ids``) an id outside 32 bits raises an error naming the line.
@@ -37,7 +56,7 @@ def read_preferences_csv(spark: SparkSession, path: str, wide_ids: bool = False)
         | F.trim(F.get("f", 1)).try_cast("bigint").isNull()
     )
     checked = (
-        spark.read.text(path)
+        spark.read.text(current_export(spark, path))
         .select(fields.alias("f"), F.col("value"))
         .withColumn(
             "f",

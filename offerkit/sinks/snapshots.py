@@ -82,17 +82,21 @@ class SnapshotTable:
         hits = [v for v, k in self._markers().items() if k == key]
         return max(hits) if hits else None
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def data_path(self, version: int | None = None) -> str:
+        """The data folder of a committed snapshot (the latest by default)."""
         v = self.latest() if version is None else version
         if v is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self.spark.read.parquet(f"{self._dir(v)}/data")
+        return f"{self._dir(v)}/data"
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return self.spark.read.parquet(self.data_path(version))
 
-    def publish(self, df: DataFrame, tag: str, base: int | None = None) -> int:
-        """Writes ``df`` as the next snapshot and commits it; returns its number."""
+    def publish(self, df: DataFrame, tag: str, base: int | None = None, fmt: str = "parquet") -> int:
+        """Writes ``df`` as the next snapshot (Parquet, or headerless CSV) and commits it; returns its number."""
         existing = self._all_versions()
         version = (existing[-1] + 1) if existing else 1
-        df.write.mode("errorifexists").parquet(f"{self._dir(version)}/data")
+        df.write.mode("errorifexists").option("header", "false").format(fmt).save(f"{self._dir(version)}/data")
         out = self._fs.create(self._Path(f"{self._dir(version)}/{MARKER}{tag_key(tag)}"), False)
         try:
             out.write(bytearray(json.dumps({"tag": tag, "base": base}).encode("utf-8")))

@@ -1,15 +1,15 @@
 """Structured Streaming jobs over arriving files.
 
 All jobs read a folder that files land in (``maxFilesPerTrigger`` bounds a
-micro-batch) and keep their output exactly-once with ``foreachBatch``:
+micro-batch) and keep their output exactly-once:
 
-* Feed lines: each batch's accepted rows and quarantined lines are written
-  to a folder named after the batch id, in overwrite mode, so a retried batch
-  replaces its own partial output instead of adding to it.
-* Counts, preferences and offers: each batch publishes a new snapshot of the
-  stored table tagged with the batch id (see ``offerkit.sinks.snapshots``).
-  A batch replayed after a stop finds its tag committed and does nothing, and
-  a snapshot left half-written by the stop is never read.
+* Feed lines: appended with Spark's file sink, whose metadata log lists only
+  the files of committed batches, so a retried batch is never seen twice.
+* Counts, preferences and offers: ``foreachBatch`` publishes a new snapshot
+  of the stored table tagged with the batch id (see
+  ``offerkit.sinks.snapshots``). A batch replayed after a stop finds its tag
+  committed and does nothing, and a snapshot left half-written by the stop
+  is never read.
 
 No watermark is set: late rows are counted like any other, because the
 tables are totals over all time, not windows.
@@ -25,7 +25,7 @@ from offerkit.operators.incremental import merge_counts, preference_state, upser
 from offerkit.operators.ranking import as_offer_rows, label_recommendations, prepare_candidates, top_k_for
 from offerkit.sinks.offers import OffersStore
 from offerkit.sinks.snapshots import SnapshotTable
-from offerkit.sources.transactions import validate_lines, layout_of, TRANSACTION_COLUMNS
+from offerkit.sources.transactions import layout_of, parse_transaction_lines, rejected_transaction_lines
 
 LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
 CARD_TXN_SCHEMA = (
@@ -58,29 +58,25 @@ def stream_feed_lines(
     checkpoint: str,
     files_per_trigger: int = 1,
     available_now: bool = True,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Validates and types feed lines as files arrive.
 
-    Accepted rows go to ``transactions_dir/batch_id=N``, rejected lines with
-    their reason and raw text to ``quarantine_dir/batch_id=N``. Read either
-    folder as one table; the batch id becomes a column.
+    Two queries over the same arriving files: accepted rows go to
+    ``transactions_dir``, rejected lines with reason and raw text to
+    ``quarantine_dir``. Both use Spark's file sink, whose metadata log makes
+    each batch's output visible exactly once to readers of the folder, even
+    when a batch is retried after a failure. Returns both queries.
     """
     lay = layout_of(layout)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        validated = validate_lines(batch, lay).persist()
-        try:
-            validated.where("reason IS NULL").select("line_id", *TRANSACTION_COLUMNS).write.mode(
-                "overwrite"
-            ).parquet(f"{transactions_dir}/batch_id={batch_id}")
-            validated.where("reason IS NOT NULL").select(
-                "line_id", "file_name", "line_no", "reason", "line"
-            ).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
-        finally:
-            validated.unpersist()
-
-    stream = _file_stream(spark, source_dir, LINE_SCHEMA, files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
+    lines = _file_stream(spark, source_dir, LINE_SCHEMA, files_per_trigger)
+    outputs = (
+        (parse_transaction_lines(lines, lay), transactions_dir, "accepted"),
+        (rejected_transaction_lines(lines, lay, with_text=True), quarantine_dir, "quarantine"),
+    )
+    return [
+        _run(frame.writeStream.format("parquet").option("path", path), f"{checkpoint}/{name}", available_now)
+        for frame, path, name in outputs
+    ]
 
 
 def stream_purchase_counts(

@@ -23,10 +23,12 @@ def test_feed_lines_stream_equals_the_batch_parse(spark, scratch):
     for lo, hi in ((0, 6), (6, 12), (12, len(lines))):
         table.where(f"line_id > {lo} AND line_id <= {hi}").coalesce(1).write.mode("append").parquet(landing)
     out, quarantine, ckpt = f"{scratch}/txns", f"{scratch}/quarantine", f"{scratch}/ckpt"
-    jobs.stream_feed_lines(spark, landing, "compact", out, quarantine, ckpt).awaitTermination()
+    for query in jobs.stream_feed_lines(spark, landing, "compact", out, quarantine, ckpt):
+        query.awaitTermination()
     # Running again from the same checkpoint finds nothing new and writes nothing twice.
-    jobs.stream_feed_lines(spark, landing, "compact", out, quarantine, ckpt).awaitTermination()
-    got = spark.read.parquet(out).drop("batch_id")
+    for query in jobs.stream_feed_lines(spark, landing, "compact", out, quarantine, ckpt):
+        query.awaitTermination()
+    got = spark.read.parquet(out)
     assert rows(got) == rows(parse_transaction_lines(table, COMPACT))
     rejected = spark.read.parquet(quarantine).select("line_id", "file_name", "line_no", "reason")
     assert rows(rejected) == rows(rejected_transaction_lines(table, COMPACT))
