@@ -56,3 +56,32 @@ def mean_squared_error(matched: DataFrame) -> DataFrame:
 def distinct_scores(scores: DataFrame) -> DataFrame:
     """Removes repeated (user, item, score) rows, as produced by repeated candidates."""
     return scores.select("user_id", "item_id", "score").distinct()
+
+
+def hit_rate_at_k(top: DataFrame, holdout: DataFrame, k: int = 10) -> DataFrame:
+    """Ranking quality of top-k lists against held-out purchases: one row.
+
+    ``top``: user_id, position, item_id of the evaluated users' lists (built
+    from training only); ``holdout``: user_id, item_id of held-out pairs.
+    Users are those with a list and at least one held-out pair. hits = held-out
+    pairs found in the user's top k; precision = hits / (users * k); recall =
+    hits / held-out pairs of those users. NULL ratios when there is no user.
+    """
+    lists = top.where(F.col("position") <= k).select("user_id", "item_id")
+    held = holdout.select("user_id", "item_id").distinct()
+    # Every evaluated user has at least one held-out pair, so counting the users
+    # of the marked held-out pairs counts the evaluated users.
+    held = held.join(lists.select("user_id").distinct(), "user_id", "left_semi")
+    marked = held.join(lists.withColumn("hit", F.lit(1)), ["user_id", "item_id"], "left")
+    counts = marked.agg(
+        F.countDistinct("user_id").alias("users"),
+        F.count(F.lit(1)).alias("holdout_pairs"),
+        F.count("hit").alias("hits"),
+    )
+    return counts.select(
+        "users",
+        "holdout_pairs",
+        "hits",
+        F.when(F.col("users") > 0, F.col("hits") / (F.col("users") * F.lit(k))).alias("precision_at_k"),
+        F.when(F.col("holdout_pairs") > 0, F.col("hits") / F.col("holdout_pairs")).alias("recall_at_k"),
+    )

@@ -208,3 +208,18 @@ def test_exclusion_matches_brute_force(spark):
         free = [i for i in range(n_items) if (u, i) not in owned]
         order = sorted(free, key=lambda i: (-scores[u, i], i))[:k]
         assert got.get(u, []) == [(i, float(scores[u, i])) for i in order]
+
+
+def test_hit_rate_counts_hits_in_the_lists(spark):
+    from offerkit.operators.scoring import hit_rate_at_k
+
+    top = spark.createDataFrame(
+        [(1, 1, 10), (1, 2, 11), (2, 1, 12), (3, 1, 13)], "user_id INT, position INT, item_id INT"
+    )
+    # User 1 held out 11 and 99; user 2 held out 12 twice; user 4 has no list.
+    hold = spark.createDataFrame([(1, 11), (1, 99), (2, 12), (2, 12), (4, 10)], "user_id INT, item_id INT")
+    row = hit_rate_at_k(top, hold, k=2).first()
+    assert (row.users, row.holdout_pairs, row.hits) == (2, 3, 2)
+    assert row.precision_at_k == pytest.approx(2 / 4) and row.recall_at_k == pytest.approx(2 / 3)
+    empty = hit_rate_at_k(top, hold.where("user_id = 4"), k=2).first()
+    assert (empty.users, empty.hits, empty.precision_at_k, empty.recall_at_k) == (0, 0, None, None)
