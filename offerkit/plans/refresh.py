@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from offerkit.config import DEFAULT_CONFIG, OfferConfig
 from offerkit.operators.als import EmptyRatings, factors_long, model_factors, save_factors, train_als
 from offerkit.operators.preferences import INT_MAX, INT_MIN, build_preferences, to_ratings
-from offerkit.operators.ranking import as_offer_rows
+from offerkit.operators.ranking import as_offer_rows, top_k_by_user
+from offerkit.operators.scoring import hit_rate_at_k
 from offerkit.operators.recommend import recommend, recommend_top_k
 from offerkit.operators.selection import evaluate_ranks as run_trials
 from offerkit.operators.selection import fit_best_model as fit_and_select
@@ -193,6 +194,34 @@ def recommend_for_all_customers_trained(
     return spark.read.parquet(f"{run_dir}/top")
 
 
+def holdout_hit_rate_trained(
+    spark: SparkSession, tables_dir: str, config: OfferConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Precision and recall at k of the selected rank on its own hold-out split.
+
+    The rank chosen by the trials is refitted on the training rows only. Each
+    hold-out customer known to training gets a top k among the items seen in
+    training, without the categories they bought in training, and the lists
+    are scored against their held-out purchases.
+    """
+    run_dir = new_work_dir(spark, "hit-rate")
+    ratings = checked_ratings(Tables(spark, tables_dir).purchases(), run_dir)
+    fitted = fit_and_select(ratings, config, save_to=f"{run_dir}/model")
+    train = fitted.split.where(~F.col("is_validation")).select("user_id", "item_id", "rating")
+    hold = fitted.split.where(F.col("is_validation")).select("user_id", "item_id")
+    users, items = model_factors(train_als(train, fitted.rank, config))
+    top = top_k_by_user(
+        users,
+        items,
+        train.select("item_id").distinct(),
+        hold.select("user_id").distinct(),
+        config.k,
+        config.max_broadcast_items,
+        bought=train.select("user_id", "item_id"),
+    )
+    return hit_rate_at_k(top, hold, config.k)
+
+
 def delete_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Removes every stored offer of the requested customers, published as one snapshot."""
     tables = Tables(spark, tables_dir)
