@@ -185,3 +185,20 @@ def test_catalog_from_text(spark, scratch):
     (folder / "mcc.csv").write_text("1,BOOKS\n2,\n3,   \n4,ARTS, CRAFTS\n1,BOOK SHOPS \n")
     rows = [tuple(r) for r in read_catalog_text(spark, str(folder)).collect()]
     assert sorted(rows, key=str) == sorted([(1, "BOOKS"), (2, None), (3, None), (4, "ARTS"), (1, "BOOK SHOPS ")], key=str)
+
+
+def test_staged_lines_keep_both_outputs_from_one_write(spark, scratch):
+    from offerkit.plans.feed_jobs import stage_lines
+
+    lines = COMPACT_LINES + ["", "header,row\r", "9,A,B,C,12.3.4,V,01/01/2020,1,X"]
+    table = line_table(spark, lines)
+    accepted, quarantine = stage_lines(table, COMPACT, f"{scratch}/staged")
+    assert sorted(accepted.collect()) == sorted(parse_transaction_lines(table, COMPACT).collect())
+    rejected = {r.line_id: r for r in quarantine.collect()}
+    assert set(rejected) == {9, 10, 11}
+    assert rejected[11].line == lines[10] and "amount" in rejected[11].reason
+    statuses = sorted(p.name for p in Path(f"{scratch}/staged").iterdir() if p.name.startswith("status="))
+    assert statuses == ["status=accepted", "status=rejected"]
+    # Accepted rows do not carry their raw text.
+    raw = spark.read.parquet(f"{scratch}/staged").where("status = 'accepted'").where("line IS NOT NULL")
+    assert raw.count() == 0
