@@ -182,6 +182,25 @@ def recommend_with_trained_model(
     return recommend(users, items, ratings, _int_users(tables.requested_users()), tables.catalog(), config)
 
 
+def recommend_new_categories_trained(
+    spark: SparkSession, tables_dir: str, config: OfferConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Labelled top ten of categories each requested customer has not bought yet, from the refitted model."""
+    tables = Tables(spark, tables_dir)
+    run_dir = new_work_dir(spark, "recommend-new")
+    ratings = checked_ratings(tables.purchases(), run_dir)
+    fitted = fit_and_select(ratings, config, save_to=f"{run_dir}/model")
+    return recommend(
+        fitted.user_factors,
+        fitted.item_factors,
+        ratings,
+        _int_users(tables.requested_users()),
+        tables.catalog(),
+        config,
+        exclude_purchased=True,
+    )
+
+
 def recommend_for_all_customers_trained(
     spark: SparkSession, tables_dir: str, config: OfferConfig = DEFAULT_CONFIG
 ) -> DataFrame:
