@@ -8,8 +8,9 @@ Two ways to get each customer's best k candidates:
 * ``top_k_by_user`` never builds the user x item table. The candidate item
   vectors, whose number is bounded by the catalog and checked, are broadcast
   once; each task multiplies a batch of user vectors by that matrix and keeps
-  k rows per user. Above the size bound it falls back to the window path.
-  Ties break by ascending item id in both ways, so the two give the same rows.
+  k rows per user. Above the size bound the candidates are split into chunks
+  scored in cogrouped tasks, and a window merges the per-chunk lists.
+  Ties break by ascending item id in every way, so all give the same rows.
 """
 
 from __future__ import annotations
@@ -83,15 +84,16 @@ def as_offer_rows(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _top_k_batches(shared, k: int, block_entries: int = 4_000_000):
-    """mapInPandas body: score users against all candidate items, keep k each.
+def _kernel(k: int, block_entries: int = 4_000_000):
+    """Scores one batch of users against a sorted item matrix and keeps k each.
 
     Users are scored in sub-batches of at most ``block_entries`` scores, so
-    memory per task stays bounded whatever the number of items. Items are
-    sorted by id, so among equal scores the lower id comes first: a stable
-    sort on -score for small item counts; for large ones, every item scoring
-    above the k-th best score plus the lowest-id items tied with it. When a
-    row carries ``exclude`` (item ids), those items are skipped for that user.
+    memory stays bounded whatever the number of items. Items are sorted by
+    id, so among equal scores the lower id comes first: a stable sort on
+    -score for small item counts; for large ones, every item scoring above
+    the k-th best score plus the lowest-id items tied with it. A user row may
+    carry ``exclude`` (item ids) to skip for that user. The returned function
+    captures nothing from this module, so it ships to Python workers as is.
     """
 
     def top_rows(scores, kk):
@@ -108,45 +110,79 @@ def _top_k_batches(shared, k: int, block_entries: int = 4_000_000):
             out[row] = chosen[np.argsort(-s[chosen], kind="stable")]
         return out
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, mat = shared.value
+    def score(pdf: pd.DataFrame, ids: np.ndarray, mat: np.ndarray) -> Iterator[pd.DataFrame]:
         kk = min(k, len(ids))
+        if pdf.empty or kk == 0:
+            return
         step = max(1, block_entries // max(1, len(ids)))
+        for lo in range(0, len(pdf), step):
+            part = pdf.iloc[lo : lo + step]
+            users = np.stack([np.asarray(v, dtype=np.float64) for v in part["features"].to_numpy()])
+            scores = users @ mat.T
+            keep = None
+            if "exclude" in part.columns:
+                keep = np.ones(scores.shape, dtype=bool)
+                for row, bought in enumerate(part["exclude"].to_numpy()):
+                    if bought is not None and len(bought):
+                        keep[row] = ~np.isin(ids, np.asarray(bought, dtype=np.int64))
+                scores = np.where(keep, scores, -np.inf)
+            order = top_rows(scores, kk)
+            top_scores = np.take_along_axis(scores, order, axis=1)
+            user_ids = np.repeat(part["id"].to_numpy(dtype=np.int32), kk)
+            positions = np.tile(np.arange(1, kk + 1, dtype=np.int32), len(part))
+            items = ids[order].reshape(-1).astype(np.int32)
+            flat = top_scores.reshape(-1)
+            if keep is not None:
+                # Users with fewer than k items left get only those.
+                valid = np.isfinite(flat)
+                user_ids, positions, items, flat = user_ids[valid], positions[valid], items[valid], flat[valid]
+            yield pd.DataFrame({"user_id": user_ids, "position": positions, "item_id": items, "score": flat})
+
+    return score
+
+
+def _top_k_batches(shared, k: int):
+    """mapInPandas body: every Arrow batch of users against the broadcast candidates."""
+    score = _kernel(k)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, mat = shared.value
         for pdf in batches:
-            if pdf.empty or kk == 0:
-                continue
-            for lo in range(0, len(pdf), step):
-                part = pdf.iloc[lo : lo + step]
-                users = np.stack([np.asarray(v, dtype=np.float64) for v in part["features"].to_numpy()])
-                scores = users @ mat.T
-                keep = None
-                if "exclude" in part.columns:
-                    keep = np.ones(scores.shape, dtype=bool)
-                    for row, bought in enumerate(part["exclude"].to_numpy()):
-                        if bought is not None and len(bought):
-                            keep[row] = ~np.isin(ids, np.asarray(bought, dtype=np.int64))
-                    scores = np.where(keep, scores, -np.inf)
-                order = top_rows(scores, kk)
-                top_scores = np.take_along_axis(scores, order, axis=1)
-                user_ids = np.repeat(part["id"].to_numpy(dtype=np.int32), kk)
-                positions = np.tile(np.arange(1, kk + 1, dtype=np.int32), len(part))
-                items = ids[order].reshape(-1).astype(np.int32)
-                flat = top_scores.reshape(-1)
-                if keep is not None:
-                    # Users with fewer than k items left get only those.
-                    valid = np.isfinite(flat)
-                    user_ids, positions, items, flat = user_ids[valid], positions[valid], items[valid], flat[valid]
-                yield pd.DataFrame({"user_id": user_ids, "position": positions, "item_id": items, "score": flat})
+            yield from score(pdf, ids, mat)
+
+    return run
+
+
+def _top_k_per_chunk(k: int):
+    """cogroup body: one group's users against one chunk of candidate items."""
+    score = _kernel(k)
+
+    def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or items.empty:
+            return pd.DataFrame({"user_id": [], "position": [], "item_id": [], "score": []})
+        items = items.sort_values("item_id")
+        ids = items["item_id"].to_numpy(dtype=np.int64)
+        mat = np.stack([np.asarray(v, dtype=np.float64) for v in items["features"].to_numpy()])
+        parts = list(score(users, ids, mat))
+        if not parts:
+            return pd.DataFrame({"user_id": [], "position": [], "item_id": [], "score": []})
+        return pd.concat(parts, ignore_index=True)
 
     return run
 
 
 @dataclass
 class CandidateVectors:
-    """Candidate item vectors ready for scoring: broadcast when within the bound, else a table."""
+    """Candidate item vectors ready for scoring: broadcast when within the bound, else a table.
+
+    ``count`` is the number of candidates and ``limit`` the broadcast bound
+    they were checked against.
+    """
 
     shared: Broadcast | None
     items: DataFrame
+    count: int
+    limit: int
 
 
 def prepare_candidates(
@@ -162,18 +198,59 @@ def prepare_candidates(
         items = items.join(candidates.select(F.col("item_id").cast("int")).distinct(), "item_id", "left_semi")
     items = items.persist()
     try:
-        if not fits_broadcast(items, max_items):
-            return CandidateVectors(None, items)
+        n = items.count()
+        if n > max_items:
+            return CandidateVectors(None, items, n, max_items)
         rows = items.orderBy("item_id").collect()
     finally:
         items.unpersist()
     ids = np.array([r["item_id"] for r in rows], dtype=np.int64)
     matrix = np.array([np.asarray(r["features"], dtype=np.float64) for r in rows]) if rows else np.zeros((0, 0))
-    return CandidateVectors(item_factors.sparkSession.sparkContext.broadcast((ids, matrix)), items)
+    shared = item_factors.sparkSession.sparkContext.broadcast((ids, matrix))
+    return CandidateVectors(shared, items, n, max_items)
+
+
+def _top_k_chunked(
+    vectors: DataFrame, items: DataFrame, n_items: int, k: int, chunk_items: int, users_per_group: int
+) -> DataFrame:
+    """Exact top k when the candidates are too many to broadcast.
+
+    Candidates are hashed into chunks of about ``chunk_items``; users are
+    salted into groups of about ``users_per_group``. Each (chunk, group) pair
+    is one cogroup: the group's users scored against that chunk in bounded
+    numpy blocks, k kept per user. Each item chunk is shipped once per user
+    group and each user once per chunk; no user x item table is built. A
+    window then keeps each user's best k among their chunks' lists: an item
+    in the global top k is also in its own chunk's top k under the same
+    tie-break, so the result is exact.
+    """
+    chunks = max(1, -(-n_items // chunk_items))
+    n_users = vectors.count()
+    groups = max(1, -(-n_users // users_per_group))
+    chunk_of = F.pmod(F.xxhash64(F.col("item_id")), F.lit(chunks))
+    item_side = items.select(
+        chunk_of.alias("chunk"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("grp"), "item_id", "features"
+    )
+    cols = [c for c in vectors.columns]
+    user_side = vectors.select(
+        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
+        F.pmod(F.xxhash64(F.col("id")), F.lit(groups)).alias("grp"),
+        *cols,
+    )
+    per_chunk = (
+        user_side.groupBy("chunk", "grp")
+        .cogroup(item_side.groupBy("chunk", "grp"))
+        .applyInPandas(_top_k_per_chunk(k), TOP_K_SCHEMA)
+    )
+    return top_k(per_chunk.select("user_id", "item_id", "score"), k)
 
 
 def top_k_for(
-    vectors: DataFrame, prepared: CandidateVectors, k: int = 10, bought: DataFrame | None = None
+    vectors: DataFrame,
+    prepared: CandidateVectors,
+    k: int = 10,
+    bought: DataFrame | None = None,
+    users_per_group: int = 200_000,
 ) -> DataFrame:
     """Each user's k best items among prepared candidates; ``vectors`` is ``id, features``.
 
@@ -182,12 +259,6 @@ def top_k_for(
     the number of candidate items, and joined to the user's vector.
     """
     vectors = vectors.select(F.col("id").cast("int").alias("id"), "features")
-    if prepared.shared is None:
-        pairs = vectors.select(F.col("id").alias("user_id")).crossJoin(prepared.items.select("item_id"))
-        if bought is not None:
-            pairs = pairs.join(bought.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-        item_side = prepared.items.select(F.col("item_id").alias("id"), "features")
-        return top_k(score_pairs(pairs, vectors, item_side), k)
     if bought is not None:
         lists = (
             bought.select(F.col("user_id").cast("int").alias("id"), F.col("item_id").cast("int"))
@@ -196,6 +267,8 @@ def top_k_for(
             .agg(F.collect_list("item_id").alias("exclude"))
         )
         vectors = vectors.join(lists, "id", "left")
+    if prepared.shared is None:
+        return _top_k_chunked(vectors, prepared.items, prepared.count, k, prepared.limit, users_per_group)
     return vectors.mapInPandas(_top_k_batches(prepared.shared, k), TOP_K_SCHEMA)
 
 
@@ -215,9 +288,9 @@ def top_k_by_user(
     requested user without a vector gets no rows. When the candidate vectors
     number at most ``max_items`` they are collected once and broadcast, and
     the users are scored where they lie, in Arrow batches. Above the bound the
-    scored pairs are ranked with a window instead, which gives the same rows.
-    ``bought`` removes each user's already-bought items. Returns user_id,
-    position, item_id, score.
+    candidates are scored chunk by chunk in cogrouped tasks instead, which
+    gives the same rows. ``bought`` removes each user's already-bought items.
+    Returns user_id, position, item_id, score.
     """
     vectors = user_factors.select(F.col("id").cast("int").alias("id"), "features")
     if users is not None:

@@ -52,3 +52,14 @@ def test_transactions_scan_prunes_to_the_ids(spark, data_root):
     tables = Tables(spark, str(data_root / "sf0.001"))
     text = plan(prefs.candidate_items(prefs.to_ratings(prefs.build_preferences(tables.purchases()))))
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint>" in text
+
+
+def test_scoring_above_the_bound_cogroups_instead_of_pairing(spark):
+    from offerkit.operators.ranking import prepare_candidates, top_k_for
+
+    users = factor_table(spark, USER_FACTORS)
+    items = factor_table(spark, ITEM_FACTORS)
+    text = plan(top_k_for(users, prepare_candidates(items, None, max_items=2), k=3))
+    assert "FlatMapCoGroupsInPandas" in text
+    for product in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert product not in text

@@ -223,3 +223,30 @@ def test_hit_rate_counts_hits_in_the_lists(spark):
     assert row.precision_at_k == pytest.approx(2 / 4) and row.recall_at_k == pytest.approx(2 / 3)
     empty = hit_rate_at_k(top, hold.where("user_id = 4"), k=2).first()
     assert (empty.users, empty.hits, empty.precision_at_k, empty.recall_at_k) == (0, 0, None, None)
+
+
+def test_chunked_scoring_matches_brute_force(spark):
+    from offerkit.operators.ranking import prepare_candidates, top_k_for
+
+    rng = np.random.default_rng(23)
+    n_users, n_items, k = 120, 57, 10
+    uf = rng.integers(-2, 3, size=(n_users, 3)).astype(float) / 2
+    itf = rng.integers(-2, 3, size=(n_items, 3)).astype(float) / 2
+    item_ids = rng.permutation(np.arange(500, 500 + n_items))
+    owned = {(u, int(item_ids[i])) for u in range(n_users) for i in range(n_items) if rng.random() < 0.2}
+    users = spark.createDataFrame([(u, uf[u].tolist()) for u in range(n_users)], "id INT, features ARRAY<DOUBLE>")
+    items = spark.createDataFrame(
+        [(int(item_ids[i]), itf[i].tolist()) for i in range(n_items)], "id INT, features ARRAY<DOUBLE>"
+    )
+    bought = spark.createDataFrame(sorted(owned), "user_id INT, item_id INT")
+    # Ten candidates per chunk and about 37 users per group: six chunks, four groups.
+    prepared = prepare_candidates(items, None, max_items=10)
+    assert prepared.shared is None
+    plain = lists(top_k_for(users, prepared, k, users_per_group=37))
+    excluded = lists(top_k_for(users, prepared, k, bought=bought, users_per_group=37))
+    scores = uf @ itf.T
+    for u in range(n_users):
+        order = sorted(range(n_items), key=lambda i: (-scores[u, i], item_ids[i]))
+        assert plain[u] == [(int(item_ids[i]), float(scores[u, i])) for i in order[:k]]
+        free = [i for i in order if (u, int(item_ids[i])) not in owned][:k]
+        assert excluded.get(u, []) == [(int(item_ids[i]), float(scores[u, i])) for i in free]
