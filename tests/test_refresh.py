@@ -79,3 +79,20 @@ def test_restart_with_the_same_run_id_changes_nothing(spark, scratch, inputs):
     assert store.snapshots.committed() == [1, 2]
     # The second call found the publication and did no work.
     assert not Path(f"{scratch}/b").exists()
+
+
+def test_refresh_over_the_tables_keeps_unrequested_offers(spark, data_root):
+    import duckdb
+
+    from offerkit.plans.refresh import refresh_offers
+
+    tables = data_root / "sf0.001"
+    result = Counter(tuple(r) for r in refresh_offers(spark, str(tables)).collect())
+    con = duckdb.connect()
+    requested = {r[0] for r in con.execute(f"SELECT DISTINCT user_id FROM '{tables}/offer_requests.parquet'").fetchall()}
+    stored = Counter(tuple(r) for r in con.execute(f"SELECT user_id, mcc, rating FROM '{tables}/offers.parquet'").fetchall())
+    assert Counter({k: v for k, v in result.items() if k[0] not in requested}) == Counter(
+        {k: v for k, v in stored.items() if k[0] not in requested}
+    )
+    new = {k for k in result if k[0] in requested}
+    assert new and not any(k in stored for k in new)
