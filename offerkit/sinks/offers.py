@@ -100,9 +100,19 @@ class OffersStore:
         table = replace_offers(self.snapshots.read(base), users, new)
         return self.publish(table, tag)
 
-    def delete(self, users: DataFrame, tag: str | None = None) -> DataFrame:
-        tag = tag or request_tag(users, "delete")
-        return self.publish(delete_offers(self.current(), users), tag)
+    def delete(self, users: DataFrame, run_id: str | None = None) -> DataFrame:
+        """Removes the requested customers' offers in one published step.
 
-    def append(self, new: DataFrame, tag: str) -> DataFrame:
-        return self.publish(append_offers(self.current(), new), tag)
+        Without ``run_id`` the tag is the request fingerprint plus the base
+        snapshot, so a later delete of the same customers still runs.
+        """
+        base = self.snapshots.latest()
+        tag = run_id or f"{request_tag(users, 'delete')}:base={base}"
+        done = self.snapshots.find_tag(tag)
+        if done is not None:
+            return self.snapshots.read(done)
+        return self.publish(delete_offers(self.snapshots.read(base), users), tag)
+
+    def append(self, new: DataFrame, run_id: str) -> DataFrame:
+        """Adds rows in one published step; ``run_id`` makes a restarted append take effect once."""
+        return self.publish(append_offers(self.current(), new), run_id)

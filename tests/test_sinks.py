@@ -137,3 +137,17 @@ def test_recommendations_file_keeps_each_list_together_and_in_order(spark, scrat
         # Each user's lines are consecutive: the user id never comes back after a change.
         changes = [users[0]] + [b for a, b in zip(users, users[1:]) if a != b] if users else []
         assert len(changes) == len(set(changes))
+
+
+def test_a_later_delete_of_the_same_customers_still_runs(spark, frames, scratch):
+    stored, new, requested = frames
+    store = OffersStore(spark, f"{scratch}/offers")
+    store.ensure_initialized(stored)
+    store.delete(requested)
+    store.append(new, run_id="append-1")
+    assert rows(store.delete(requested)) == rows(delete_offers(stored, requested))
+    # A restart of the same delete, named by its run id, takes effect once.
+    store.append(new, run_id="append-2")
+    once = store.delete(requested, run_id="delete-3")
+    again = store.delete(requested, run_id="delete-3")
+    assert rows(once) == rows(again) == rows(delete_offers(stored, requested))
