@@ -167,3 +167,14 @@ def test_preferences_from_either_layout_agree(spark):
     a = sorted(tuple(r) for r in prefs.build_preferences(compact).collect())
     b = sorted(tuple(r) for r in prefs.build_preferences(wide).collect())
     assert a == b
+
+
+def test_narrowing_fails_even_without_ansi_mode(spark):
+    big = spark.createDataFrame([(1, 4294967297, 1.0)], "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="4294967297"):
+            prefs.to_ratings(big).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)

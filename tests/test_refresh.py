@@ -96,3 +96,26 @@ def test_refresh_over_the_tables_keeps_unrequested_offers(spark, data_root):
     )
     new = {k for k in result if k[0] in requested}
     assert new and not any(k in stored for k in new)
+
+
+def test_command_line_refresh(spark, data_root, scratch, capsys):
+    import json
+
+    from offerkit.__main__ import main
+
+    tables = data_root / "sf0.001"
+    args = [
+        "refresh",
+        "--transactions", f"{tables}/card_txns.parquet",
+        "--catalog", f"{tables}/merchant_categories.parquet",
+        "--requests", f"{tables}/offer_requests.parquet",
+        "--offers-store", f"{scratch}/offers",
+        "--seed-offers", f"{tables}/offers.parquet",
+        "--run-id", "cli-1",
+    ]
+    main(args)
+    first = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    main(args)
+    second = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert first["snapshot"] == second["snapshot"] == 2
+    assert first["offers_rows"] == second["offers_rows"] > 0
