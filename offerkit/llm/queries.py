@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerkit.llm import byte_pairs, packing, quality_rules, secret_scan, sharding
+from offerkit.llm import byte_pairs, packing, quality_model, quality_rules, secret_scan, sharding, vector_search
 from offerkit.session import table_path
 
 
@@ -40,6 +40,12 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five rows nearest to every fiftieth vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every document and whether the quality rules keep it."""
     return quality_rules.apply_quality_rules(
@@ -66,6 +72,18 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the labels of four fifths of the ids."""
+    docs = _table(spark, tables_dir, "documents")
+    model = quality_model.learn_quality(docs, _table(spark, tables_dir, "labels"), folds=5)
+    return quality_model.score_quality(docs, model).select(
+        "doc_id",
+        quality_model.is_held_out("doc_id", folds=5).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard, of 40 with equal counts and the same mixture of sources, and the slot of every document."""
     placed = sharding.interleave_by_source(_table(spark, tables_dir, "documents"), shards=40)
