@@ -18,18 +18,20 @@ from pyspark.sql import functions as F
 
 PASSAGE_BYTES = 512
 BUCKETS = 256
-FEATURES = BUCKETS + 2
+COUNTS = BUCKETS + 1
+#: Bytes of usual text that each passage is mixed with, so that short ones aren't judged by chance.
+USUAL_BYTES = 128
 HIDDEN = 32
 #: Bytes of text that are turned into features at a time.
 SLICE_BYTES = 1 << 21
 
 
-def passage_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A row for each passage of the texts, and the number of passages of each text.
+def count_passages(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A row of counts for each passage of the texts, and the number of passages of each text.
 
-    Passages are equal parts of about PASSAGE_BYTES; an empty text has one. The
-    features are root frequencies of hashed byte triples, how much these repeat,
-    and how many bytes are neither letters nor white space.
+    Passages are equal parts of about PASSAGE_BYTES; an empty text has one. What
+    is counted are hashed byte triples and, last, the bytes that are neither
+    letters nor white space.
     """
     spelled = [t.encode("utf-8", "replace") for t in texts]
     sizes = np.array([len(s) for s in spelled], np.int64)
@@ -43,12 +45,21 @@ def passage_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     bucket = ((triple ^ triple >> np.uint32(15)) * np.uint32(0x2C1B3C6D) >> np.uint32(24)).astype(np.int64)
     total = int(passages.sum())
     counts = np.bincount(passage * BUCKETS + bucket, minlength=total * BUCKETS).reshape(total, BUCKETS)
-    length = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    share = counts / length
     letter = (data >= 128) | (data >= 65) & (data <= 90) | (data >= 97) & (data <= 122) | (data <= 32)
-    other = np.bincount(passage, weights=~letter[: len(passage)], minlength=total)[:, None] / length
-    features = np.concatenate([np.sqrt(share), np.sqrt((share**2).sum(axis=1, keepdims=True)), other], axis=1)
-    return features.astype(np.float32), passages
+    other = np.bincount(passage, weights=~letter[: len(passage)], minlength=total)
+    return np.concatenate([counts, other[:, None]], axis=1).astype(np.float32), passages
+
+
+def passage_features(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Root frequencies of the counts, and how much the byte triples repeat.
+
+    ``usual`` holds the frequencies of the whole training sample.
+    """
+    length = counts[:, :BUCKETS].sum(axis=1, keepdims=True)
+    share = (counts + USUAL_BYTES * usual) / (length + USUAL_BYTES)
+    pairs = (counts[:, :BUCKETS] * np.maximum(counts[:, :BUCKETS] - 1, 0)).sum(axis=1, keepdims=True)
+    repeat = (pairs + USUAL_BYTES**2 * (usual[:BUCKETS] ** 2).sum()) / (length**2 + USUAL_BYTES**2)
+    return np.sqrt(np.concatenate([share, repeat], axis=1)).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -57,8 +68,9 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class AttentionModel:
-    """Weights of the encoder, the two halves of the gated attention, and the output."""
+    """Usual frequencies, and weights of the encoder, the gated attention and the output."""
 
+    usual: np.ndarray
     mean: np.ndarray
     scale: np.ndarray
     weights: dict[str, np.ndarray]
@@ -74,8 +86,9 @@ class AttentionModel:
         score = _sigmoid(pooled @ w["output"] + w["bias"])
         return {"hidden": hidden, "signal": signal, "gate": gate, "share": share, "pooled": pooled, "score": score}
 
-    def score(self, features: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    def score(self, counts: np.ndarray, passages: np.ndarray) -> np.ndarray:
         """The chance, from 0 to 1, that each document is good."""
+        features = passage_features(counts, self.usual)
         return self._forward((features - self.mean) / self.scale, passages)["score"]
 
     def gradients(self, x: np.ndarray, passages: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
@@ -102,17 +115,19 @@ class AttentionModel:
 
 
 def fit_attention_model(
-    features: np.ndarray, passages: np.ndarray, labels: np.ndarray, epochs: int = 20, batch: int = 64, rate: float = 3e-3
+    counts: np.ndarray, passages: np.ndarray, labels: np.ndarray, epochs: int = 20, batch: int = 64, rate: float = 3e-3
 ) -> AttentionModel:
     """Fit by stochastic gradients (Adam) from a fixed seed."""
     random = np.random.default_rng(0)
+    usual = counts.sum(axis=0) / max(counts[:, :BUCKETS].sum(), 1)
+    features = passage_features(counts, usual)
     mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
     x = (features - mean) / scale
     shapes = {"encode": (x.shape[1], HIDDEN), "signal": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN)}
     weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
     weights |= {"shift": np.zeros(HIDDEN), "attend": random.normal(0, 0.1, HIDDEN)}
     weights |= {"output": random.normal(0, 0.1, HIDDEN), "bias": np.zeros(1)}
-    model = AttentionModel(mean, scale, {k: v.astype(np.float32) for k, v in weights.items()})
+    model = AttentionModel(usual, mean, scale, {k: v.astype(np.float32) for k, v in weights.items()})
     first = {k: np.zeros_like(v) for k, v in model.weights.items()}
     second = {k: np.zeros_like(v) for k, v in model.weights.items()}
     starts, step = np.cumsum(passages) - passages, 0
@@ -165,18 +180,18 @@ def learn_quality(
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                features, _ = passage_features([batch["text"][k].as_py()])
-                kept = np.unique(np.linspace(0, len(features) - 1, min(len(features), most_passages)).astype(int))
+                counts, _ = count_passages([batch["text"][k].as_py()])
+                kept = np.unique(np.linspace(0, len(counts) - 1, min(len(counts), most_passages)).astype(int))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["label"].slice(k, 1), pa.array([features[kept].tobytes()]), pa.array([str(batch["id"][k])])],
-                    names=["label", "features", "id"],
+                    [batch["label"].slice(k, 1), pa.array([counts[kept].tobytes()]), pa.array([str(batch["id"][k])])],
+                    names=["label", "counts", "id"],
                 )
 
-    measured = chosen.mapInArrow(measure, "label int, features binary, id string").toPandas()
+    measured = chosen.mapInArrow(measure, "label int, counts binary, id string").toPandas()
     if measured.empty:
         return None
-    measured = measured.sort_values(["id", "label", "features"])
-    bags = [np.frombuffer(f, np.float32).reshape(-1, FEATURES) for f in measured["features"]]
+    measured = measured.sort_values(["id", "label", "counts"])
+    bags = [np.frombuffer(f, np.float32).reshape(-1, COUNTS) for f in measured["counts"]]
     passages = np.array([len(b) for b in bags])
     return fit_attention_model(np.concatenate(bags), passages, measured["label"].to_numpy(np.float32))
 
@@ -193,7 +208,7 @@ def score_quality(
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def scored(texts: list[str]) -> np.ndarray:
-        return np.full(len(texts), 0.5) if model is None else model.score(*passage_features(texts))
+        return np.full(len(texts), 0.5) if model is None else model.score(*count_passages(texts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
