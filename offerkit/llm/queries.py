@@ -11,7 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerkit.llm import byte_pairs, packing, quality_model, quality_rules, secret_scan, sharding, vector_search
+from offerkit.llm import (
+    byte_pairs,
+    language_model,
+    packing,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    sharding,
+    vector_search,
+)
 from offerkit.session import table_path
 
 
@@ -84,6 +93,15 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 chance of every document under a model of nine tenths of them."""
+    held_out = quality_model.is_held_out("doc_id", folds=10)
+    scored = language_model.score_texts(_table(spark, tables_dir, "documents"), training=~held_out)
+    return scored.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard, of 40 with equal counts and the same mixture of sources, and the slot of every document."""
     placed = sharding.interleave_by_source(_table(spark, tables_dir, "documents"), shards=40)
