@@ -26,8 +26,8 @@ from offerkit.session import shared_dir
 
 #: Bytes in the longest context.
 ORDER = 5
-BLOCK_BYTES = 16 << 20
-SLICE_BYTES = 8 << 20
+BLOCK_BYTES = 32 << 20
+SLICE_BYTES = 4 << 20
 #: Kinds of table entries.
 WORD, GRAM = 0, 1
 END = b"\n"
@@ -168,8 +168,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     train_tokens, vocabulary = known
     missing = train_tokens + 0.1 * (vocabulary + 1)
     tree = next_byte_chances(counts.filter(F.col("kind") == GRAM))
+    # Single precision is plenty for a logarithm and halves what is sent of it.
     values = words.select("kind", "key", F.col("n").cast("double").alias("value")).unionByName(
-        tree.select(F.lit(GRAM).alias("kind"), "key", F.log10("chance").alias("value"))
+        tree.select(F.lit(GRAM).alias("kind"), "key", F.log10("chance").cast("float").cast("double").alias("value"))
     )
 
     total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
