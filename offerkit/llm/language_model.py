@@ -26,8 +26,10 @@ from offerkit.session import shared_dir
 
 #: Bytes in the longest context.
 ORDER = 5
-BLOCK_BYTES = 32 << 20
-SLICE_BYTES = 4 << 20
+BLOCK_BYTES = 24 << 20
+#: Bytes of text that are counted, and scored, at a time.
+COUNTED_BYTES = 4 << 20
+SCORED_BYTES = 1 << 20
 #: Kinds of table entries.
 WORD, GRAM = 0, 1
 END = b"\n"
@@ -60,25 +62,25 @@ def word_keys(words: list[bytes]) -> np.ndarray:
     return pd.util.hash_array(np.array(words, object), categorize=False).astype(np.int64)
 
 
-def _slices(texts: Iterator[str]) -> Iterator[list[list[bytes]]]:
-    """Split texts, a few megabytes at a time."""
+def _slices(texts: Iterator[str], most: int) -> Iterator[list[list[bytes]]]:
+    """Split texts, about so many bytes at a time."""
     part, size = [], 0
     for text in texts:
         part.append(split_text(text))
         size += len(text)
-        if size >= SLICE_BYTES:
+        if size >= most:
             yield part
             part, size = [], 0
     if part:
         yield part
 
 
-def _entries(documents: list[list[bytes]], counted: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Kind, keys and counts of what the documents use; counts are 0 if they aren't training texts."""
+def _entries(documents: list[list[bytes]]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Kind, keys and counts of what the documents use."""
     words = Counter(word for tokens in documents for word in tokens)
-    keys, n = np.unique(grams(documents)[0], return_counts=True)
-    yield WORD, word_keys(list(words)), np.fromiter(words.values(), np.int64, len(words)) * counted
-    yield GRAM, keys, n * counted
+    yield WORD, word_keys(list(words)), np.fromiter(words.values(), np.int64, len(words))
+    at, keys = pd.factorize(grams(documents)[0])
+    yield GRAM, keys, np.bincount(at)
 
 
 def count_entries(texts: DataFrame) -> DataFrame:
@@ -90,10 +92,10 @@ def count_entries(texts: DataFrame) -> DataFrame:
 
         def counted() -> Iterator[pa.RecordBatch]:
             for training, some in waiting.items():
-                for documents in _slices(iter(some)):
-                    for kind, keys, n in _entries(documents, training):
+                for documents in _slices(iter(some), COUNTED_BYTES):
+                    for kind, keys, n in _entries(documents):
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(n)],
+                            [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(n * training)],
                             names=["kind", "key", "n"],
                         )
                 some.clear()
@@ -102,7 +104,7 @@ def count_entries(texts: DataFrame) -> DataFrame:
             for text, training in zip(batch["text"], batch["training"], strict=True):
                 waiting[training.as_py()].append(text.as_py())
                 size += len(text.as_py())
-                if size >= SLICE_BYTES:
+                if size >= COUNTED_BYTES:
                     yield from counted()
                     size = 0
         yield from counted()
@@ -178,14 +180,15 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     # Both uses below read the same shuffle.
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
 
-    def used(table: pa.Table) -> pa.Table:
-        found: dict[int, np.ndarray] = {WORD: np.array([], np.int64), GRAM: np.array([], np.int64)}
-        for documents in _slices(t.as_py() for t in table["text"]):
-            for kind, keys, _ in _entries(documents, False):
-                found[kind] = np.union1d(found[kind], keys)
-        kinds = np.repeat(np.array(list(found), np.int32), [len(k) for k in found.values()])
-        keys = np.concatenate(list(found.values()))
-        return pa.table({"block": pa.array(np.full(len(keys), table["block"][0].as_py(), np.int32)), "kind": kinds, "key": keys})
+    def used(texts: pa.Table) -> pa.Table:
+        found: dict[int, list[np.ndarray]] = {WORD: [], GRAM: []}
+        for documents in _slices((t.as_py() for t in texts["text"]), SCORED_BYTES):
+            found[WORD].append(word_keys(list(set().union(*documents))))
+            found[GRAM].append(pd.unique(grams(documents)[0]))
+        keys = [pd.unique(np.concatenate(k)) for k in found.values()]
+        kinds = np.repeat(np.array(list(found), np.int32), [len(k) for k in keys])
+        block = np.full(len(kinds), texts["block"][0].as_py(), np.int32)
+        return pa.table({"block": block, "kind": kinds, "key": np.concatenate(keys)})
 
     def score(texts: pa.Table, entries: pa.Table) -> pa.Table:
         kinds, keys, known = (entries[c].to_numpy() for c in ("kind", "key", "value"))
@@ -195,7 +198,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             order = order[np.argsort(keys[order])]
             tables[kind] = keys[order], known[order]
         columns: dict[str, list] = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
-        for documents in _slices(t.as_py() for t in texts["text"]):
+        for documents in _slices((t.as_py() for t in texts["text"]), SCORED_BYTES):
             words = list(set().union(*documents))
             own, values = tables[WORD]
             count = values[np.searchsorted(own, word_keys(words))]
@@ -203,7 +206,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             seen = dict(zip(words, (count > 0).tolist(), strict=True))
             own, values = tables[GRAM]
             codes, sizes = grams(documents)
-            chances = values[np.searchsorted(own, codes)]
+            at, codes = pd.factorize(codes)
+            chances = values[np.searchsorted(own, codes)][at]
             columns["score"] += np.add.reduceat(chances, np.cumsum(sizes) - sizes).tolist()
             for tokens in documents:
                 columns["n_tokens"].append(len(tokens))
