@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from offerkit.llm import (
     byte_pairs,
     language_model,
+    near_duplicates,
     packing,
     quality_model,
     quality_rules,
@@ -49,6 +50,11 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.find_near_duplicates(_table(spark, tables_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five rows nearest to every fiftieth vector."""
     vectors = _table(spark, tables_dir, "embeddings")
