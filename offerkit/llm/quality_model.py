@@ -196,6 +196,22 @@ def learn_quality(
     return fit_attention_model(np.concatenate(bags), passages, measured["label"].to_numpy(np.float32))
 
 
+def _scores(model: AttentionModel | None, texts: pa.Array) -> np.ndarray:
+    """The scores of texts, a few megabytes at a time; 0.5 without a model."""
+    if model is None:
+        return np.full(len(texts), 0.5)
+    scores, waiting, size = [np.zeros(0)], [], 0
+    for text in texts:
+        waiting.append(text.as_py() or "")
+        size += len(waiting[-1])
+        if size >= SLICE_BYTES:
+            scores.append(model.score(*count_passages(waiting)))
+            waiting, size = [], 0
+    if waiting:
+        scores.append(model.score(*count_passages(waiting)))
+    return np.concatenate(scores).astype(np.float64)
+
+
 def score_quality(
     docs: DataFrame, model: AttentionModel | None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -205,26 +221,21 @@ def score_quality(
     are scored alike, and other columns are not read. Without a model every
     score is 0.5.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-
-    def scored(texts: list[str]) -> np.ndarray:
-        return np.full(len(texts), 0.5) if model is None else model.score(*count_passages(texts))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, waiting, size = [], [], 0
-            for text in batch["text"]:
-                waiting.append(text.as_py())
-                size += len(waiting[-1])
-                if size >= SLICE_BYTES:
-                    scores.append(scored(waiting))
-                    waiting, size = [], 0
-            if waiting:
-                scores.append(scored(waiting))
-            if scores:
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"], pa.array(np.concatenate(scores).astype(np.float64))], names=["id", "score"]
-                )
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(_scores(model, batch["text"]))], names=["id", "score"])
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
+
+
+def keep_good(docs: DataFrame, model: AttentionModel | None, least: float, text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, that score at least so much."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(model, batch[text_col]) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
