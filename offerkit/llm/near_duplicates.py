@@ -8,8 +8,9 @@ cancels out of the difference. Documents of similar size are joined on the
 sketches of parts, and the pairs found are compared in full.
 
 Equal sets are merged before the join. Those that share a sketch are compared
-with one of them instead of with each other, and only documents that this leaves
-apart are paired with the rest.
+with one of them instead of with each other. What this leaves apart is sorted out
+by a bit sketch of the whole set: its Hamming distance is never larger than the
+number of shingles in which two sets differ, so most pairs are ruled out unread.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ SKETCHES = 32
 #: Rows of the table that sorts out documents without candidates before their texts are sent.
 SLOTS = 1 << 18
 SLICE_BYTES = 2 << 20
+#: Bits of a whole set's sketch.
+PARITY_BITS = 2_048
+#: Documents of one sketch that a task compares with as many others; more are split.
+MOST_TOGETHER = 4_096
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -89,6 +94,12 @@ def part_sketches(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else shingles[:0]
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """PARITY_BITS bits, of which every shingle flips one."""
+    flips = np.bincount((_mix(shingles + np.uint64(1)) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits(flips & 1 == 1).tobytes()
+
+
 def _measure(rows: DataFrame) -> DataFrame:
     """Size, digest and sketches of each document's set."""
 
@@ -111,12 +122,14 @@ def _measure(rows: DataFrame) -> DataFrame:
                         pa.array(first),
                         pa.array(second),
                         pa.array(sketches, pa.list_(pa.int64())),
+                        pa.array([parity_sketch(s) for s in sets]),
                     ],
-                    names=["id", "n", "first", "second", "sketches"],
+                    names=["id", "n", "first", "second", "sketches", "parity"],
                 )
                 start += len(texts)
 
-    return rows.mapInArrow(measure, "id long, n long, first long, second long, sketches array<long>")
+    schema = "id long, n long, first long, second long, sketches array<long>, parity binary"
+    return rows.mapInArrow(measure, schema)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -171,6 +184,56 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _possible_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one sketch that are in different components and may be similar by their parity.
+
+    ``placed`` has columns sketch, docs (how many share it), id, n, component and
+    parity. The documents of a sketch are dealt to blocks, and every two blocks
+    meet in one place, so that none has to hold all.
+    """
+    blocks = F.ceil(F.col("docs") / MOST_TOGETHER).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    met = F.transform(
+        F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(k, own).alias("low"), F.greatest(k, own).alias("high"))
+    )
+    keys = ["sketch", "low", "high"]
+    dealt = placed.select("sketch", "id", "n", "component", "parity", F.inline(met)).repartition(*keys)
+    dealt = dealt.sortWithinPartitions(*keys, "id")
+
+    def pairs_of(group: pa.Table) -> pa.RecordBatch:
+        ids, n, component = (group[c].to_numpy() for c in ("id", "n", "component"))
+        bits = np.frombuffer(b"".join(group["parity"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        left, right = [], []
+        for k in range(len(ids) - 1 if len(np.unique(component)) > 1 else 0):
+            rest = slice(k + 1, None)
+            apart = np.bitwise_count(bits[rest] ^ bits[k]).sum(axis=1, dtype=np.int64)
+            # Sets that share at least the percentage p of their union differ in (100 - p) / (100 + p) of their sizes.
+            near = (100 + LEAST_PERCENT) * apart <= (100 - LEAST_PERCENT) * (n[rest] + n[k])
+            found = k + 1 + np.flatnonzero(near & (component[rest] != component[k]))
+            left.append(ids[found])
+            right.append(np.full(len(found), ids[k]))
+        empty = [ids[:0]]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(left or empty)), pa.array(np.concatenate(right or empty))], names=["a", "b"]
+        )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: pa.Table | None = None  # the last group, which may go on in the next batch
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+            marks = np.stack([rows[c].to_numpy() for c in keys])
+            starts = np.flatnonzero(np.append(True, (marks[:, 1:] != marks[:, :-1]).any(axis=0)))
+            for start, stop in zip(starts[:-1], starts[1:], strict=True):
+                if stop - start > 1:
+                    yield pairs_of(rows.slice(start, stop - start))
+            waiting = rows.slice(starts[-1])
+        if waiting is not None:
+            yield pairs_of(waiting)
+
+    return dealt.mapInArrow(compare, "a long, b long").distinct()
+
+
 def _close_in_size(n: Column, other: Column) -> Column:
     return 100 * F.least(n, other) >= LEAST_PERCENT * F.greatest(n, other)
 
@@ -195,7 +258,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     firsts = filled.join(classes.withColumnRenamed("least", "id"), [*digest, "id"]).dropDuplicates(["id"])
     sketched = firsts.select("id", "n", F.explode("sketches").alias("sketch"))
     pivots = sketched.groupBy("sketch").agg(F.min(F.struct("id", "n")).alias("pivot"), F.count("*").alias("docs"))
-    shared = sketched.join(pivots.filter("docs > 1").drop("docs"), "sketch").checkpoint()
+    shared = sketched.join(pivots.filter("docs > 1"), "sketch").checkpoint()
 
     apart = (F.col("id") != F.col("pivot.id")) & _close_in_size(F.col("n"), F.col("pivot.n"))
     tried = shared.filter(apart).select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
@@ -203,21 +266,13 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = connected_components(links)
 
     # What is not with its pivot may still be similar to another document of the same sketch.
-    placed = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    heads = groups.select(F.col("id").alias("head"), F.col("component").alias("main"))
-    placed = placed.join(heads, F.col("pivot.id") == F.col("head"), "left")
-    placed = placed.withColumn("main", F.coalesce("main", "pivot.id")).select("sketch", "id", "n", "component", "main")
-    left = placed.filter("component <> main").select(
-        "sketch", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a")
-    )
-    rest = (
-        left.join(placed, "sketch")
-        .filter((F.col("component") != F.col("component_a")) & _close_in_size(F.col("n"), F.col("n_a")))
-        .select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-        .checkpoint()
+    placed = (
+        shared.select("sketch", "docs", "id", "n")
+        .join(groups, "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+        .join(firsts.select("id", "parity"), "id")
     )
+    rest = _possible_pairs(placed).join(tried, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
         groups = connected_components(links.unionByName(_similar(rest, rows)))
 
