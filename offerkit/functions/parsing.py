@@ -10,16 +10,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: optional sign and decimal digits, surrounding spaces allowed.
-INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
 # A decimal field: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # A month/day/year date: three runs of digits separated by slashes.
-MDY_PATTERN = r"^([0-9]+)/([0-9]+)/([0-9]+)$"
+MDY_PATTERN = r"^([0-9]+)/([0-9]+)/([0-9]+)\z"
+
+# Dates are days in 32 bits, which last into the year 5,881,580.
+LAST_YEAR = 5_881_580
 
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing carriage return, as left by CRLF files."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
@@ -57,8 +60,8 @@ def lenient_mdy_date(token: Column) -> Column:
     month = F.regexp_extract(token, MDY_PATTERN, 1).try_cast("int")
     day = F.regexp_extract(token, MDY_PATTERN, 2).try_cast("int")
     year = F.regexp_extract(token, MDY_PATTERN, 3).try_cast("int")
-    # Bounds keep the arithmetic inside Spark's date range; real feeds are far inside them.
-    in_range = year.between(1, 9999) & month.between(0, 100_000) & day.between(0, 3_000_000)
+    # Only what the date type can't hold is left out.
+    in_range = year + month / 12 + day / 365.2425 < LAST_YEAR
     start = F.make_date(F.when(in_range, year), F.lit(1), F.lit(1))
     return F.when(
         matches & in_range,

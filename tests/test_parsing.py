@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from offerkit.functions.parsing import date_token, lenient_mdy_date
+from offerkit.functions.parsing import date_token, lenient_mdy_date, strip_carriage_return
 from offerkit.sources.transactions import (
     COMPACT,
     WIDE,
@@ -202,3 +202,12 @@ def test_staged_lines_keep_both_outputs_from_one_write(spark, scratch):
     # Accepted rows do not carry their raw text.
     raw = spark.read.parquet(f"{scratch}/staged").where("status = 'accepted'").where("line IS NOT NULL")
     assert raw.count() == 0
+
+
+def test_dates_and_line_ends_at_the_edges(spark):
+    tokens = ["01/05/0", "01/05/10000", "01/05/2020\r", "13/01/2024", "1/1/99999999"]
+    rows = spark.createDataFrame([(t,) for t in tokens], "token string")
+    dates = rows.select(lenient_mdy_date(F.col("token")).cast("string")).collect()
+    assert [d[0] for d in dates] == ["0000-01-05", "+10000-01-05", None, "2025-01-01", None]
+    line = spark.range(1).select(strip_carriage_return(F.lit("BOOKS\r\r"))).first()[0]
+    assert line == "BOOKS\r"
