@@ -40,6 +40,8 @@ def _arguments(argv=None) -> argparse.Namespace:
     refresh.add_argument("--run-id")
     refresh.add_argument("--k", type=int, default=DEFAULT_CONFIG.k)
     refresh.add_argument("--exclude-purchased", action="store_true")
+    refresh.add_argument("--user-blocks", type=int, default=DEFAULT_CONFIG.num_user_blocks)
+    refresh.add_argument("--item-blocks", type=int, default=DEFAULT_CONFIG.num_item_blocks)
     return parser.parse_args(argv)
 
 
@@ -47,7 +49,12 @@ def main(argv=None) -> None:
     args = _arguments(argv)
     spark = SparkSession.builder.appName("offerkit-refresh").getOrCreate()
     shared_dir(spark)
-    config = OfferConfig(k=args.k, exclude_purchased=args.exclude_purchased)
+    config = OfferConfig(
+        k=args.k,
+        exclude_purchased=args.exclude_purchased,
+        num_user_blocks=args.user_blocks,
+        num_item_blocks=args.item_blocks,
+    )
     run_dir = new_work_dir(spark, "refresh")
     if args.layout == "table":
         txns = spark.read.parquet(args.transactions)

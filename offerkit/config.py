@@ -27,24 +27,16 @@ class OfferConfig:
     # Items bought only by this customer are never candidates.
     ignore_user: int = 0
     exclude_purchased: bool = False
-    # ALS block counts: the factors depend on them, so they are fixed by a rule
-    # of the data (ratings per block, within bounds) unless given explicitly.
-    num_user_blocks: int | None = None
-    num_item_blocks: int | None = None
-    ratings_per_block: int = 2_000_000
-    min_blocks: int = 8
-    max_blocks: int = 4096
+    # ALS block counts. The fitted factors depend on them, so they never follow
+    # the data; set them for the cluster, a few million ratings a block.
+    num_user_blocks: int = 8
+    num_item_blocks: int = 8
     checkpoint_interval: int = 5
     # Rank trials fitted at the same time (independent Spark jobs).
     trial_parallelism: int = 3
     # Largest item-factor table (items x rank) shipped to every task for
-    # blockwise scoring; above it scoring falls back to a shuffle join.
+    # blockwise scoring; a larger one is scored in chunks.
     max_broadcast_items: int = 500_000
 
-    def blocks_for(self, n_ratings: int) -> int:
-        """Block count for ``n_ratings``: the same data always gets the same blocks."""
-        wanted = -(-n_ratings // self.ratings_per_block)
-        return int(min(self.max_blocks, max(self.min_blocks, wanted)))
-
 
 DEFAULT_CONFIG = OfferConfig()

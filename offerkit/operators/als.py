@@ -55,19 +55,15 @@ def als_estimator(
 def train_als(ratings: DataFrame, rank: int, config: OfferConfig = DEFAULT_CONFIG) -> ALSModel:
     """Fits implicit ALS at ``rank``; fails clearly on empty ratings.
 
-    Block counts come from the config, or from the number of ratings by the
-    config's rule, so a bigger table gets more, smaller blocks while the same
-    table always gets the same ones. ``ratings`` should be persisted or
+    Block counts are settings and don't follow the data, so growing data leaves
+    the factors comparable. ``ratings`` should be persisted or
     written by the caller when it is fitted more than once. The checkpoint
     interval cuts the factor lineage into the session's shared folder.
     """
-    n = ratings.count()
-    if n == 0:
+    if ratings.isEmpty():
         raise EmptyRatings("no preference ratings to train on")
     shared_dir(ratings.sparkSession)
-    user_blocks = config.num_user_blocks or config.blocks_for(n)
-    item_blocks = config.num_item_blocks or config.blocks_for(n)
-    estimator = als_estimator(rank, config, user_blocks, item_blocks)
+    estimator = als_estimator(rank, config, config.num_user_blocks, config.num_item_blocks)
     return estimator.fit(ratings.select("user_id", "item_id", "rating"))
 
 

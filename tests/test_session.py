@@ -13,10 +13,7 @@ def test_work_dirs_live_under_the_shared_folder_and_never_repeat(spark):
     assert a.startswith(root) and b.startswith(root)
 
 
-def test_block_rule_grows_with_the_data_within_bounds():
+def test_block_counts_are_settings():
     config = OfferConfig()
-    assert config.blocks_for(0) == 8
-    assert config.blocks_for(150_000) == 8
-    assert config.blocks_for(100_000_000) == 50
-    assert config.blocks_for(10**13) == 4096
+    assert (config.num_user_blocks, config.num_item_blocks) == (8, 8)
     assert OfferConfig(num_user_blocks=3).num_user_blocks == 3
