@@ -63,9 +63,20 @@ def narrow_id(col: str) -> Column:
     )
 
 
+def require_narrow_ids(rows: DataFrame, *cols: str) -> DataFrame:
+    """The same rows; fails the job if an id does not fit in 32 bits.
+
+    The check is a filter, so it also runs when the ids themselves are not read.
+    """
+    for col in cols:
+        rows = rows.where(narrow_id(col).isNotNull() | F.col(col).isNull())
+    return rows
+
+
 def to_ratings(preferences: DataFrame) -> DataFrame:
     """Training ratings: user_id INT, item_id INT, rating DOUBLE."""
-    return preferences.select(narrow_id("user_id"), narrow_id("item_id"), "rating")
+    checked = require_narrow_ids(preferences, "user_id", "item_id")
+    return checked.select(narrow_id("user_id"), narrow_id("item_id"), "rating")
 
 
 def user_item_pairs(ratings: DataFrame) -> DataFrame:

@@ -154,10 +154,16 @@ def read_preferences_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_preferences_csv(spark, path)
 
 
+def _requested(tables: Tables) -> DataFrame:
+    """Requested customers as 32-bit ids; another id fails the job."""
+    users = prefs.require_narrow_ids(tables.requested_users(), "user_id")
+    return users.select(prefs.narrow_id("user_id"))
+
+
 def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct requested customer with every candidate category."""
     tables = Tables(spark, tables_dir)
-    return pairs(tables.requested_users_int(), prefs.candidate_items(ratings_of(tables)))
+    return pairs(_requested(tables), prefs.candidate_items(ratings_of(tables)))
 
 
 def drop_purchased(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,6 +171,6 @@ def drop_purchased(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     ratings = ratings_of(tables)
     return prefs.drop_purchased(
-        pairs(tables.requested_users_int(), prefs.candidate_items(ratings)),
+        pairs(_requested(tables), prefs.candidate_items(ratings)),
         prefs.user_item_pairs(ratings),
     )

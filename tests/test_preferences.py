@@ -47,6 +47,14 @@ def test_narrowing_fails_on_an_id_past_32_bits(spark):
     assert prefs.to_ratings(ok).first()[:2] == (2147483647, -2147483648)
 
 
+def test_narrowing_fails_even_if_no_id_is_read(spark):
+    wide = spark.createDataFrame([(2**40, 1, 0.5)], "user_id long, item_id long, rating double")
+    with pytest.raises(Exception, match="does not fit in 32 bits"):
+        prefs.to_ratings(wide).count()
+    with pytest.raises(Exception, match="does not fit in 32 bits"):
+        prefs.to_ratings(wide).select("item_id").collect()
+
+
 def test_a_new_category_lowers_all_of_a_customers_ratings(spark, fixture_txns):
     extra = parse_transaction_lines(
         line_table(spark, ["1,Alpha,A,GENERAL,1,SHOP,01/05/2020,9,NEW"]), COMPACT
