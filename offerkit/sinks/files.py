@@ -3,10 +3,9 @@
 Both are headerless comma-separated files written by Spark's CSV writer,
 which prints doubles with the shortest text that reads back to the same value.
 
-A new preference export replaces the earlier one without deleting it: each
-export is published as the next committed version under the export folder
-(see ``offerkit.sinks.snapshots``), and readers take the newest. A reader
-never sees half an export, and the job never removes files it did not write.
+A new preference export replaces the earlier one without deleting it: the files
+of the earlier one move to a subfolder whose name starts with an underscore,
+which Spark's readers skip. The job never removes files it did not write.
 """
 
 from __future__ import annotations
@@ -17,31 +16,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerkit.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, split_fields
-from offerkit.operators.preferences import narrow_id
-from offerkit.sinks.snapshots import SnapshotTable
+from offerkit.operators.preferences import narrow_id, require_narrow_ids
 from offerkit.sources.transactions import read_text_lines
 
 
-def write_preferences_csv(preferences: DataFrame, path: str, tag: str | None = None) -> str:
-    """Publishes ``user_id,item_id,rating`` lines, in no order, as the current export under ``path``.
+def write_preferences_csv(preferences: DataFrame, path: str) -> None:
+    """Writes ``user_id,item_id,rating`` lines, in no order, as the only visible export in ``path``.
 
-    Returns the folder holding the new export's files.
+    All lines are written before the earlier export moves out of sight. A run that
+    stops while files move can leave a part; the next export puts that right.
     """
-    table = SnapshotTable(preferences.sparkSession, path)
-    version = table.publish(
-        preferences.select("user_id", "item_id", "rating"), tag or f"export-{uuid.uuid4().hex}", fmt="csv"
-    )
-    return table.data_path(version)
+    spark, run = preferences.sparkSession, uuid.uuid4().hex
+    new, earlier = f"{path}/_new-{run}", f"{path}/_earlier-{run}"
+    preferences.select("user_id", "item_id", "rating").write.option("header", "false").csv(new)
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    store = to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def move_visible(source: str, target: str) -> None:
+        store.mkdirs(to_path(target))
+        for status in store.listStatus(to_path(source)):
+            name = status.getPath().getName()
+            if name[0] not in "_." and not store.rename(status.getPath(), to_path(f"{target}/{name}")):
+                raise OSError(f"cannot move {name} from {source} to {target}")
 
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder of the newest committed export under ``path``, or ``path`` itself for a plain folder."""
-    table = SnapshotTable(spark, path)
-    return table.data_path() if table.latest() is not None else path
+    move_visible(path, earlier)
+    move_visible(new, path)
 
 
 def read_preferences_csv(spark: SparkSession, path: str, wide_ids: bool = False) -> DataFrame:
-    """Loads ``user,item,rating`` lines of the current export (or a plain folder); any malformed line fails.
+    """Loads ``user,item,rating`` lines; any malformed line fails, also if no column is read.
 
     A line with another field count, a non-numeric field or (unless
     ``wide_ids``) an id outside 32 bits raises an error naming the line.
@@ -56,13 +59,12 @@ def read_preferences_csv(spark: SparkSession, path: str, wide_ids: bool = False)
         | F.trim(F.get("f", 1)).try_cast("bigint").isNull()
     )
     checked = (
-        spark.read.text(current_export(spark, path))
+        spark.read.text(path)
         .select(fields.alias("f"), F.col("value"))
-        .withColumn(
-            "f",
-            F.when(bad, F.raise_error(F.concat(F.lit("malformed preference line: "), F.col("value")))).otherwise(
-                F.col("f")
-            ),
+        .where(
+            F.when(
+                bad, F.raise_error(F.concat(F.lit("malformed preference line: "), F.col("value"))).cast("boolean")
+            ).otherwise(True)
         )
         .select(
             F.trim(F.get("f", 0)).cast("bigint").alias("user_id"),
@@ -72,7 +74,8 @@ def read_preferences_csv(spark: SparkSession, path: str, wide_ids: bool = False)
     )
     if wide_ids:
         return checked
-    return checked.select(narrow_id("user_id"), narrow_id("item_id"), "rating")
+    narrow = require_narrow_ids(checked, "user_id", "item_id")
+    return narrow.select(narrow_id("user_id"), narrow_id("item_id"), "rating")
 
 
 def write_recommendations_file(top: DataFrame, path: str, partitions: int | None = None) -> None:

@@ -76,14 +76,6 @@ class OffersStore:
         if self.snapshots.latest() is None:
             self.snapshots.publish(offer_rows(seed_rows), tag="initial")
 
-    def publish(self, table: DataFrame, tag: str) -> DataFrame:
-        """Publishes a complete new offers table once per tag and returns the committed table."""
-        done = self.snapshots.find_tag(tag)
-        if done is None:
-            base = self.snapshots.latest()
-            done = self.snapshots.publish(offer_rows(table), tag=tag, base=base)
-        return self.snapshots.read(done)
-
     def replace(self, users: DataFrame, new: DataFrame, run_id: str | None = None) -> DataFrame:
         """Replaces the requested customers' offers in one published step.
 
@@ -92,13 +84,8 @@ class OffersStore:
         Without one, the tag is the request fingerprint plus the snapshot the
         change is based on.
         """
-        base = self.snapshots.latest()
-        tag = run_id or f"{request_tag(users)}:base={base}"
-        done = self.snapshots.find_tag(tag)
-        if done is not None:
-            return self.snapshots.read(done)
-        table = replace_offers(self.snapshots.read(base), users, new)
-        return self.publish(table, tag)
+        tag = run_id or f"{request_tag(users)}:base={self.snapshots.latest()}"
+        return self.snapshots.update(tag, lambda offers: replace_offers(offers, users, new))
 
     def delete(self, users: DataFrame, run_id: str | None = None) -> DataFrame:
         """Removes the requested customers' offers in one published step.
@@ -106,13 +93,9 @@ class OffersStore:
         Without ``run_id`` the tag is the request fingerprint plus the base
         snapshot, so a later delete of the same customers still runs.
         """
-        base = self.snapshots.latest()
-        tag = run_id or f"{request_tag(users, 'delete')}:base={base}"
-        done = self.snapshots.find_tag(tag)
-        if done is not None:
-            return self.snapshots.read(done)
-        return self.publish(delete_offers(self.snapshots.read(base), users), tag)
+        tag = run_id or f"{request_tag(users, 'delete')}:base={self.snapshots.latest()}"
+        return self.snapshots.update(tag, lambda offers: delete_offers(offers, users))
 
     def append(self, new: DataFrame, run_id: str) -> DataFrame:
         """Adds rows in one published step; ``run_id`` makes a restarted append take effect once."""
-        return self.publish(append_offers(self.current(), new), run_id)
+        return self.snapshots.update(run_id, lambda offers: append_offers(offers, new))

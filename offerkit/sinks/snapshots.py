@@ -10,6 +10,12 @@ never a mix. A run that stopped before its marker leaves an uncommitted folder t
 no reader uses; the next run takes a higher number, so the leftover is never
 overwritten or read.
 
+A change starts from a base snapshot. Before its marker, a run claims the base
+by moving a file to ``_NEXT_<base>``, which only one run can do. A run that comes
+second computes its change again from the new table, so no update is lost. If a
+run stops between the claim and the marker, the next one to look writes the
+marker, since the claimed rows are complete.
+
 The run tag makes a publication idempotent: a restarted run asks whether a
 snapshot with its tag is already committed and, if so, returns it instead of
 applying its change a second time.
@@ -24,6 +30,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +44,10 @@ def tag_key(tag: str) -> str:
     return hashlib.sha1(tag.encode("utf-8")).hexdigest()[:16]
 
 
+class StaleBase(RuntimeError):
+    """Another run has published since the base of a change was read."""
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -69,8 +80,37 @@ class SnapshotTable:
                 out[int(m.group(1))] = m.group(2)
         return out
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._Path(path).getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(self._Path(path))
+
+    def _write(self, path: str, content: dict) -> None:
+        out = self._fs.create(self._Path(path), False)
+        try:
+            out.write(bytearray(json.dumps(content).encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read(self, path: str) -> dict:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
+        finally:
+            stream.close()
+
+    def _mark(self, claim: dict) -> None:
+        marker = f"{self._dir(claim['version'])}/{MARKER}{tag_key(claim['tag'])}"
+        if not self._fs.exists(self._Path(marker)):
+            self._write(marker, {"tag": claim["tag"], "base": claim["base"]})
+
     def committed(self) -> list[int]:
-        return sorted(self._markers())
+        done = sorted(self._markers())
+        claim = f"{self.root}/_NEXT_{done[-1] if done else 0:08d}"
+        if self._fs.exists(self._Path(claim)):
+            claimed = self._read(claim)
+            self._mark(claimed)
+            done.append(claimed["version"])
+        return done
 
     def latest(self) -> int | None:
         done = self.committed()
@@ -92,14 +132,44 @@ class SnapshotTable:
     def read(self, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.data_path(version))
 
-    def publish(self, df: DataFrame, tag: str, base: int | None = None, fmt: str = "parquet") -> int:
-        """Writes ``df`` as the next snapshot (Parquet, or headerless CSV) and commits it; returns its number."""
-        existing = self._all_versions()
-        version = (existing[-1] + 1) if existing else 1
-        df.write.mode("errorifexists").option("header", "false").format(fmt).save(f"{self._dir(version)}/data")
-        out = self._fs.create(self._Path(f"{self._dir(version)}/{MARKER}{tag_key(tag)}"), False)
-        try:
-            out.write(bytearray(json.dumps({"tag": tag, "base": base}).encode("utf-8")))
-        finally:
-            out.close()
+    def _new_version(self) -> int:
+        """A number that no other run uses."""
+        version = max(self._all_versions(), default=0) + 1
+        self._write(f"{self._dir(version)}/_OWNED", {})
+        return version
+
+    def _commit(self, version: int, tag: str, base: int) -> None:
+        claim = {"version": version, "tag": tag, "base": base}
+        ready, taken = f"{self._dir(version)}/_READY", self._Path(f"{self.root}/_NEXT_{base:08d}")
+        self._write(ready, claim)
+        if self._fs.exists(taken) or not self._fs.rename(self._Path(ready), taken):
+            raise StaleBase(f"snapshot {base} of {self.root} already has a successor")
+        self._mark(claim)
+
+    def publish(self, df: DataFrame, tag: str, base: int | None = None) -> int:
+        """Writes ``df`` as the next snapshot and commits it; returns its number.
+
+        ``base`` is the snapshot that ``df`` was computed from, by default the
+        latest. Raises StaleBase if another run has published after it.
+        """
+        base = (self.latest() if base is None else base) or 0
+        version = self._new_version()
+        df.write.mode("errorifexists").parquet(f"{self._dir(version)}/data")
+        self._commit(version, tag, base)
         return version
+
+    def update(self, tag: str, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Publishes ``change`` of the latest table (None if there is none) once per tag; returns the result."""
+        while True:
+            base = self.latest()
+            done = self.find_tag(tag)
+            if done is not None:
+                return self.read(done)
+            try:
+                return self.read(self.publish(change(None if base is None else self.read(base)), tag, base or 0))
+            except StaleBase:
+                continue
+
+    def once(self, make: Callable[[], DataFrame]) -> DataFrame:
+        """The committed table; if there is none, what ``make`` returns is published as such."""
+        return self.read() if self.latest() is not None else self.update("once", lambda _: make())

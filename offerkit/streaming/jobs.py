@@ -6,7 +6,7 @@ micro-batch) and keep their output exactly-once:
 * Feed lines: appended with Spark's file sink, whose metadata log lists only
   the files of committed batches, so a retried batch is never seen twice.
 * Counts, preferences and offers: ``foreachBatch`` publishes a new snapshot
-  of the stored table tagged with the batch id (see
+  of the stored table tagged with the ids of the stream and the batch (see
   ``offerkit.sinks.snapshots``). A batch replayed after a stop finds its tag
   committed and does nothing, and a snapshot left half-written by the stop
   is never read.
@@ -17,11 +17,15 @@ tables are totals over all time, not windows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from offerkit.config import DEFAULT_CONFIG, OfferConfig
 from offerkit.operators.incremental import merge_counts, preference_state, upsert_preferences
+from offerkit.operators.preferences import purchase_counts
 from offerkit.operators.ranking import as_offer_rows, label_recommendations, prepare_candidates, top_k_for
 from offerkit.sinks.offers import OffersStore
 from offerkit.sinks.snapshots import SnapshotTable
@@ -79,6 +83,35 @@ def stream_feed_lines(
     ]
 
 
+def _each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Runs ``handle`` with every batch and a tag that no batch of another stream has.
+
+    The stream's id is kept in its checkpoint, so a replayed batch has the same tag.
+    """
+    stream_id: Future[str] = Future()
+
+    def tagged(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, f"stream-{stream_id.result()}-batch-{batch_id}")
+
+    try:
+        query = _run(stream.writeStream.foreachBatch(tagged), checkpoint, available_now)
+    except BaseException as failure:
+        stream_id.set_exception(failure)
+        raise
+    stream_id.set_result(query.id)
+    return query
+
+
+def _refuse_repeated_source(table: SnapshotTable, checkpoint: str, new_source: bool) -> None:
+    if not new_source and table.latest() is not None and not table.exists(checkpoint):
+        raise ValueError(
+            f"{table.root} holds data, but {checkpoint} is new and would add every file of the source again; "
+            "pass new_source=True if the table has none of them"
+        )
+
+
 def stream_purchase_counts(
     spark: SparkSession,
     source_dir: str,
@@ -86,24 +119,22 @@ def stream_purchase_counts(
     checkpoint: str,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    new_source: bool = False,
 ) -> StreamingQuery:
-    """Keeps a stored (user_id, item_id, purchases) table current, one snapshot per batch."""
+    """Keeps a stored (user_id, item_id, purchases) table current, one snapshot per batch.
+
+    A new checkpoint on a table with data is refused unless ``new_source`` says
+    that the table has none of the source's files yet.
+    """
     table = SnapshotTable(spark, counts_dir)
+    _refuse_repeated_source(table, checkpoint, new_source)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.find_tag(tag) is not None:
-            return
-        base = table.latest()
+    def handle(batch: DataFrame, tag: str) -> None:
         ids = batch.select("user_id", "item_id")
-        if base is None:
-            new = merge_counts(spark.createDataFrame([], "user_id BIGINT, item_id BIGINT, purchases BIGINT"), ids)
-        else:
-            new = merge_counts(table.read(base), ids)
-        table.publish(new, tag, base)
+        table.update(tag, lambda counts: purchase_counts(ids) if counts is None else merge_counts(counts, ids))
 
     stream = _file_stream(spark, source_dir, CARD_TXN_SCHEMA, files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
+    return _each_batch(stream, handle, checkpoint, available_now)
 
 
 def stream_preferences(
@@ -113,21 +144,21 @@ def stream_preferences(
     checkpoint: str,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    new_source: bool = False,
 ) -> StreamingQuery:
-    """Keeps a stored preference table current; each batch re-rates the customers it touches."""
+    """Keeps a stored preference table current; each batch re-rates the customers it touches.
+
+    ``new_source`` is as for ``stream_purchase_counts``.
+    """
     table = SnapshotTable(spark, preferences_dir)
+    _refuse_repeated_source(table, checkpoint, new_source)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.find_tag(tag) is not None:
-            return
-        base = table.latest()
+    def handle(batch: DataFrame, tag: str) -> None:
         ids = batch.select("user_id", "item_id")
-        new = preference_state(ids) if base is None else upsert_preferences(table.read(base), ids)
-        table.publish(new, tag, base)
+        table.update(tag, lambda stored: preference_state(ids) if stored is None else upsert_preferences(stored, ids))
 
     stream = _file_stream(spark, source_dir, CARD_TXN_SCHEMA, files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
+    return _each_batch(stream, handle, checkpoint, available_now)
 
 
 def stream_offer_requests(
@@ -146,15 +177,13 @@ def stream_offer_requests(
     """Serves offer requests as they arrive with a fixed model.
 
     Each batch's distinct requested customers get their stored offers
-    replaced by their labelled top k, published as one snapshot tagged with
-    the batch id.
+    replaced by their labelled top k, published as one snapshot per batch.
     """
     # The model is fixed, so its candidate vectors are checked and broadcast once.
     prepared = prepare_candidates(item_factors, candidates, config.max_broadcast_items)
     vectors = user_factors.select("id", "features")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"requests-batch-{batch_id}"
+    def handle(batch: DataFrame, tag: str) -> None:
         if store.snapshots.find_tag(tag) is not None:
             return
         users = batch.select("user_id").distinct().persist()
@@ -167,4 +196,4 @@ def stream_offer_requests(
             users.unpersist()
 
     stream = _file_stream(spark, source_dir, REQUEST_SCHEMA, files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
+    return _each_batch(stream, handle, checkpoint, available_now)
