@@ -6,14 +6,18 @@
         --run-id 2025-04-30
 
 ``--transactions`` may also be a folder of raw feed files with ``--layout wide``
-or ``--layout compact``; rejected lines then go to ``<run folder>/staged_lines/status=rejected``.
+or ``--layout compact``; rejected lines then go to ``<run folder>/staged_lines/<attempt>/status=rejected``.
 A new store is seeded from ``--seed-offers`` (a Parquet table) on first use.
+``--customers 12 57`` names the customers instead of ``--requests``, and
+``--catalog-layout text`` reads the catalog from ``id,label`` lines. To go on with
+a run that stopped, repeat the command with the ``--run-folder`` of the first call.
 """
 
 from __future__ import annotations
 
 import argparse
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +27,7 @@ from offerkit.plans.feed_jobs import stage_lines
 from offerkit.plans.refresh import refresh_offers_run
 from offerkit.session import new_work_dir, shared_dir
 from offerkit.sinks.offers import OffersStore
-from offerkit.sources.catalog import read_catalog
+from offerkit.sources.catalog import read_catalog, read_catalog_text
 from offerkit.sources.transactions import layout_of, read_text_lines
 
 
@@ -34,7 +38,11 @@ def _arguments(argv=None) -> argparse.Namespace:
     refresh.add_argument("--transactions", required=True)
     refresh.add_argument("--layout", choices=["table", "wide", "compact"], default="table")
     refresh.add_argument("--catalog", required=True)
-    refresh.add_argument("--requests", required=True)
+    refresh.add_argument("--catalog-layout", choices=["table", "text"], default="table")
+    wanted = refresh.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--requests")
+    wanted.add_argument("--customers", type=int, nargs="+")
+    refresh.add_argument("--run-folder")
     refresh.add_argument("--offers-store", required=True)
     refresh.add_argument("--seed-offers")
     refresh.add_argument("--run-id")
@@ -55,19 +63,21 @@ def main(argv=None) -> None:
         num_user_blocks=args.user_blocks,
         num_item_blocks=args.item_blocks,
     )
-    run_dir = new_work_dir(spark, "refresh")
+    run_dir = args.run_folder or new_work_dir(spark, "refresh")
+    print(json.dumps({"run_folder": run_dir}), flush=True)
     if args.layout == "table":
         txns = spark.read.parquet(args.transactions)
     else:
         lines = read_text_lines(spark, args.transactions)
-        txns, _ = stage_lines(lines, layout_of(args.layout), f"{run_dir}/staged_lines")
+        txns, _ = stage_lines(lines, layout_of(args.layout), f"{run_dir}/staged_lines/{uuid.uuid4().hex}")
     store = OffersStore(spark, args.offers_store)
-    if args.seed_offers:
-        store.ensure_initialized(spark.read.parquet(args.seed_offers))
-    requests = spark.read.parquet(args.requests).select(F.col("user_id").cast("bigint"))
-    published = refresh_offers_run(
-        txns, read_catalog(spark, args.catalog), requests, store, run_dir, config, args.run_id
-    )
+    seed = spark.read.parquet(args.seed_offers) if args.seed_offers else None
+    if args.customers:
+        requests = spark.createDataFrame([(c,) for c in args.customers], "user_id BIGINT")
+    else:
+        requests = spark.read.parquet(args.requests).select(F.col("user_id").cast("bigint"))
+    catalog = (read_catalog_text if args.catalog_layout == "text" else read_catalog)(spark, args.catalog)
+    published = refresh_offers_run(txns, catalog, requests, store, run_dir, config, args.run_id, seed)
     print(json.dumps({"run_folder": run_dir, "offers_rows": published.count(), "snapshot": store.snapshots.latest()}))
 
 

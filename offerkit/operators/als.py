@@ -17,13 +17,14 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from offerkit.config import DEFAULT_CONFIG, OfferConfig
 from offerkit.operators.scoring import dot
 from offerkit.session import shared_dir
+from offerkit.sinks.snapshots import SnapshotTable
 
 
 class EmptyRatings(ValueError):
@@ -81,26 +82,28 @@ def factors_long(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
 
 def save_factors(user_factors: DataFrame, item_factors: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Writes both factor tables under ``path`` and returns them read back."""
-    spark = user_factors.sparkSession
-    user_factors.write.mode("errorifexists").parquet(f"{path}/user_factors")
-    item_factors.write.mode("errorifexists").parquet(f"{path}/item_factors")
-    return spark.read.parquet(f"{path}/user_factors"), spark.read.parquet(f"{path}/item_factors")
+    users, items = _factor_tables(user_factors.sparkSession, path)
+    users.publish(user_factors, "factors")
+    items.publish(item_factors, "factors")
+    return users.read(), items.read()
 
 
-# Sums of normal-equation terms are taken over fixed-scale decimals: decimal
-# addition is exact, so the sums (and the factors solved from them) are the
-# same whatever the partitioning or the order rows arrive in. Double sums
-# would differ in the last bits, and alternating sweeps amplify such
-# differences from one sweep to the next.
-EXACT = "decimal(34,18)"
+def stored_factors(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame] | None:
+    """What ``save_factors`` wrote under ``path``, if it finished; the item factors come last."""
+    users, items = _factor_tables(spark, path)
+    return None if items.latest() is None else (users.read(), items.read())
+
+
+def _factor_tables(spark: SparkSession, path: str) -> tuple[SnapshotTable, SnapshotTable]:
+    return SnapshotTable(spark, f"{path}/user_factors"), SnapshotTable(spark, f"{path}/item_factors")
 
 
 def _upper(rank: int) -> list[tuple[int, int]]:
     return [(a, b) for a in range(rank) for b in range(a, rank)]
 
 
-def _exact_sum(expr: str, name: str):
-    return F.sum(F.expr(expr).cast(EXACT)).cast("double").alias(name)
+def _sum(expr: str, name: str) -> Column:
+    return F.sum(F.expr(expr)).alias(name)
 
 
 def _symmetric(values: np.ndarray, rank: int) -> np.ndarray:
@@ -117,7 +120,7 @@ def gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
     pairs = _upper(rank)
     row = (
         factors.select(F.col("features").cast("array<double>").alias("f"))
-        .agg(*[_exact_sum(f"f[{a}] * f[{b}]", f"g{k}") for k, (a, b) in enumerate(pairs)])
+        .agg(*[_sum(f"f[{a}] * f[{b}]", f"g{k}") for k, (a, b) in enumerate(pairs)])
         .first()
     )
     values = np.array([0.0 if row[f"g{k}"] is None else row[f"g{k}"] for k in range(len(pairs))])
@@ -171,8 +174,8 @@ def solve_half_step(
     gram = gram_matrix(fixed, rank)
     vec = fixed.select(F.col("id").cast("int").alias(other), F.col("features").cast("array<double>").alias("f"))
     pairs = _upper(rank)
-    sums = [_exact_sum(f"{alpha}D * rating * f[{a}] * f[{b}]", f"a{k}") for k, (a, b) in enumerate(pairs)]
-    sums += [_exact_sum(f"(1D + {alpha}D * rating) * f[{j}]", f"b{j}") for j in range(rank)]
+    sums = [_sum(f"{alpha}D * rating * f[{a}] * f[{b}]", f"a{k}") for k, (a, b) in enumerate(pairs)]
+    sums += [_sum(f"(1D + {alpha}D * rating) * f[{j}]", f"b{j}") for j in range(rank)]
     names = [f"a{k}" for k in range(len(pairs))] + [f"b{j}" for j in range(rank)]
     per_id = (
         ratings.select(key, other, "rating")
@@ -231,6 +234,19 @@ def implicit_objective(
     return float(all_pairs + fit + reg * (penalty(user_factors, "user_id") + penalty(item_factors, "item_id")))
 
 
+def _span(gram: np.ndarray) -> np.ndarray:
+    """Orthonormal columns that span the vectors with this Gram matrix, one column at least."""
+    sizes, directions = np.linalg.eigh(gram)
+    return directions[:, (sizes > 1e-12 * sizes[-1]) | (np.arange(len(sizes)) == len(sizes) - 1)]
+
+
+def _times(factors: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """Every vector multiplied by a small matrix."""
+    columns = [F.array(*map(F.lit, column)) for column in matrix.T.tolist()]
+    vector = F.col("features").cast("array<double>")
+    return factors.select(F.col("id").cast("int").alias("id"), F.array(*[dot(vector, c) for c in columns]).alias("features"))
+
+
 def alternating_sweeps(
     ratings: DataFrame,
     start_item_factors: DataFrame,
@@ -241,18 +257,24 @@ def alternating_sweeps(
 ) -> tuple[DataFrame, DataFrame, list[float]]:
     """Full alternating sweeps from fixed item vectors: users, then items, each sweep.
 
+    All exact solutions stay in the span of the starting vectors. If these span
+    fewer than ``rank`` dimensions, rounding would lead out of the span, and each
+    sweep would multiply that error. So the sweeps run in coordinates of the span.
+
     Each sweep's factors are checkpointed to the shared folder, so lineage
     stays one sweep long and a lost executor recomputes at most one sweep.
     Returns (user_factors, item_factors, objective after each sweep).
     """
     shared_dir(ratings.sparkSession)
-    items = start_item_factors.select(F.col("id").cast("int"), F.col("features").cast("array<double>"))
+    basis = _span(gram_matrix(start_item_factors, rank))
+    size = basis.shape[1]
+    items = _times(start_item_factors, basis)
     users = None
     history: list[float] = []
     for _ in range(sweeps):
-        users = solve_half_step(ratings, items, "user", rank, reg, alpha).checkpoint()
-        items = solve_half_step(ratings, users, "item", rank, reg, alpha).checkpoint()
-        history.append(implicit_objective(ratings, users, items, rank, reg, alpha))
+        users = solve_half_step(ratings, items, "user", size, reg, alpha).checkpoint()
+        items = solve_half_step(ratings, users, "item", size, reg, alpha).checkpoint()
+        history.append(implicit_objective(ratings, users, items, size, reg, alpha))
     if users is None:
-        users = solve_half_step(ratings, items, "user", rank, reg, alpha)
-    return users, items, history
+        users = solve_half_step(ratings, items, "user", size, reg, alpha)
+    return _times(users, basis.T), _times(items, basis.T), history

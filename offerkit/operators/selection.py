@@ -9,6 +9,7 @@ is then refitted on all ratings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from offerkit.config import DEFAULT_CONFIG, OfferConfig
-from offerkit.operators.als import model_factors, save_factors, train_als
+from offerkit.operators.als import model_factors, save_factors, stored_factors, train_als
 from offerkit.operators.scoring import match_predictions, mean_squared_error
 from offerkit.operators.split import split_ratings
+from offerkit.sinks.snapshots import SnapshotTable
 
 TRIALS_SCHEMA = StructType(
     [
@@ -48,7 +50,8 @@ def select_rank(trials: DataFrame) -> DataFrame:
 def evaluate_ranks(
     split: DataFrame, config: OfferConfig = DEFAULT_CONFIG, ranks: tuple[int, ...] | None = None
 ) -> DataFrame:
-    """One metric row per rank trial: trial, rank, n, mse (NULL when nothing is scorable).
+    """One metric row per rank trial: trial, rank, n, mse (n = 0 and NULL when nothing is scorable,
+    as when every rating is held out).
 
     ``split`` carries ``is_validation``. All trials use the same training rows,
     which are persisted across the fits. Trials are independent, so up to
@@ -64,12 +67,14 @@ def evaluate_ranks(
 
     def trial(numbered: tuple[int, int]) -> tuple[int, int, int, float | None]:
         number, rank = numbered
+        if not trainable:
+            return number, rank, 0, None
         users, items = model_factors(train_als(train, rank, config))
         metric = mean_squared_error(match_predictions(hold, users, items)).first()
         return number, rank, int(metric["n"]), metric["mse"]
 
     try:
-        train.count()
+        trainable = train.count() > 0
         workers = max(1, min(config.trial_parallelism, len(ranks)))
         with ThreadPoolExecutor(max_workers=workers) as pool:
             rows = list(pool.map(trial, enumerate(ranks, start=1)))
@@ -98,23 +103,24 @@ def fit_best_model(
 
     With ``save_to``, the split, the trials and the final factors are written
     there and returned read back, so later steps read stored tables rather
-    than recomputing training lineage.
+    than recomputing training lineage. Repeating a stopped call with the same
+    ``save_to`` reuses what it had finished.
     """
     spark: SparkSession = ratings.sparkSession
+
+    def stage(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        return SnapshotTable(spark, f"{save_to}/{name}").once(make) if save_to else make()
+
     ratings = ratings.select("user_id", "item_id", "rating").persist()
     try:
-        split = split_ratings(ratings, config.split_weights, config.seed, config.split_method)
-        if save_to:
-            split.write.mode("errorifexists").parquet(f"{save_to}/split")
-            split = spark.read.parquet(f"{save_to}/split")
-        trials = select_rank(evaluate_ranks(split, config))
-        if save_to:
-            trials.coalesce(1).write.mode("errorifexists").parquet(f"{save_to}/trials")
-            trials = spark.read.parquet(f"{save_to}/trials")
+        split = stage("split", lambda: split_ratings(ratings, config.split_weights, config.seed, config.split_method))
+        trials = stage("trials", lambda: select_rank(evaluate_ranks(split, config)).coalesce(1))
         rank = trials.where("chosen").first()["rank"]
-        users, items = model_factors(train_als(ratings, rank, config))
-        if save_to:
-            users, items = save_factors(users, items, f"{save_to}/model")
-        return FittedModel(rank, users, items, trials, split)
+        factors = stored_factors(spark, f"{save_to}/model") if save_to else None
+        if factors is None:
+            factors = model_factors(train_als(ratings, rank, config))
+            if save_to:
+                factors = save_factors(*factors, f"{save_to}/model")
+        return FittedModel(rank, *factors, trials, split)
     finally:
         ratings.unpersist()

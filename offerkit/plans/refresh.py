@@ -11,11 +11,15 @@ and read back, so a lost executor recomputes at most one stage, and the
 evidence behind the chosen rank is kept. The offers target only changes in
 the final publish, which is atomic and tagged with the run id: a restarted
 run that finds its publication committed returns it instead of applying the
-change twice, and an unfinished publication is never read.
+change twice, and an unfinished publication is never read. A run that stopped
+earlier goes on if it is called again with the same run folder: finished stages
+are read, the others are made anew. So each run needs a folder of its own.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,7 @@ from offerkit.plans.feed_jobs import accepted_with_quarantine
 from offerkit.plans.tables import Tables
 from offerkit.session import new_work_dir
 from offerkit.sinks.offers import OffersStore, request_tag
+from offerkit.sinks.snapshots import SnapshotTable
 from offerkit.sources.transactions import layout_of
 
 # Equivalent SQL of the delete step: every stored offer of a customer who was not requested.
@@ -47,8 +52,12 @@ def checked_ratings(txns: DataFrame, run_dir: str) -> DataFrame:
     Fails before anything is written when there is no transaction (so no
     preference) or an id does not fit in 32 bits; the error names the
     smallest or largest id. The check is one global min/max/count over the
-    two id columns, without a shuffle.
+    two id columns, without a shuffle. Ratings that an earlier call has finished
+    in the same run folder are returned as they are.
     """
+    table = SnapshotTable(txns.sparkSession, f"{run_dir}/ratings")
+    if table.latest() is not None:
+        return table.read()
     stats = txns.agg(
         F.count(F.lit(1)).alias("n"),
         F.min("user_id").alias("u_lo"),
@@ -62,10 +71,7 @@ def checked_ratings(txns: DataFrame, run_dir: str) -> DataFrame:
         for v in (lo, hi):
             if v is not None and not INT_MIN <= v <= INT_MAX:
                 raise ValueError(f"{name} does not fit in 32 bits: {v}")
-    spark = txns.sparkSession
-    preferences = build_preferences(txns.select("user_id", "item_id"))
-    to_ratings(preferences).write.mode("errorifexists").parquet(f"{run_dir}/ratings")
-    return spark.read.parquet(f"{run_dir}/ratings")
+    return table.once(lambda: to_ratings(build_preferences(txns.select("user_id", "item_id"))))
 
 
 def _int_users(requests: DataFrame) -> DataFrame:
@@ -81,42 +87,46 @@ def refresh_offers_run(
     run_dir: str,
     config: OfferConfig = DEFAULT_CONFIG,
     run_id: str | None = None,
+    seed_offers: DataFrame | None = None,
 ) -> DataFrame:
     """Runs the refresh and returns the published offers table.
 
     ``requests`` holds ``user_id`` (repeats allowed); ``catalog`` is
     ``item_id, label``; ``store`` the offers target. With ``run_id``, a
     restart of the same run after its publication returns that publication.
+    An empty store starts with ``seed_offers``, written after all input is checked.
     """
     if run_id is not None:
         done = store.snapshots.find_tag(run_id)
         if done is not None:
             return store.snapshots.read(done)
-    spark = txns.sparkSession
     ratings = checked_ratings(txns, run_dir)
+    if seed_offers is not None:
+        store.ensure_initialized(seed_offers)
     fitted = fit_and_select(ratings, config, save_to=f"{run_dir}/model")
-    labelled = recommend(
-        fitted.user_factors, fitted.item_factors, ratings, _int_users(requests), catalog, config
-    )
-    as_offer_rows(labelled).write.mode("errorifexists").parquet(f"{run_dir}/new_offers")
-    new = spark.read.parquet(f"{run_dir}/new_offers")
+
+    def new_offers() -> DataFrame:
+        users = _int_users(requests)
+        return as_offer_rows(recommend(fitted.user_factors, fitted.item_factors, ratings, users, catalog, config))
+
+    new = SnapshotTable(txns.sparkSession, f"{run_dir}/new_offers").once(new_offers)
     return store.replace(requests.select("user_id"), new, run_id)
 
 
-def _fresh_store(spark: SparkSession, tables: Tables) -> OffersStore:
-    store = OffersStore(spark, new_work_dir(spark, "offers"))
-    store.ensure_initialized(tables.offers())
-    return store
+def _refresh_tables(spark: SparkSession, tables: Tables, txns: DataFrame, config: OfferConfig) -> DataFrame:
+    """The refresh in a new folder, which holds the offers store and what the run leaves behind."""
+    folder = new_work_dir(spark, "refresh")
+    logging.getLogger(__name__).info("refreshing offers in %s", folder)
+    store = OffersStore(spark, f"{folder}/offers")
+    return refresh_offers_run(
+        txns, tables.catalog(), tables.requested_users(), store, f"{folder}/run", config, seed_offers=tables.offers()
+    )
 
 
 def refresh_offers(spark: SparkSession, tables_dir: str, config: OfferConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whole job on a folder of tables, publishing into a new offers store seeded from ``offers``."""
     tables = Tables(spark, tables_dir)
-    store = _fresh_store(spark, tables)
-    run_dir = new_work_dir(spark, "refresh")
-    return refresh_offers_run(
-        tables.purchases(), tables.catalog(), tables.requested_users(), store, run_dir, config
-    )
+    return _refresh_tables(spark, tables, tables.purchases(), config)
 
 
 def refresh_offers_from_lines(
@@ -126,10 +136,7 @@ def refresh_offers_from_lines(
     tables = Tables(spark, tables_dir)
     lay = layout_of(layout)
     lines = tables.wide_lines() if lay.name == "wide" else tables.compact_lines()
-    txns = accepted_with_quarantine(lines, lay, spark)
-    store = _fresh_store(spark, tables)
-    run_dir = new_work_dir(spark, "refresh")
-    return refresh_offers_run(txns, tables.catalog(), tables.requested_users(), store, run_dir, config)
+    return _refresh_tables(spark, tables, accepted_with_quarantine(lines, lay, spark), config)
 
 
 def refresh_offers_from_wide_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +251,8 @@ def holdout_hit_rate_trained(
 def delete_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Removes every stored offer of the requested customers, published as one snapshot."""
     tables = Tables(spark, tables_dir)
-    store = _fresh_store(spark, tables)
+    store = OffersStore(spark, new_work_dir(spark, "offers"))
+    store.ensure_initialized(tables.offers())
     requests = tables.requested_users()
     return store.delete(requests, request_tag(requests, "delete"))
 

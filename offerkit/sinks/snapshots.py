@@ -172,4 +172,6 @@ class SnapshotTable:
 
     def once(self, make: Callable[[], DataFrame]) -> DataFrame:
         """The committed table; if there is none, what ``make`` returns is published as such."""
-        return self.read() if self.latest() is not None else self.update("once", lambda _: make())
+        if self.latest() is None:
+            self.publish(make(), "once")
+        return self.read()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from decimal import Decimal, localcontext
+
 import numpy as np
 import pytest
 
@@ -44,6 +47,55 @@ def normal_equation_solution(rows, fixed, solve_for, rank, reg=0.01, alpha=1.0):
     return out
 
 
+def precise_sweeps(rows, items, rank, sweeps, reg=0.01):
+    """Alternating sweeps in 60-digit arithmetic: (user vectors, item vectors)."""
+    rated = [(u, i, Decimal(r)) for u, i, r in rows]
+    by_user, by_item = defaultdict(list), defaultdict(list)
+    for u, i, r in rated:
+        by_user[u].append((i, r))
+        by_item[i].append((u, r))
+
+    def half(mine_of, fixed):
+        span = range(rank)
+        gram = [[sum(v[a] * v[b] for v in fixed.values()) for b in span] for a in span]
+        out = {}
+        for key, mine in mine_of.items():
+            m = [
+                [gram[a][b] + sum(r * fixed[o][a] * fixed[o][b] for o, r in mine) for b in span]
+                + [sum((1 + r) * fixed[o][a] for o, r in mine)]
+                for a in span
+            ]
+            for a in span:
+                m[a][a] += Decimal(reg) * len(mine)
+            for a in span:
+                m[a] = [x / m[a][a] for x in m[a]]
+                for b in span:
+                    if b != a:
+                        m[b] = [x - m[b][a] * y for x, y in zip(m[b], m[a])]
+            out[key] = [row[-1] for row in m]
+        return out
+
+    with localcontext(prec=60):
+        items = {i: [Decimal(x) for x in v] for i, v in items.items()}
+        for _ in range(sweeps):
+            users = half(by_user, items)
+            items = half(by_item, users)
+    return tuple({k: [float(x) for x in v] for k, v in side.items()} for side in (users, items))
+
+
+def test_sweeps_from_a_start_that_spans_too_little_match_precise_arithmetic(spark):
+    ratings, rows = planted_ratings(spark)
+    # The third and fourth component follow from the first two.
+    start = {i: [a / 16, b / 16, (a + b) / 16, (a - b) / 16] for i in range(20) for a, b in [(i % 7 - 3, i % 5 + 1)]}
+    items = spark.createDataFrame(list(start.items()), "id INT, features ARRAY<DOUBLE>")
+    got = alternating_sweeps(ratings, items, 4, sweeps=10)
+    for found, want in zip(got, precise_sweeps(rows, start, 4, 10)):
+        found = {r.id: r.features for r in found.collect()}
+        assert found.keys() == want.keys()
+        for key in want:
+            np.testing.assert_allclose(found[key], want[key], rtol=1e-9, atol=1e-9)
+
+
 def test_half_step_matches_numpy(spark):
     rng = np.random.default_rng(3)
     rows = [(int(u), int(i), float(rng.integers(1, 5)) / 4) for u in range(30) for i in range(12) if rng.random() < 0.4]
@@ -146,3 +198,13 @@ def test_fit_best_model_reports_every_trial_and_covers_all_ids(spark):
     assert fitted.user_factors.count() == 40 and fitted.item_factors.count() == 20
     chosen = [r for r in trials if r.chosen][0]
     assert fitted.rank == chosen.rank
+
+
+def test_a_single_rating_that_is_held_out_still_gives_a_model(spark):
+    # Made up so that nothing is left to train the trials on.
+    ratings = spark.createDataFrame([(1, 1, 1.0)], "user_id INT, item_id INT, rating DOUBLE")
+    config = OfferConfig(ranks=(2, 3), num_user_blocks=1, num_item_blocks=1, split_weights=(1e-12, 1.0))
+    fitted = fit_best_model(ratings, config)
+    trials = [tuple(r) for r in fitted.trials.orderBy("trial").collect()]
+    assert trials == [(1, 2, 0, None, True), (2, 3, 0, None, False)]
+    assert fitted.user_factors.count() == 1

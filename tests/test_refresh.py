@@ -119,3 +119,56 @@ def test_command_line_refresh(spark, data_root, scratch, capsys):
     second = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert first["snapshot"] == second["snapshot"] == 2
     assert first["offers_rows"] == second["offers_rows"] > 0
+
+
+@pytest.mark.parametrize("stage", ["evaluate_ranks", "save_factors"])
+def test_a_stopped_run_goes_on_in_its_folder(spark, scratch, inputs, monkeypatch, stage):
+    from offerkit.operators import selection
+
+    txns, catalog, stored, requests = inputs
+
+    def refresh(name):
+        store = OffersStore(spark, f"{scratch}/{name}-offers")
+        return refresh_offers_run(txns, catalog, requests, store, f"{scratch}/{name}", CONFIG, "run", stored)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    clean = Counter(tuple(r)[:2] for r in refresh("clean").collect())
+    with monkeypatch.context() as patched:
+        patched.setattr(selection, stage, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh("again")
+    assert Counter(tuple(r)[:2] for r in refresh("again").collect()) == clean
+
+
+def test_a_bad_id_leaves_no_file(spark, scratch, inputs):
+    _, catalog, stored, requests = inputs
+    bad = spark.createDataFrame([(2147483648, 1)], "user_id BIGINT, item_id BIGINT")
+    store = OffersStore(spark, f"{scratch}/offers")
+    with pytest.raises(ValueError, match="2147483648"):
+        refresh_offers_run(bad, catalog, requests, store, f"{scratch}/run", CONFIG, seed_offers=stored)
+    assert not Path(f"{scratch}/run").exists() and not Path(f"{scratch}/offers").exists()
+
+
+def test_command_line_takes_customers_and_text_files(spark, scratch, capsys):
+    import json
+
+    from offerkit.__main__ import main
+    from tests.fixtures import CATALOG, COMPACT_LINES
+
+    # Made-up feed and catalog files.
+    spark.createDataFrame([(line,) for line in COMPACT_LINES], "value STRING").write.text(f"{scratch}/feed")
+    spark.createDataFrame([(f"{i},{label or ''}",) for i, label in CATALOG], "value STRING").write.text(f"{scratch}/catalog")
+    spark.createDataFrame([(1, "OLD", 0.5), (77, "KEEP", 0.5)], "user_id BIGINT, mcc STRING, rating DOUBLE").write.parquet(
+        f"{scratch}/seed"
+    )
+    main([
+        "refresh", "--transactions", f"{scratch}/feed", "--layout", "compact",
+        "--catalog", f"{scratch}/catalog", "--catalog-layout", "text", "--customers", "1", "2",
+        "--offers-store", f"{scratch}/offers", "--seed-offers", f"{scratch}/seed",
+    ])
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["snapshot"] == 2
+    offers = {tuple(r)[:2] for r in OffersStore(spark, f"{scratch}/offers").current().collect()}
+    assert (77, "KEEP") in offers and (1, "OLD") not in offers
+    assert {user for user, _ in offers} == {1, 2, 77}
