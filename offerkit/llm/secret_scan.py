@@ -31,7 +31,7 @@ IDENTITY = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]+\.[A-Za-z]{2,}(?::[0-9]+)?[A-Za-z0-9/_.-]*", re.ASCII)
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])")
 
 #: Kinds of spans; where two start together, they are listed in this order.
 KINDS = ("assign", "access", "hex", "linked_secret", "linked_identity", "linked_endpoint")
@@ -51,22 +51,27 @@ def _looks_random(value: str) -> bool:
     return value.lower() != value and value.upper() != value and sum(c.isdigit() for c in value) >= 3
 
 
-def _near(spans: list[Span], starts: list[int], longest: int, begin: int, end: int) -> bool:
-    """Whether one of the spans, which are sorted by start, overlaps the interval."""
+def _near(
+    spans: list[Span], starts: list[int], longest: int, begin: int, end: int, apart_from: Span | None = None
+) -> bool:
+    """Whether one of the spans, which are sorted by start, overlaps the interval but not the span apart_from."""
     for k in range(bisect_left(starts, begin - longest), len(spans)):
         if spans[k][0] >= end:
             return False
-        if spans[k][2] > begin:
+        if spans[k][2] > begin and not (apart_from and spans[k][0] < apart_from[2] and spans[k][2] > apart_from[0]):
             return True
     return False
 
 
-def _linked(left: list[Span], right: list[Span], scope: int) -> set[Span]:
-    """Interval join: the spans on the left with one on the right at most scope characters away."""
+def _linked(left: list[Span], right: list[Span], scope: int, apart: bool = False) -> set[Span]:
+    """Interval join: the spans on the left with one on the right at most scope characters away.
+
+    With ``apart``, one that overlaps the span on the left doesn't count.
+    """
     right = sorted(right)
     starts = [s[0] for s in right]
     longest = max((s[2] - s[0] for s in right), default=0)
-    return {s for s in left if _near(right, starts, longest, s[0] - scope, s[2] + scope)}
+    return {s for s in left if _near(right, starts, longest, s[0] - scope, s[2] + scope, s if apart else None)}
 
 
 def find_spans(text: str, scope: int = 200) -> list[Span]:
@@ -84,7 +89,8 @@ def find_spans(text: str, scope: int = 200) -> list[Span]:
         for m in RANDOM.finditer(text)
         if _looks_random(m[0]) and not _near(covered, starts, longest, m.start(), m.end())
     ]
-    secrets = _linked(weak, context, scope)
+    # The value of a client id may look random too, but doesn't complement itself.
+    secrets = _linked(weak, context, scope, apart=True)
     strong = [s for s in base if s[1] != 1]
     return sorted({*base, *secrets, *_linked(endpoints + identities, [*secrets, *strong], scope)})
 
