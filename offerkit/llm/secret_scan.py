@@ -31,7 +31,10 @@ IDENTITY = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]+\.[A-Za-z]{2,}(?::[0-9]+)?[A-Za-z0-9/_.-]*", re.ASCII)
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])")
+PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+#: Mean length from which pieces are taken for words.
+LONGEST_PIECES = 3
 
 #: Kinds of spans; where two start together, they are listed in this order.
 KINDS = ("assign", "access", "hex", "linked_secret", "linked_identity", "linked_endpoint")
@@ -47,8 +50,15 @@ def _base_spans(text: str) -> list[Span]:
 
 
 def _looks_random(value: str) -> bool:
-    """Upper and lower case and digits, mixed: three kinds of characters that words don't have together."""
-    return value.lower() != value and value.upper() != value and sum(c.isdigit() for c in value) >= 3
+    """Upper and lower case, mixed with digits or changing too often for words and joined names.
+
+    Pieces are words, with or without a capital, abbreviations and numbers. In
+    random strings they have about two characters.
+    """
+    if value.lower() == value or value.upper() == value:
+        return False
+    pieces = PIECE.findall(value)
+    return sum(c.isdigit() for c in value) >= 3 or sum(map(len, pieces)) < LONGEST_PIECES * len(pieces)
 
 
 def _near(
