@@ -31,7 +31,7 @@ IDENTITY = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]+\.[A-Za-z]{2,}(?::[0-9]+)?[A-Za-z0-9/_.-]*", re.ASCII)
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])")
 PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 #: Mean length from which pieces are taken for words.
 LONGEST_PIECES = 3
