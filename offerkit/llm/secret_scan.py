@@ -30,7 +30,14 @@ IDENTITY = re.compile(
     r"""\b(?:user(?:_?name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.-]{3,})""",
     re.IGNORECASE | re.ASCII,
 )
-ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]+\.[A-Za-z]{2,}(?::[0-9]+)?[A-Za-z0-9/_.-]*", re.ASCII)
+#: A service address: a host by name or number, maybe with a user and a password before it.
+ENDPOINT = re.compile(
+    r"""\b[a-z][a-z0-9+]{1,15}://(?:(?P<user>[^\s/?\#:@"'<>]*+)(?::(?P<password>[^\s/?\#"<>]+))?@)?"""
+    r"""(?P<host>[A-Za-z0-9_][A-Za-z0-9_.-]*|\[[0-9A-Fa-f:.]+\])(?::[0-9]+)?[A-Za-z0-9/_.-]*""",
+    re.ASCII,
+)
+#: The paths of public addresses are full of harmless ids.
+PUBLIC = re.compile(r"\.[A-Za-z]{2,}", re.ASCII)
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])")
 PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 #: Mean length from which pieces are taken for words.
@@ -61,6 +68,15 @@ def _looks_random(value: str) -> bool:
     return sum(c.isdigit() for c in value) >= 3 or sum(map(len, pieces)) < LONGEST_PIECES * len(pieces)
 
 
+def _login_parts(address: re.Match[str]) -> Iterator[Span]:
+    """The user and the password in a service address; a lone user that looks random is an access token."""
+    if address["password"]:
+        yield address.start("password"), 3, address.end("password")
+    if address["user"]:
+        token = not address["password"] and RANDOM.fullmatch(address["user"]) and _looks_random(address["user"])
+        yield address.start("user"), 3 if token else 4, address.end("user")
+
+
 def _near(
     spans: list[Span], starts: list[int], longest: int, begin: int, end: int, apart_from: Span | None = None
 ) -> bool:
@@ -87,12 +103,16 @@ def _linked(left: list[Span], right: list[Span], scope: int, apart: bool = False
 def find_spans(text: str, scope: int = 200) -> list[Span]:
     """All spans of a text, by start and kind; weak ones only if parts that complement them are in scope."""
     base = _base_spans(text)
-    endpoints = [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)] if "://" in text else []
+    addresses = list(ENDPOINT.finditer(text)) if "://" in text else []
+    endpoints = [(m.start(), 5, m.end()) for m in addresses]
+    logins = [part for m in addresses for part in _login_parts(m)]
     identities = [(m.start(), 4, m.end()) for m in IDENTITY.finditer(text)] if ":" in text or "=" in text else []
+    identities += [s for s in logins if s[1] == 4]
     context = endpoints + identities + [s for s in base if s[1] == 1]
     if not context:
         return sorted(base)  # a weak secret needs one of them
-    covered = sorted(base + endpoints)
+    public = [(m.start(), 5, m.end()) for m in addresses if PUBLIC.search(m["host"])]
+    covered = sorted(base + public + logins)
     starts, longest = [s[0] for s in covered], max(s[2] - s[0] for s in covered) if covered else 0
     weak = [
         (m.start(), 3, m.end())
@@ -100,7 +120,7 @@ def find_spans(text: str, scope: int = 200) -> list[Span]:
         if _looks_random(m[0]) and not _near(covered, starts, longest, m.start(), m.end())
     ]
     # The value of a client id may look random too, but doesn't complement itself.
-    secrets = _linked(weak, context, scope, apart=True)
+    secrets = _linked(weak, context, scope, apart=True) | {s for s in logins if s[1] == 3}
     strong = [s for s in base if s[1] != 1]
     return sorted({*base, *secrets, *_linked(endpoints + identities, [*secrets, *strong], scope)})
 
