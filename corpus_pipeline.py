@@ -27,17 +27,27 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return quality_model.keep_good(docs, model, LEAST_QUALITY)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a hash of the whole row: ids may be null or repeat, and only equal rows share a key."""
+    return docs.withColumn("row_key", F.xxhash64(*(part for c in docs.columns for part in (F.col(c), F.isnull(c)))))
+
+
 def apply_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop what the quality rules reject."""
-    judged = quality_rules.apply_quality_rules(docs, _labels(spark, tables_dir))
-    return docs.join(judged.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    labels = _labels(spark, tables_dir).join(keyed.select("doc_id", "row_key").distinct(), "doc_id")
+    judged = quality_rules.apply_quality_rules(keyed, labels, id_col="row_key")
+    return keyed.join(judged.filter(~F.col("kept")).select("row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    grouped = near_duplicates.find_near_duplicates(docs)
-    copies = grouped.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id, if any has one."""
+    keyed = _keyed(docs)
+    grouped = near_duplicates.find_near_duplicates(keyed, id_col="row_key").select("row_key", "component_id").distinct()
+    members = keyed.select("doc_id", "row_key").distinct().join(grouped, "row_key")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
