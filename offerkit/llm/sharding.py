@@ -62,8 +62,11 @@ def interleave_by_source(
     ties = ["id", "text_crc32", "size"]
     shuffled = (F.xxhash64(F.lit(seed), "id", "text_crc32") / 2.0**64 + 0.5).cast("double")
     # The largest hashes round up to 1, which would be a part of its own.
-    ranked = _numbered(rows, ["source"], F.least(shuffled, F.lit(1 - 2.0**-53)), parts, ties)
-    share = (F.col("number") + 0.5) / F.col("in_source")
+    below_one = F.lit(1 - 2.0**-53)
+    ranked = _numbered(rows, ["source"], F.least(shuffled, below_one), parts, ties)
+    # Each source starts at an offset of its own, so that many small ones don't meet at one place.
+    offset = F.xxhash64(F.lit(seed), "source") / 2.0**64 + 0.5
+    share = F.least((F.col("number") + offset) / F.col("in_source"), below_one)
     mixed = ranked.join(totals, "source").withColumn("share", share).drop("number")
     placed = _numbered(mixed.withColumn("all", F.lit(0)), ["all"], F.col("share"), parts, ["source", *ties])
     shard = F.expr(f"number * {shards} div {max(total, 1)}")
