@@ -155,7 +155,7 @@ def learn_quality(
     docs: DataFrame,
     labels: DataFrame,
     most_documents: int = 6_000,
-    most_passages: int = 64,
+    most_passages: int = 384_000,
     folds: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -163,9 +163,9 @@ def learn_quality(
 ) -> AttentionModel | None:
     """Fit the classifier on a bounded sample of the labelled documents outside the held-out fold.
 
-    The sample is ``most_documents`` rows picked by a hash of the id, with
-    ``most_passages`` evenly spread passages of each at most; both bound what the
-    driver receives. Labels other than 0 and 1 are left out. Without labelled
+    The sample is ``most_documents`` rows picked by a hash of the id, or fewer if
+    these have more than ``most_passages`` passages in total; both bound what the
+    driver receives. Each document is learned whole. Labels other than 0 and 1 are left out. Without labelled
     documents there is no model.
     """
     usable = labels.filter(F.col(label_col).isin(0, 1) & ~is_held_out(id_col, folds))
@@ -175,15 +175,21 @@ def learn_quality(
         .limit(most_documents)
     )
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    chosen = rows.join(F.broadcast(sample), "id")  # at most most_documents narrow rows
+    passages = F.greatest(F.lit(1), F.ceil(F.octet_length("text") / PASSAGE_BYTES))
+    sizes = rows.join(F.broadcast(sample), "id").groupBy("id").agg(F.sum(passages).alias("n"))
+    taken, total = [], 0
+    for row in sizes.orderBy(F.xxhash64("id"), "id").collect():  # at most most_documents narrow rows
+        if total + row["n"] <= most_passages:
+            taken.append(row["id"])
+            total += row["n"]
+    chosen = rows.join(F.broadcast(sample.filter(F.col("id").isin(taken))), "id")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 counts, _ = count_passages([batch["text"][k].as_py()])
-                kept = np.unique(np.linspace(0, len(counts) - 1, min(len(counts), most_passages)).astype(int))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["label"].slice(k, 1), pa.array([counts[kept].tobytes()]), pa.array([str(batch["id"][k])])],
+                    [batch["label"].slice(k, 1), pa.array([counts.tobytes()]), pa.array([str(batch["id"][k])])],
                     names=["label", "counts", "id"],
                 )
 
