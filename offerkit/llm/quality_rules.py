@@ -19,6 +19,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerkit.llm.columns import with_value
 from offerkit.session import shared_dir
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -42,11 +43,6 @@ CUTOFFS: Mapping[str, Sequence[float]] = {
 }
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """use(value), with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """How many words lie in windows of WINDOW words that occur more than once."""
 
@@ -60,7 +56,7 @@ def _repeated_words(words: Column) -> Column:
     def covered(found: Column) -> Column:
         # Sorted by window, equal ones are neighbours; their places then say which words they cover.
         ordered = F.sort_array(F.transform(found, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
-        repeated = _with(
+        repeated = with_value(
             ordered,
             lambda s: F.filter(
                 s,
@@ -77,8 +73,8 @@ def _repeated_words(words: Column) -> Column:
             lambda done: done["n"],
         )
 
-    found = _with(F.transform(words, lambda w: F.xxhash64(w)), windows)
-    return _with(found, lambda f: F.when(F.size(F.array_distinct(f)) == F.size(f), 0).otherwise(covered(f)))
+    found = with_value(F.transform(words, lambda w: F.xxhash64(w)), windows)
+    return with_value(found, lambda f: F.when(F.size(F.array_distinct(f)) == F.size(f), 0).otherwise(covered(f)))
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
@@ -86,7 +82,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
     text = F.coalesce(text, F.lit(""))
     words = F.split(F.btrim(text, F.lit(WHITE)), f"[{WHITE}]+")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
-    measured = _with(
+    measured = with_value(
         words,
         lambda w: F.struct(
             F.when(w[0] == "", 0).otherwise(F.size(w)).alias("n_words"), _repeated_words(w).alias("n_repeat_words")
@@ -96,7 +92,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
         "measured": measured,
         "word_chars": F.char_length(F.regexp_replace(text, f"[{WHITE}]+", "")).cast("long"),
         "n_symbols": F.char_length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"),
-        "n_dup_lines": _with(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long"),
+        "n_dup_lines": with_value(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long"),
     }
 
 

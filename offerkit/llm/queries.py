@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from offerkit.llm import (
     byte_pairs,
     language_model,
+    license_scan,
     near_duplicates,
     packing,
     quality_model,
@@ -120,3 +121,23 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names or cites, and how surely."""
+    found = license_scan.scan_licenses(_table(spark, tables_dir, "documents"))
+    named = F.array_distinct(F.col("places.label"))
+    starts = F.col("places.start")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.sort_array(named), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(named, F.col("notices.label"))), ",").alias("labels"),
+        # A phrase is found as a whole.
+        F.when(F.size("places") > 0, 1.0)
+        .otherwise(F.coalesce(F.array_max(F.col("notices.contained")), F.lit(0.0)))
+        .alias("score"),
+    )
