@@ -38,6 +38,8 @@ SLICE_BYTES = 2 << 20
 PARITY_BITS = 2_048
 #: Documents of one sketch that a task compares with as many others; more are split.
 MOST_TOGETHER = 4_096
+#: Pairs of one document whose texts a task compares; more are split.
+MOST_PAIRS = 1_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -170,7 +172,11 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     slots = ids.select(slot).distinct()  # SLOTS rows at most
     near = texts.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").drop("slot")
     left = near.select(F.col("id").alias("a"), F.col("text").alias("left"))
-    right = near.select(F.col("id").alias("b"), F.col("text").alias("right"))
+    # One document may be in very many pairs, so its text goes to as many tasks as they need.
+    shares = pairs.groupBy("b").agg(F.ceil(F.count("*") / MOST_PAIRS).cast("int").alias("shares"))
+    pairs = pairs.join(shares, "b").select("a", "b", F.pmod(F.xxhash64("a"), "shares").cast("int").alias("share"))
+    right = near.withColumnRenamed("id", "b").join(shares, "b")
+    right = right.select("b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("text").alias("right"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,41 +187,59 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 kept.append(100 * shared >= LEAST_PERCENT * (len(one) + len(two) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    return pairs.join(left, "a").join(right, ["b", "share"]).select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
-def _possible_pairs(placed: DataFrame) -> DataFrame:
+def _possible_pairs(placed: DataFrame, parities: DataFrame) -> DataFrame:
     """Pairs (a, b) of one sketch that are in different components and may be similar by their parity.
 
-    ``placed`` has columns sketch, docs (how many share it), id, n, component and
-    parity. The documents of a sketch are dealt to blocks, and every two blocks
-    meet in one place, so that none has to hold all.
+    ``placed`` has columns sketch, id, n and component, ``parities`` id and parity.
+    Sketches whose documents are all in one component have nothing to compare. In the
+    others, most documents tend to be with the first one. These are settled among
+    each other, so only the outsiders are compared with all. Both are dealt to
+    blocks, and a block of outsiders meets every other in one place, so that none
+    has to hold all.
     """
-    blocks = F.ceil(F.col("docs") / MOST_TOGETHER).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    met = F.transform(
-        F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(k, own).alias("low"), F.greatest(k, own).alias("high"))
+    first = placed.groupBy("sketch").agg(F.min(F.struct("id", "component"))["component"].alias("main"))
+    placed = placed.join(first, "sketch").withColumn("settled", F.col("component") == F.col("main"))
+    sizes = placed.groupBy("sketch").agg(
+        F.ceil(F.count_if(~F.col("settled")) / MOST_TOGETHER).cast("int").alias("outside"),
+        F.ceil(F.count_if("settled") / MOST_TOGETHER).cast("int").alias("inside"),
+    )
+    mixed = placed.join(sizes.filter("outside > 0"), "sketch")
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("settled"), F.col("inside")).otherwise(F.col("outside"))).cast("int")
+
+    def place(low: Column, high: Column) -> Column:
+        return F.struct(low.cast("int").alias("low"), high.cast("int").alias("high"))
+
+    outsiders = F.sequence(F.lit(0), F.col("outside") - 1)
+    # Blocks of settled documents have negative numbers.
+    with_settled = F.transform(F.sequence(F.lit(1), F.col("inside")), lambda k: place(own, -k))
+    with_others = F.transform(outsiders, lambda k: place(F.least(k, own), F.greatest(k, own)))
+    met = F.when(F.col("settled"), F.transform(outsiders, lambda k: place(k, -own - 1))).otherwise(
+        F.concat(with_settled, with_others)
     )
     keys = ["sketch", "low", "high"]
-    dealt = placed.select("sketch", "id", "n", "component", "parity", F.inline(met)).repartition(*keys)
-    dealt = dealt.sortWithinPartitions(*keys, "id")
+    dealt = mixed.join(parities, "id")
+    dealt = dealt.select("sketch", "id", "n", "component", "settled", "parity", F.inline(met)).repartition(*keys)
+    dealt = dealt.sortWithinPartitions(*keys, "settled", "id")
 
     def pairs_of(group: pa.Table) -> pa.RecordBatch:
         ids, n, component = (group[c].to_numpy() for c in ("id", "n", "component"))
+        outside = len(ids) - sum(group["settled"].to_pylist())
         bits = np.frombuffer(b"".join(group["parity"].to_pylist()), np.uint64).reshape(len(ids), -1)
-        left, right = [], []
-        for k in range(len(ids) - 1 if len(np.unique(component)) > 1 else 0):
-            rest = slice(k + 1, None)
+        left, right = [ids[:0]], [ids[:0]]
+        for k in range(outside):
+            start = outside if outside < len(ids) or group["high"][0].as_py() < 0 else k + 1
+            rest = slice(start, None)
             apart = np.bitwise_count(bits[rest] ^ bits[k]).sum(axis=1, dtype=np.int64)
             # Sets that share at least the percentage p of their union differ in (100 - p) / (100 + p) of their sizes.
             near = (100 + LEAST_PERCENT) * apart <= (100 - LEAST_PERCENT) * (n[rest] + n[k])
-            found = k + 1 + np.flatnonzero(near & (component[rest] != component[k]))
-            left.append(ids[found])
-            right.append(np.full(len(found), ids[k]))
-        empty = [ids[:0]]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(left or empty)), pa.array(np.concatenate(right or empty))], names=["a", "b"]
-        )
+            found = start + np.flatnonzero(near & (component[rest] != component[k]))
+            left.append(np.maximum(ids[found], ids[k]))
+            right.append(np.minimum(ids[found], ids[k]))
+        columns = [pa.array(np.concatenate(side)) for side in (left, right)]
+        return pa.RecordBatch.from_arrays(columns, names=["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: pa.Table | None = None  # the last group, which may go on in the next batch
@@ -266,13 +290,9 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = connected_components(links)
 
     # What is not with its pivot may still be similar to another document of the same sketch.
-    placed = (
-        shared.select("sketch", "docs", "id", "n")
-        .join(groups, "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .join(firsts.select("id", "parity"), "id")
-    )
-    rest = _possible_pairs(placed).join(tried, ["a", "b"], "left_anti").checkpoint()
+    placed = shared.select("sketch", "id", "n").join(groups, "id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "id"))
+    rest = _possible_pairs(placed, firsts.select("id", "parity")).join(tried, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
         groups = connected_components(links.unionByName(_similar(rest, rows)))
 

@@ -19,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from offerkit.session import shared_dir
 
 #: How byte-level BPE vocabularies of this family split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: So much white space in a row is more than the split pattern can take.
+LONG_WHITE = regex.compile(r"\p{White_Space}{100000,}+")
 #: Rows of one length that are numbered by one task.
 ROWS_PER_NUMBERING = 100_000
 
@@ -41,6 +44,19 @@ def load_encoding(ranks_file: str, end_token: str) -> tiktoken.Encoding:
     )
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str, end_token: str) -> np.ndarray:
+    """The ids of a text, in which the end token may occur."""
+    parts, done = [], 0
+    for run in LONG_WHITE.finditer(text):
+        # As in the split pattern, the last of the white space belongs to the word that follows.
+        ends = run.end() == len(text) or text.startswith(end_token, run.end())
+        stop = run.end() if ends else run.end() - 1
+        parts.append(encoding.encode_to_numpy(text[done : run.start()], allowed_special="all"))
+        parts.append(np.array(encoding._encode_single_piece(text[run.start() : stop]), np.uint32))
+        done = stop
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[done:], allowed_special="all")])
+
+
 def tokenized_pieces(
     docs: DataFrame, ranks_file: str, sequence_length: int, separator: int, end_token: str, id_col: str, text_col: str
 ) -> DataFrame:
@@ -53,7 +69,7 @@ def tokenized_pieces(
         for batch in batches:
             row, start, length, crc, total = [], [], [], [], []
             for k, text in enumerate(batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), last).astype("<u4")
+                ids = np.append(encode_text(encoding, text.as_py(), end_token), last).astype("<u4")
                 for begin in range(0, len(ids), sequence_length):
                     piece = ids[begin : begin + sequence_length]
                     row.append(k)

@@ -97,16 +97,18 @@ def text_statistics(text: Column) -> dict[str, Column]:
 
 
 def measure_documents(docs: DataFrame, id_col: str, text_col: str, stratum_col: str) -> DataFrame:
-    """The id, the stratum, the statistics of each text, and whether it fails the fixed rules."""
+    """The id, the stratum, a hash and the statistics of each text, and whether it fails the fixed rules."""
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.concat(F.lit("="), F.col(stratum_col)), F.lit("")).alias("stratum"),
+        F.xxhash64(text_col).alias("digest"),
         *(column.alias(name) for name, column in text_statistics(F.col(text_col)).items()),
     )
     words, repeated = F.col("measured.n_words").cast("long"), F.col("measured.n_repeat_words").cast("long")
     return rows.select(
         "id",
         "stratum",
+        "digest",
         words.alias("n_words"),
         "word_chars",
         "n_symbols",
@@ -205,7 +207,8 @@ def apply_quality_rules(
     others are kept unless a proven cutoff of their stratum rejects them, so
     without enough labels they all stay. A null text has no words and fails.
     Documents without a stratum are one of their own. Labels other than 0 and 1
-    are left out, labels may repeat, and other columns are not read. An empty
+    are left out, and other columns are not read. A text counts once in a stratum,
+    however many rows and labels it has, and as good if any label says so. An empty
     table gives no rows.
     """
     shared_dir(docs.sparkSession)
@@ -213,7 +216,10 @@ def apply_quality_rules(
     known = labels.filter(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good")
     )
-    cutoffs = choose_cutoffs(measured.join(known, "id"), false_rejections, error)
+    # The test takes its cases for independent, so each text counts once, however often it or its label is repeated.
+    labelled = measured.join(known, "id").drop("id")
+    distinct = labelled.groupBy(*(c for c in labelled.columns if c != "good")).agg(F.max("good").alias("good"))
+    cutoffs = choose_cutoffs(distinct, false_rejections, error)
     rejected = [F.coalesce(value() > F.col(rule), F.lit(False)) for rule, value in RULES.items()]
     over = rejected[0]
     for rule in rejected[1:]:
