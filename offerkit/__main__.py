@@ -17,18 +17,15 @@ from __future__ import annotations
 
 import argparse
 import json
-import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from offerkit.config import DEFAULT_CONFIG, OfferConfig
-from offerkit.plans.feed_jobs import stage_lines
-from offerkit.plans.refresh import refresh_offers_run
+from offerkit.plans.refresh import refresh_from_files, refresh_offers_run
 from offerkit.session import new_work_dir, shared_dir
 from offerkit.sinks.offers import OffersStore
 from offerkit.sources.catalog import read_catalog, read_catalog_text
-from offerkit.sources.transactions import layout_of, read_text_lines
 
 
 def _arguments(argv=None) -> argparse.Namespace:
@@ -65,11 +62,6 @@ def main(argv=None) -> None:
     )
     run_dir = args.run_folder or new_work_dir(spark, "refresh")
     print(json.dumps({"run_folder": run_dir}), flush=True)
-    if args.layout == "table":
-        txns = spark.read.parquet(args.transactions)
-    else:
-        lines = read_text_lines(spark, args.transactions)
-        txns, _ = stage_lines(lines, layout_of(args.layout), f"{run_dir}/staged_lines/{uuid.uuid4().hex}")
     store = OffersStore(spark, args.offers_store)
     seed = spark.read.parquet(args.seed_offers) if args.seed_offers else None
     if args.customers:
@@ -77,7 +69,11 @@ def main(argv=None) -> None:
     else:
         requests = spark.read.parquet(args.requests).select(F.col("user_id").cast("bigint"))
     catalog = (read_catalog_text if args.catalog_layout == "text" else read_catalog)(spark, args.catalog)
-    published = refresh_offers_run(txns, catalog, requests, store, run_dir, config, args.run_id, seed)
+    rest = (catalog, requests, store, run_dir, config, args.run_id, seed)
+    if args.layout == "table":
+        published = refresh_offers_run(spark.read.parquet(args.transactions), *rest)
+    else:
+        published = refresh_from_files(spark, args.transactions, args.layout, *rest)
     print(json.dumps({"run_folder": run_dir, "offers_rows": published.count(), "snapshot": store.snapshots.latest()}))
 
 

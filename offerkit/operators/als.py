@@ -94,6 +94,21 @@ def stored_factors(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     return None if items.latest() is None else (users.read(), items.read())
 
 
+def update_user_factors(spark: SparkSession, path: str, users: DataFrame, solved: DataFrame, tag: str) -> DataFrame:
+    """Replaces the stored vectors of ``users`` by those in ``solved``, once per tag; returns all user vectors.
+
+    The others' vectors and the item vectors stay as they are.
+    """
+    table, _ = _factor_tables(spark, path)
+    ids = users.select(F.col("user_id").cast("int").alias("id")).distinct()
+
+    def change(stored: DataFrame) -> DataFrame:
+        kept = stored.join(ids, "id", "left_anti").select("id", F.col("features").cast("array<double>").alias("features"))
+        return kept.unionByName(solved.select("id", "features"))
+
+    return table.update(tag, change)
+
+
 def _factor_tables(spark: SparkSession, path: str) -> tuple[SnapshotTable, SnapshotTable]:
     return SnapshotTable(spark, f"{path}/user_factors"), SnapshotTable(spark, f"{path}/item_factors")
 

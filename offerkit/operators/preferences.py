@@ -63,6 +63,21 @@ def narrow_id(col: str) -> Column:
     )
 
 
+def check_narrow_ids(rows: DataFrame, *cols: str) -> int:
+    """Counts the rows; raises ValueError, naming the id, if one of them does not fit in 32 bits.
+
+    One global aggregate over the id columns, without a shuffle. Use it before a
+    job writes anything.
+    """
+    ends = [end(c).alias(f"{name}_{c}") for c in cols for name, end in (("least", F.min), ("most", F.max))]
+    found = rows.agg(F.count(F.lit(1)).alias("n"), *ends).first()
+    for c in cols:
+        for value in (found[f"least_{c}"], found[f"most_{c}"]):
+            if value is not None and not INT_MIN <= value <= INT_MAX:
+                raise ValueError(f"{c} does not fit in 32 bits: {value}")
+    return found["n"]
+
+
 def require_narrow_ids(rows: DataFrame, *cols: str) -> DataFrame:
     """The same rows; fails the job if an id does not fit in 32 bits.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerkit.operators import preferences as prefs
+from offerkit.operators.deliveries import latest_purchases
 from offerkit.operators.ranking import candidate_pairs as pairs
 from offerkit.operators.split import scorable_holdout, split_ratings
 from offerkit.plans.tables import Tables
@@ -31,6 +32,19 @@ PURCHASE_COUNTS_SQL = """
 SELECT user_id, item_id, count(*) AS purchases FROM card_txns GROUP BY user_id, item_id
 """
 
+# The last delivery of each transaction counts; deliveries without a transaction id all do.
+PREFERENCES_FROM_KEYED_FEED_SQL = """
+WITH counted AS (
+  SELECT user_id, item_id FROM txn_deliveries
+  QUALIFY txn_id IS NULL OR row_number() OVER (PARTITION BY txn_id ORDER BY delivery_id DESC) = 1
+), counts AS (
+  SELECT user_id, item_id, count(*) AS purchases FROM counted GROUP BY user_id, item_id
+)
+SELECT user_id, item_id, purchases,
+       CAST(purchases AS DOUBLE) / CAST(count(*) OVER (PARTITION BY user_id) AS DOUBLE) AS rating
+FROM counts
+"""
+
 CUSTOMER_BREADTH_SQL = """
 WITH counts AS (
   SELECT user_id, item_id, count(*) AS purchases FROM card_txns GROUP BY user_id, item_id
@@ -174,3 +188,9 @@ def drop_purchased(spark: SparkSession, tables_dir: str) -> DataFrame:
         pairs(_requested(tables), prefs.candidate_items(ratings)),
         prefs.user_item_pairs(ratings),
     )
+
+
+def preferences_from_keyed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and rating per customer and category from the feed with transaction ids, each counted once."""
+    purchases = latest_purchases(Tables(spark, tables_dir).read("txn_deliveries"))
+    return prefs.build_preferences(purchases, keep_counts=True).select("user_id", "item_id", "purchases", "rating")

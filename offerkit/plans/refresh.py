@@ -19,25 +19,26 @@ are read, the others are made anew. So each run needs a folder of its own.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerkit.config import DEFAULT_CONFIG, OfferConfig
 from offerkit.operators.als import EmptyRatings, factors_long, model_factors, save_factors, train_als
-from offerkit.operators.preferences import INT_MAX, INT_MIN, build_preferences, to_ratings
+from offerkit.operators.preferences import build_preferences, check_narrow_ids, narrow_id, to_ratings
 from offerkit.operators.ranking import as_offer_rows, top_k_by_user
 from offerkit.operators.recommend import recommend, recommend_top_k
 from offerkit.operators.scoring import hit_rate_at_k
 from offerkit.operators.selection import evaluate_ranks as run_trials
 from offerkit.operators.selection import fit_best_model as fit_and_select
 from offerkit.operators.split import split_ratings
-from offerkit.plans.feed_jobs import accepted_with_quarantine
+from offerkit.plans.feed_jobs import accepted_with_quarantine, stage_lines
 from offerkit.plans.tables import Tables
 from offerkit.session import new_work_dir
 from offerkit.sinks.offers import OffersStore, request_tag
 from offerkit.sinks.snapshots import SnapshotTable
-from offerkit.sources.transactions import layout_of
+from offerkit.sources.transactions import layout_of, read_text_lines
 
 # Equivalent SQL of the delete step: every stored offer of a customer who was not requested.
 DELETE_OFFERS_SQL = """
@@ -58,25 +59,13 @@ def checked_ratings(txns: DataFrame, run_dir: str) -> DataFrame:
     table = SnapshotTable(txns.sparkSession, f"{run_dir}/ratings")
     if table.latest() is not None:
         return table.read()
-    stats = txns.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("user_id").alias("u_lo"),
-        F.max("user_id").alias("u_hi"),
-        F.min("item_id").alias("i_lo"),
-        F.max("item_id").alias("i_hi"),
-    ).first()
-    if not stats["n"]:
+    if not check_narrow_ids(txns, "user_id", "item_id"):
         raise EmptyRatings("no preference rows: the transactions are empty")
-    for name, lo, hi in (("user_id", stats["u_lo"], stats["u_hi"]), ("item_id", stats["i_lo"], stats["i_hi"])):
-        for v in (lo, hi):
-            if v is not None and not INT_MIN <= v <= INT_MAX:
-                raise ValueError(f"{name} does not fit in 32 bits: {v}")
     return table.once(lambda: to_ratings(build_preferences(txns.select("user_id", "item_id"))))
 
 
 def _int_users(requests: DataFrame) -> DataFrame:
-    u = F.col("user_id")
-    return requests.where(u.between(INT_MIN, INT_MAX)).select(u.cast("int").alias("user_id")).distinct()
+    return requests.select(narrow_id("user_id")).distinct()
 
 
 def refresh_offers_run(
@@ -94,12 +83,15 @@ def refresh_offers_run(
     ``requests`` holds ``user_id`` (repeats allowed); ``catalog`` is
     ``item_id, label``; ``store`` the offers target. With ``run_id``, a
     restart of the same run after its publication returns that publication.
-    An empty store starts with ``seed_offers``, written after all input is checked.
+    An empty store starts with ``seed_offers``, written after all input is checked:
+    an id outside 32 bits, in whichever input, fails the run before it writes anything.
     """
     if run_id is not None:
         done = store.snapshots.find_tag(run_id)
         if done is not None:
             return store.snapshots.read(done)
+    check_narrow_ids(catalog, "item_id")
+    check_narrow_ids(requests, "user_id")
     ratings = checked_ratings(txns, run_dir)
     if seed_offers is not None:
         store.ensure_initialized(seed_offers)
@@ -113,6 +105,34 @@ def refresh_offers_run(
     return store.replace(requests.select("user_id"), new, run_id)
 
 
+def refresh_from_files(
+    spark: SparkSession,
+    transactions: str,
+    layout: str,
+    catalog: DataFrame,
+    requests: DataFrame,
+    store: OffersStore,
+    run_dir: str,
+    config: OfferConfig = DEFAULT_CONFIG,
+    run_id: str | None = None,
+    seed_offers: DataFrame | None = None,
+) -> DataFrame:
+    """The refresh from raw feed files, as the command line starts it; returns the offers table.
+
+    The requested and the catalog ids are checked before the feed is read. Rejected
+    lines are kept under ``run_dir/staged_lines`` with file, line number and reason.
+    Without any requested customer, the offers stay as they are.
+    """
+    check_narrow_ids(catalog, "item_id")
+    if not check_narrow_ids(requests, "user_id"):
+        if seed_offers is not None:
+            store.ensure_initialized(seed_offers)
+        return store.current()
+    lines = read_text_lines(spark, transactions)
+    txns, _ = stage_lines(lines, layout_of(layout), f"{run_dir}/staged_lines/{uuid.uuid4().hex}")
+    return refresh_offers_run(txns, catalog, requests, store, run_dir, config, run_id, seed_offers)
+
+
 def _refresh_tables(spark: SparkSession, tables: Tables, txns: DataFrame, config: OfferConfig) -> DataFrame:
     """The refresh in a new folder, which holds the offers store and what the run leaves behind."""
     folder = new_work_dir(spark, "refresh")
