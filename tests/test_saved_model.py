@@ -18,6 +18,7 @@ from offerkit.operators.als import save_factors, solve_half_step, stored_factors
 from offerkit.operators.audiences import top_users_by_item
 from offerkit.operators.deliveries import latest_purchases
 from offerkit.operators.explain import explain_offers
+from offerkit.operators.long_catalog import search, top_k_of_long_catalog
 from offerkit.operators.preferences import build_preferences, to_ratings
 from offerkit.operators.ranking import top_k_by_user
 from offerkit.plans import preference_jobs
@@ -91,6 +92,31 @@ def test_best_customers_equal_sorting_all(spark, monkeypatch):
     assert top_users_by_item(frames[0].limit(0), frames[1], k=20).count() == 0
 
 
+def test_a_long_catalog_is_searched_exactly_and_not_to_its_end():
+    pick = np.random.default_rng(8)
+    items = pick.normal(size=(200_000, RANK)) / (1 + pick.integers(0, 50, (200_000, 1)))
+    items[:2_000] = items[2_000:4_000]  # ties
+    items = items[np.argsort(-np.linalg.norm(items, axis=1), kind="stable")]
+    ids, users = pick.permutation(len(items)), pick.normal(size=(40, RANK))
+    users[3] = 0
+    places, scores, tried = search(users, ids, items, 10, 12)
+    for user, at, score in zip(users, places, scores, strict=True):
+        all_scores = items @ user
+        best = np.lexsort((ids, -np.round(all_scores, 12)))[:10]
+        assert ids[at].tolist() == ids[best].tolist() and score == pytest.approx(all_scores[best], abs=1e-12)
+    assert tried < len(items) * len(users) / 5
+
+
+def test_long_catalogs_beyond_the_bound_and_few_items(spark):
+    items, users = factor_table(spark, list(vectors(range(9), 1).items())), factor_table(spark, list(vectors(range(20), 2).items()))
+    expected = sorted(tuple(r)[:3] for r in top_k_by_user(users, items, k=4).collect())
+    for most in (100, 3):
+        found = top_k_of_long_catalog(users, items, k=4, max_items=most).collect()
+        assert sorted(tuple(r)[:3] for r in found) == expected
+    assert top_k_of_long_catalog(users, items, k=10).count() == 180
+    assert top_k_of_long_catalog(users, items.limit(0)).count() == 0
+
+
 def test_parts_add_up_to_the_score(spark):
     items, rows = vectors(range(12), 3), purchases(30, 14)
     frame = factor_table(spark, list(items.items()))
