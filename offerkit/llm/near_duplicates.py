@@ -38,6 +38,8 @@ SLICE_BYTES = 2 << 20
 PARITY_BITS = 2_048
 #: Documents of one sketch that a task compares with as many others; more are split.
 MOST_TOGETHER = 4_096
+#: Sketches, of two numbers each, that are sent to every task.
+MOST_BROADCAST = 500_000
 #: Pairs of one document whose texts a task compares; more are split.
 MOST_PAIRS = 1_000
 
@@ -167,16 +169,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar, compared in full."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).alias("slot")
-    slots = ids.select(slot).distinct()  # SLOTS rows at most
-    near = texts.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").drop("slot")
-    left = near.select(F.col("id").alias("a"), F.col("text").alias("left"))
+
+    def texts_of(side: str, name: str) -> DataFrame:
+        """The texts of the documents on one side of the pairs, and few others."""
+        slots = pairs.select(F.pmod(F.xxhash64(side), F.lit(SLOTS)).alias("slot")).distinct()  # SLOTS rows at most
+        slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).alias("slot")
+        near = texts.select(F.col("id").alias(side), F.col("text").alias(name), slot)
+        return near.join(F.broadcast(slots), "slot", "left_semi").drop("slot")
+
     # One document may be in very many pairs, so its text goes to as many tasks as they need.
     shares = pairs.groupBy("b").agg(F.ceil(F.count("*") / MOST_PAIRS).cast("int").alias("shares"))
     pairs = pairs.join(shares, "b").select("a", "b", F.pmod(F.xxhash64("a"), "shares").cast("int").alias("share"))
-    right = near.withColumnRenamed("id", "b").join(shares, "b")
-    right = right.select("b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("text").alias("right"))
+    share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    right = texts_of("b", "right").join(shares, "b").select("b", share, "right")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +192,8 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 kept.append(100 * shared >= LEAST_PERCENT * (len(one) + len(two) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return pairs.join(left, "a").join(right, ["b", "share"]).select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    joined = pairs.join(texts_of("a", "left"), "a").join(right, ["b", "share"])
+    return joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
 def _possible_pairs(placed: DataFrame, parities: DataFrame) -> DataFrame:
@@ -195,18 +201,21 @@ def _possible_pairs(placed: DataFrame, parities: DataFrame) -> DataFrame:
 
     ``placed`` has columns sketch, id, n and component, ``parities`` id and parity.
     Sketches whose documents are all in one component have nothing to compare. In the
-    others, most documents tend to be with the first one. These are settled among
+    others, most documents tend to be in the first one. These are settled among
     each other, so only the outsiders are compared with all. Both are dealt to
     blocks, and a block of outsiders meets every other in one place, so that none
     has to hold all.
     """
-    first = placed.groupBy("sketch").agg(F.min(F.struct("id", "component"))["component"].alias("main"))
-    placed = placed.join(first, "sketch").withColumn("settled", F.col("component") == F.col("main"))
+    ends = placed.groupBy("sketch").agg(F.min("component").alias("main"), F.max("component").alias("last"))
+    mixed = ends.filter("main <> last").select("sketch", "main").checkpoint()
+    if mixed.count() <= MOST_BROADCAST:
+        mixed = F.broadcast(mixed)
+    placed = placed.join(mixed, "sketch").withColumn("settled", F.col("component") == F.col("main"))
     sizes = placed.groupBy("sketch").agg(
         F.ceil(F.count_if(~F.col("settled")) / MOST_TOGETHER).cast("int").alias("outside"),
         F.ceil(F.count_if("settled") / MOST_TOGETHER).cast("int").alias("inside"),
     )
-    mixed = placed.join(sizes.filter("outside > 0"), "sketch")
+    placed = placed.join(sizes, "sketch")
     own = F.pmod(F.xxhash64("id"), F.when(F.col("settled"), F.col("inside")).otherwise(F.col("outside"))).cast("int")
 
     def place(low: Column, high: Column) -> Column:
@@ -220,7 +229,7 @@ def _possible_pairs(placed: DataFrame, parities: DataFrame) -> DataFrame:
         F.concat(with_settled, with_others)
     )
     keys = ["sketch", "low", "high"]
-    dealt = mixed.join(parities, "id")
+    dealt = placed.join(parities, "id")
     dealt = dealt.select("sketch", "id", "n", "component", "settled", "parity", F.inline(met)).repartition(*keys)
     dealt = dealt.sortWithinPartitions(*keys, "settled", "id")
 
