@@ -170,18 +170,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar, compared in full."""
 
-    def texts_of(side: str, name: str) -> DataFrame:
-        """The texts of the documents on one side of the pairs, and few others."""
-        slots = pairs.select(F.pmod(F.xxhash64(side), F.lit(SLOTS)).alias("slot")).distinct()  # SLOTS rows at most
-        slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).alias("slot")
-        near = texts.select(F.col("id").alias(side), F.col("text").alias(name), slot)
-        return near.join(F.broadcast(slots), "slot", "left_semi").drop("slot")
-
-    # One document may be in very many pairs, so its text goes to as many tasks as they need.
-    shares = pairs.groupBy("b").agg(F.ceil(F.count("*") / MOST_PAIRS).cast("int").alias("shares"))
-    pairs = pairs.join(shares, "b").select("a", "b", F.pmod(F.xxhash64("a"), "shares").cast("int").alias("share"))
-    share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
-    right = texts_of("b", "right").join(shares, "b").select("b", share, "right")
+    def slot_of(side: str) -> Column:
+        return F.pmod(F.xxhash64(side), F.lit(SLOTS)).alias("slot")
+
+    # Texts are only sent if their slot has a document of a pair. One document may be in very many pairs, so the
+    # texts of its slot go to as many tasks as these need. Both tables have SLOTS rows at most.
+    left_slots = F.broadcast(pairs.select(slot_of("a")).distinct())
+    met = pairs.groupBy("b").agg(F.count("*").alias("met"))
+    right_slots = F.broadcast(met.groupBy(slot_of("b")).agg(F.ceil(F.max("met") / MOST_PAIRS).cast("int").alias("shares")))
+
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"), slot_of("id"))
+    left = left.join(left_slots, "slot", "left_semi").drop("slot")
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"), slot_of("id")).join(right_slots, "slot")
+    right = right.select("b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "right")
+    pairs = pairs.select("a", "b", slot_of("b")).join(right_slots, "slot")
+    pairs = pairs.select("a", "b", F.pmod(F.xxhash64("a"), "shares").cast("int").alias("share"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +195,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 kept.append(100 * shared >= LEAST_PERCENT * (len(one) + len(two) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    joined = pairs.join(texts_of("a", "left"), "a").join(right, ["b", "share"])
+    joined = pairs.join(left, "a").join(right, ["b", "share"])
     return joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
