@@ -122,9 +122,13 @@ def _kernel(k: int, block_entries: int = 4_000_000):
             keep = None
             if "exclude" in part.columns:
                 keep = np.ones(scores.shape, dtype=bool)
-                for row, bought in enumerate(part["exclude"].to_numpy()):
-                    if bought is not None and len(bought):
-                        keep[row] = ~np.isin(ids, np.asarray(bought, dtype=np.int64))
+                lists = [() if bought is None else bought for bought in part["exclude"]]
+                sizes = [len(bought) for bought in lists]
+                if any(sizes):
+                    bought = np.concatenate([np.asarray(some, dtype=np.int64) for some in lists])
+                    at = np.minimum(np.searchsorted(ids, bought), len(ids) - 1)
+                    found = ids[at] == bought
+                    keep[np.repeat(np.arange(len(part)), sizes)[found], at[found]] = False
                 scores = np.where(keep, scores, -np.inf)
             order = top_rows(scores, kk)
             top_scores = np.take_along_axis(scores, order, axis=1)
@@ -296,6 +300,9 @@ def top_k_by_user(
     if users is not None:
         wanted = users.select(F.col("user_id").cast("int").alias("id")).distinct()
         vectors = vectors.join(wanted, "id", "left_semi")
+        if bought is not None:
+            # Only the requested customers' purchases are gathered.
+            bought = bought.join(wanted, F.col("user_id") == F.col("id"), "left_semi")
     return top_k_for(vectors, prepare_candidates(item_factors, candidates, max_items), k, bought)
 
 

@@ -50,16 +50,24 @@ def resent_copies_by_load_day(txns: DataFrame) -> DataFrame:
     number of times cannot pile into one task. Per load day:
     exact repeats = rows - distinct (group, load time) pairs, and
     re-sent copies = distinct (group, load time) pairs - groups first loaded that day.
-    Both inputs are map-side-combined aggregates.
+    Both are map-side-combined aggregates of one shuffle, in which a 128-bit hash
+    stands for a transaction's fields.
     """
     day = F.to_date("loaded_at")
-    per_time = txns.groupBy(*TXN_FIELDS, "loaded_at").agg(F.count(F.lit(1)).alias("c"))
+    # Hashes skip NULLs, so which fields are NULL is hashed too.
+    fields = [*TXN_FIELDS, *(F.col(c).isNull() for c in TXN_FIELDS)]
+    hashed = txns.select(
+        F.xxhash64(*fields).alias("hash"), F.xxhash64(F.lit(1), *fields).alias("second_hash"), "loaded_at"
+    )
+    per_time = hashed.groupBy("hash", "second_hash", "loaded_at").agg(F.count(F.lit(1)).alias("c"))
     times = per_time.groupBy(day.alias("load_day")).agg(
         F.sum("c").alias("rows"), F.count(F.lit(1)).alias("distinct_times")
     )
+    # Every c is positive, but a plan that reads it shares the shuffle with the one above.
+    first = F.min(F.when(F.col("c") > 0, F.col("loaded_at")))
     firsts = (
-        txns.groupBy(*TXN_FIELDS)
-        .agg(F.min("loaded_at").alias("loaded_at"))
+        per_time.groupBy("hash", "second_hash")
+        .agg(first.alias("loaded_at"))
         .groupBy(day.alias("load_day"))
         .agg(F.count(F.lit(1)).alias("firsts"))
     )

@@ -14,15 +14,20 @@ from offerkit.operators import preferences as prefs
 from offerkit.plans.tables import Tables
 from offerkit.session import new_work_dir
 from offerkit.sources.transactions import (
+    ACCEPTED_COLUMNS,
     COMPACT,
-    TRANSACTION_COLUMNS,
     WIDE,
     LineLayout,
     feed_quality,
-    validate_lines,
     lenient_dates,
+    read_sorted_lines,
+    sort_lines,
+    validate_lines,
 )
 
+#: All that preferences need of an accepted line.
+PURCHASE_IDS = ["user_id", "item_id"]
+
 
 def _accepted_lines_sql(table: str, lay: LineLayout) -> str:
     """Equivalent SQL of the line rules for one layout (DuckDB, 1-based lists)."""
@@ -137,32 +142,25 @@ PREFERENCES_FROM_ALL_FEEDS_SQL = _preferences_sql(
 )
 
 
-def stage_lines(lines: DataFrame, layout: LineLayout, path: str) -> tuple[DataFrame, DataFrame]:
+def stage_lines(
+    lines: DataFrame, layout: LineLayout, path: str, keep: list[str] = ACCEPTED_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
     """Validates every line once and writes one table partitioned by ``status``.
 
     Returns (accepted transactions, quarantine) read back from it. Accepted
-    rows keep the typed columns; rejected rows keep their raw text, file,
+    rows have the columns ``keep``; rejected rows keep their raw text, file,
     line number and reason. One scan and one write serve both outputs, and
     the later stages read the written table instead of re-parsing.
     """
-    validated = validate_lines(lines, layout)
-    rejected = F.col("reason").isNotNull()
-    validated.select(
-        *[c for c in validated.columns if c != "line"],
-        F.when(rejected, F.col("line")).alias("line"),
-        F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
-    ).write.mode("errorifexists").partitionBy("status").parquet(path)
-    staged = lines.sparkSession.read.parquet(path)
-    accepted = staged.where(F.col("status") == "accepted").select("line_id", *TRANSACTION_COLUMNS)
-    quarantine = staged.where(F.col("status") == "rejected").select(
-        "line_id", "file_name", "line_no", "reason", "line"
-    )
-    return accepted, quarantine
+    sort_lines(lines, layout, keep).write.mode("errorifexists").partitionBy("status").parquet(path)
+    return read_sorted_lines(lines.sparkSession, path, keep)
 
 
-def accepted_with_quarantine(lines: DataFrame, layout: LineLayout, spark: SparkSession) -> DataFrame:
+def accepted_with_quarantine(
+    lines: DataFrame, layout: LineLayout, spark: SparkSession, keep: list[str] = ACCEPTED_COLUMNS
+) -> DataFrame:
     """Accepted typed lines; the rejected ones are quarantined in the same staged table."""
-    accepted, _ = stage_lines(lines, layout, new_work_dir(spark, f"staged-{layout.name}"))
+    accepted, _ = stage_lines(lines, layout, new_work_dir(spark, f"staged-{layout.name}"), keep)
     return accepted
 
 
@@ -210,25 +208,25 @@ def _line_preferences(txns: DataFrame) -> DataFrame:
 
 def preferences_from_wide_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preferences straight from the wide feed: validate, type, count, normalise."""
-    return _line_preferences(accepted_with_quarantine(Tables(spark, tables_dir).wide_lines(), WIDE, spark))
+    return _line_preferences(accepted_with_quarantine(Tables(spark, tables_dir).wide_lines(), WIDE, spark, PURCHASE_IDS))
 
 
 def preferences_from_compact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preferences straight from the compact feed (LF or CRLF ends)."""
     return _line_preferences(
-        accepted_with_quarantine(Tables(spark, tables_dir).compact_lines(), COMPACT, spark)
+        accepted_with_quarantine(Tables(spark, tables_dir).compact_lines(), COMPACT, spark, PURCHASE_IDS)
     )
 
 
-def accepted_from_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted transactions of both feeds together, each validated in its own layout."""
+def purchases_from_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer and category of the accepted lines of both feeds, each validated in its own layout."""
     tables = Tables(spark, tables_dir)
-    wide = accepted_with_quarantine(tables.wide_lines(), WIDE, spark)
-    compact = accepted_with_quarantine(tables.compact_lines(), COMPACT, spark)
+    wide = accepted_with_quarantine(tables.wide_lines(), WIDE, spark, PURCHASE_IDS)
+    compact = accepted_with_quarantine(tables.compact_lines(), COMPACT, spark, PURCHASE_IDS)
     return wide.unionByName(compact)
 
 
 def preferences_from_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preferences over the union of both feeds' accepted lines."""
-    return _line_preferences(accepted_from_all_feeds(spark, tables_dir))
+    return _line_preferences(purchases_from_all_feeds(spark, tables_dir))
 

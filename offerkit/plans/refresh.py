@@ -33,7 +33,7 @@ from offerkit.operators.scoring import hit_rate_at_k
 from offerkit.operators.selection import evaluate_ranks as run_trials
 from offerkit.operators.selection import fit_best_model as fit_and_select
 from offerkit.operators.split import split_ratings
-from offerkit.plans.feed_jobs import accepted_with_quarantine, stage_lines
+from offerkit.plans.feed_jobs import PURCHASE_IDS, accepted_with_quarantine, stage_lines
 from offerkit.plans.tables import Tables
 from offerkit.session import new_work_dir
 from offerkit.sinks.offers import OffersStore, request_tag
@@ -129,7 +129,7 @@ def refresh_from_files(
             store.ensure_initialized(seed_offers)
         return store.current()
     lines = read_text_lines(spark, transactions)
-    txns, _ = stage_lines(lines, layout_of(layout), f"{run_dir}/staged_lines/{uuid.uuid4().hex}")
+    txns, _ = stage_lines(lines, layout_of(layout), f"{run_dir}/staged_lines/{uuid.uuid4().hex}", PURCHASE_IDS)
     return refresh_offers_run(txns, catalog, requests, store, run_dir, config, run_id, seed_offers)
 
 
@@ -156,7 +156,7 @@ def refresh_offers_from_lines(
     tables = Tables(spark, tables_dir)
     lay = layout_of(layout)
     lines = tables.wide_lines() if lay.name == "wide" else tables.compact_lines()
-    return _refresh_tables(spark, tables, accepted_with_quarantine(lines, lay, spark), config)
+    return _refresh_tables(spark, tables, accepted_with_quarantine(lines, lay, spark, PURCHASE_IDS), config)
 
 
 def refresh_offers_from_wide_files(spark: SparkSession, tables_dir: str) -> DataFrame:

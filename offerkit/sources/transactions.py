@@ -68,6 +68,9 @@ TRANSACTION_COLUMNS = [
 ]
 
 LINE_TABLE_COLUMNS = ["line_id", "file_name", "line_no", "line"]
+LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
+QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "reason", "line"]
+ACCEPTED_COLUMNS = ["line_id", *TRANSACTION_COLUMNS]
 
 
 def layout_of(layout: str | LineLayout) -> LineLayout:
@@ -194,6 +197,33 @@ def rejected_transaction_lines(
     return _settled(validate_lines(lines, layout)).where(F.col("reason").isNotNull()).select(*cols)
 
 
+def sort_lines(lines: DataFrame, layout: str | LineLayout, keep: list[str] = ACCEPTED_COLUMNS) -> DataFrame:
+    """Every line, typed once, with a ``status`` of accepted or rejected to partition a table by.
+
+    Accepted lines have the columns ``keep``. Rejected ones have their raw text, file, line number and
+    reason. ``read_sorted_lines`` reads the two apart. Works on batches and on streams.
+    """
+    rejected = F.col("reason").isNotNull()
+    only_rejected = [c for c in QUARANTINE_COLUMNS if c not in keep]
+    return validate_lines(lines, layout).select(
+        *keep,
+        *(F.when(rejected, F.col(c)).alias(c) for c in only_rejected),
+        F.when(rejected, "rejected").otherwise("accepted").alias("status"),
+    )
+
+
+def read_sorted_lines(
+    spark: SparkSession, path: str, keep: list[str] = ACCEPTED_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted lines and the quarantine of a table that was written from ``sort_lines``."""
+    schema = sort_lines(spark.createDataFrame([], LINE_SCHEMA), WIDE, keep).schema
+    stored = spark.read.schema(schema).parquet(path)
+    return (
+        stored.where(F.col("status") == "accepted").select(*keep),
+        stored.where(F.col("status") == "rejected").select(*QUARANTINE_COLUMNS),
+    )
+
+
 def parse_or_fail(lines: DataFrame, layout: str | LineLayout) -> DataFrame:
     """Typed transactions that raise on the first malformed line, as a strict loader.
 

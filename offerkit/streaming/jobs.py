@@ -29,9 +29,8 @@ from offerkit.operators.preferences import purchase_counts
 from offerkit.operators.ranking import as_offer_rows, label_recommendations, prepare_candidates, top_k_for
 from offerkit.sinks.offers import OffersStore
 from offerkit.sinks.snapshots import SnapshotTable
-from offerkit.sources.transactions import layout_of, parse_transaction_lines, rejected_transaction_lines
+from offerkit.sources.transactions import LINE_SCHEMA, sort_lines
 
-LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
 CARD_TXN_SCHEMA = (
     "user_id BIGINT, last_name STRING, initial STRING, description STRING, amount DOUBLE, vendor STRING, "
     "txn_date DATE, item_id BIGINT, category STRING, loaded_at TIMESTAMP"
@@ -57,30 +56,22 @@ def stream_feed_lines(
     spark: SparkSession,
     source_dir: str,
     layout: str,
-    transactions_dir: str,
-    quarantine_dir: str,
+    lines_dir: str,
     checkpoint: str,
     files_per_trigger: int = 1,
     available_now: bool = True,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Validates and types feed lines as files arrive.
 
-    Two queries over the same arriving files: accepted rows go to
-    ``transactions_dir``, rejected lines with reason and raw text to
-    ``quarantine_dir``. Both use Spark's file sink, whose metadata log makes
-    each batch's output visible exactly once to readers of the folder, even
-    when a batch is retried after a failure. Returns both queries.
+    Each file is read and parsed once. Accepted transactions and rejected
+    lines, with reason and raw text, go to ``lines_dir`` in one write,
+    partitioned by status; ``read_sorted_lines`` reads them apart. Spark's file
+    sink lists the files of finished batches only, so neither side sees a batch
+    twice, or without the other side, even if it is retried after a failure.
     """
-    lay = layout_of(layout)
     lines = _file_stream(spark, source_dir, LINE_SCHEMA, files_per_trigger)
-    outputs = (
-        (parse_transaction_lines(lines, lay), transactions_dir, "accepted"),
-        (rejected_transaction_lines(lines, lay, with_text=True), quarantine_dir, "quarantine"),
-    )
-    return [
-        _run(frame.writeStream.format("parquet").option("path", path), f"{checkpoint}/{name}", available_now)
-        for frame, path, name in outputs
-    ]
+    writer = sort_lines(lines, layout).writeStream.format("parquet").partitionBy("status").option("path", lines_dir)
+    return _run(writer, checkpoint, available_now)
 
 
 def _each_batch(

@@ -202,6 +202,12 @@ def test_staged_lines_keep_both_outputs_from_one_write(spark, scratch):
     # Accepted rows do not carry their raw text.
     raw = spark.read.parquet(f"{scratch}/staged").where("status = 'accepted'").where("line IS NOT NULL")
     assert raw.count() == 0
+    # With only the ids kept, accepted rows hold nothing else.
+    ids, quarantine = stage_lines(table, COMPACT, f"{scratch}/ids", ["user_id", "item_id"])
+    assert sorted(ids.collect()) == sorted(accepted.select("user_id", "item_id").collect())
+    assert {r.line_id: r for r in quarantine.collect()} == rejected
+    stored = spark.read.parquet(f"{scratch}/ids").where("status = 'accepted'")
+    assert stored.where("coalesce(line_id, line_no) IS NOT NULL OR file_name IS NOT NULL").count() == 0
 
 
 def test_dates_and_line_ends_at_the_edges(spark):

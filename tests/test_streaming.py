@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from offerkit.operators import preferences as prefs
 from offerkit.sinks.offers import OffersStore, replace_offers
 from offerkit.operators.ranking import as_offer_rows, label_recommendations, top_k_by_user
 from offerkit.sources.catalog import catalog_from_table
-from offerkit.sources.transactions import COMPACT, parse_transaction_lines, rejected_transaction_lines
+from offerkit.sources.transactions import (
+    COMPACT,
+    parse_transaction_lines,
+    read_sorted_lines,
+    rejected_transaction_lines,
+)
 from offerkit.streaming import jobs
 from tests.fixtures import CATALOG, COMPACT_LINES, ITEM_FACTORS, USER_FACTORS, factor_table, line_table
 
@@ -22,16 +29,29 @@ def test_feed_lines_stream_equals_the_batch_parse(spark, scratch):
     # Three invented feed files arrive one after another.
     for lo, hi in ((0, 6), (6, 12), (12, len(lines))):
         table.where(f"line_id > {lo} AND line_id <= {hi}").coalesce(1).write.mode("append").parquet(landing)
-    out, quarantine, ckpt = f"{scratch}/txns", f"{scratch}/quarantine", f"{scratch}/ckpt"
-    for query in jobs.stream_feed_lines(spark, landing, "compact", out, quarantine, ckpt):
-        query.awaitTermination()
+    out, ckpt = f"{scratch}/lines", f"{scratch}/ckpt"
+    jobs.stream_feed_lines(spark, landing, "compact", out, ckpt).awaitTermination()
     # Running again from the same checkpoint finds nothing new and writes nothing twice.
-    for query in jobs.stream_feed_lines(spark, landing, "compact", out, quarantine, ckpt):
-        query.awaitTermination()
-    got = spark.read.parquet(out)
-    assert rows(got) == rows(parse_transaction_lines(table, COMPACT))
-    rejected = spark.read.parquet(quarantine).select("line_id", "file_name", "line_no", "reason")
-    assert rows(rejected) == rows(rejected_transaction_lines(table, COMPACT))
+    again = jobs.stream_feed_lines(spark, landing, "compact", out, ckpt)
+    again.awaitTermination()
+    assert not any(progress.numInputRows for progress in again.recentProgress)
+    accepted, quarantine = read_sorted_lines(spark, out)
+    assert rows(accepted) == rows(parse_transaction_lines(table, COMPACT))
+    assert rows(quarantine) == rows(rejected_transaction_lines(table, COMPACT, with_text=True))
+
+
+def test_a_retried_batch_of_feed_lines_is_seen_once(spark, scratch):
+    table = line_table(spark, COMPACT_LINES + ["header,row"])
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/lines", f"{scratch}/ckpt"
+    table.coalesce(1).write.parquet(landing)
+    jobs.stream_feed_lines(spark, landing, "compact", out, ckpt).awaitTermination()
+    # A stop before the batch was recorded as done: the next start runs it again.
+    for commit in Path(f"{ckpt}/commits").iterdir():
+        commit.unlink()
+    jobs.stream_feed_lines(spark, landing, "compact", out, ckpt).awaitTermination()
+    accepted, quarantine = read_sorted_lines(spark, out)
+    assert rows(accepted) == rows(parse_transaction_lines(table, COMPACT))
+    assert rows(quarantine) == rows(rejected_transaction_lines(table, COMPACT, with_text=True))
 
 
 def test_offer_request_stream_equals_one_replacement(spark, scratch):
