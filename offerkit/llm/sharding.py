@@ -78,11 +78,15 @@ def interleave_by_source(
     )
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str, id_col: str = "doc_id") -> None:
+def write_shards(
+    docs: DataFrame, placed: DataFrame, path: str, id_col: str = "doc_id", file_bytes: int = 512 << 20
+) -> None:
     """Write the documents to a folder for each shard, in the order of their slots.
 
-    Ids must be unique. The path must not exist yet.
+    A shard is split by ranges of slots into files of about ``file_bytes`` of text, whose names
+    are in the same order. Ids must be unique. The path must not exist yet.
     """
     rows = docs.join(placed.select(id_col, "shard", "slot"), id_col)
-    shards = placed.select("shard").distinct().count()
-    rows.repartition(max(shards, 1), "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    files = max(1, -(-(placed.agg(F.sum("size")).first()[0] or 0) // file_bytes))
+    ranges = rows.repartitionByRange(files, "shard", "slot").sortWithinPartitions("shard", "slot")
+    ranges.write.partitionBy("shard").parquet(path)
