@@ -32,6 +32,7 @@ import json
 import re
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d{8})$")
@@ -84,12 +85,19 @@ class SnapshotTable:
         """Whether there is a file or folder at ``path``."""
         return self._Path(path).getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(self._Path(path))
 
-    def _write(self, path: str, content: dict) -> None:
-        out = self._fs.create(self._Path(path), False)
+    def _create(self, path: str, content: dict) -> bool:
+        """Writes a new small file; returns False if there is one already, perhaps since a moment ago."""
+        try:
+            out = self._fs.create(self._Path(path), False)
+        except Py4JJavaError:
+            if self._fs.exists(self._Path(path)):
+                return False
+            raise
         try:
             out.write(bytearray(json.dumps(content).encode("utf-8")))
         finally:
             out.close()
+        return True
 
     def _read(self, path: str) -> dict:
         stream = self._fs.open(self._Path(path))
@@ -99,9 +107,9 @@ class SnapshotTable:
             stream.close()
 
     def _mark(self, claim: dict) -> None:
+        # A reader and the writer may both do this; the file says the same whoever comes first.
         marker = f"{self._dir(claim['version'])}/{MARKER}{tag_key(claim['tag'])}"
-        if not self._fs.exists(self._Path(marker)):
-            self._write(marker, {"tag": claim["tag"], "base": claim["base"]})
+        self._create(marker, {"tag": claim["tag"], "base": claim["base"]})
 
     def committed(self) -> list[int]:
         done = sorted(self._markers())
@@ -135,13 +143,14 @@ class SnapshotTable:
     def _new_version(self) -> int:
         """A number that no other run uses."""
         version = max(self._all_versions(), default=0) + 1
-        self._write(f"{self._dir(version)}/_OWNED", {})
+        while not self._create(f"{self._dir(version)}/_OWNED", {}):
+            version += 1
         return version
 
     def _commit(self, version: int, tag: str, base: int) -> None:
         claim = {"version": version, "tag": tag, "base": base}
         ready, taken = f"{self._dir(version)}/_READY", self._Path(f"{self.root}/_NEXT_{base:08d}")
-        self._write(ready, claim)
+        self._create(ready, claim)
         if self._fs.exists(taken) or not self._fs.rename(self._Path(ready), taken):
             raise StaleBase(f"snapshot {base} of {self.root} already has a successor")
         self._mark(claim)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
 from offerkit.sinks.files import read_preferences_csv, write_preferences_csv
@@ -43,6 +45,17 @@ def test_a_claimed_snapshot_without_its_marker_is_finished(spark, scratch):
     assert table.read().count() == 2
 
 
+def test_a_marker_or_number_that_another_run_just_took_is_no_error(spark, scratch):
+    table, other = (SnapshotTable(spark, f"{scratch}/t") for _ in range(2))
+    version = table.publish(spark.range(1), "first")
+    # A reader that saw the claim before its marker writes the marker as well.
+    other._mark({"version": version, "tag": "first", "base": 0})
+    assert table.committed() == [version]
+    # Both runs listed the versions at the same moment.
+    with patch.object(SnapshotTable, "_all_versions", return_value=[version]):
+        assert [table._new_version(), other._new_version()] == [version + 1, version + 2]
+
+
 def test_offers_appended_during_a_replacement_stay(spark, scratch):
     store = OffersStore(spark, f"{scratch}/offers")
     store.ensure_initialized(spark.createDataFrame([(1, "OLD", 0.5)], OFFER_SCHEMA))
