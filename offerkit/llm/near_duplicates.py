@@ -31,7 +31,9 @@ LEAST_PERCENT = 75
 #: Sketches of a document in each of its two bands. At the least similarity, each is
 #: shared with a chance of two fifths; that none is has a chance below 1 in 10 million.
 SKETCHES = 32
-#: Rows of the table that sorts out documents without candidates before their texts are sent.
+#: Bits of the bitmap that sorts out rows without a partner before a join sends them: 16 MB at any size.
+BITMAP_BITS = 1 << 27
+#: Rows, at most, of the table of documents that are in very many pairs.
 SLOTS = 1 << 18
 SLICE_BYTES = 2 << 20
 #: Bits of a whole set's sketch.
@@ -167,24 +169,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
 
+def _with_partner(rows: DataFrame, key: str, partners: DataFrame) -> DataFrame:
+    """The rows whose key is in the only column of ``partners``, and a few others, found without a shuffle of the rows.
+
+    The keys set bits of a bitmap that every task gets. The more keys there are,
+    the more other rows pass, so a join must follow.
+    """
+
+    def place(column: str) -> list[Column]:
+        slot = F.pmod(F.xxhash64(column), F.lit(BITMAP_BITS))
+        return [F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit")]
+
+    # Bits are sent instead of the bitmaps of all tasks, which may be larger than the rows.
+    marks = partners.select(*place(partners.columns[0])).repartition("bucket")
+    marks = marks.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    placed = rows.select("*", *place(key)).join(F.broadcast(marks), "bucket")
+    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return placed.filter(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar, compared in full."""
 
     def slot_of(side: str) -> Column:
         return F.pmod(F.xxhash64(side), F.lit(SLOTS)).alias("slot")
 
-    # Texts are only sent if their slot has a document of a pair. One document may be in very many pairs, so the
-    # texts of its slot go to as many tasks as these need. Both tables have SLOTS rows at most.
-    left_slots = F.broadcast(pairs.select(slot_of("a")).distinct())
-    met = pairs.groupBy("b").agg(F.count("*").alias("met"))
-    right_slots = F.broadcast(met.groupBy(slot_of("b")).agg(F.ceil(F.max("met") / MOST_PAIRS).cast("int").alias("shares")))
+    # One document may be in very many pairs, so its text goes to as many tasks as these need.
+    met = pairs.groupBy("b").agg(F.count("*").alias("met")).filter(F.col("met") > MOST_PAIRS)
+    busy = F.broadcast(met.groupBy(slot_of("b")).agg(F.ceil(F.max("met") / MOST_PAIRS).cast("int").alias("shares")))
+    shares = F.coalesce("shares", F.lit(1))
 
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"), slot_of("id"))
-    left = left.join(left_slots, "slot", "left_semi").drop("slot")
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"), slot_of("id")).join(right_slots, "slot")
-    right = right.select("b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "right")
-    pairs = pairs.select("a", "b", slot_of("b")).join(right_slots, "slot")
-    pairs = pairs.select("a", "b", F.pmod(F.xxhash64("a"), "shares").cast("int").alias("share"))
+    left = _with_partner(texts, "id", pairs.select("a")).select(F.col("id").alias("a"), F.col("text").alias("left"))
+    right = _with_partner(texts, "id", pairs.select("b")).select("*", slot_of("id")).join(busy, "slot", "left")
+    right = right.select(
+        F.col("id").alias("b"), F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), F.col("text").alias("right")
+    )
+    pairs = pairs.select("a", "b", slot_of("b")).join(busy, "slot", "left")
+    pairs = pairs.select("a", "b", F.pmod(F.xxhash64("a"), shares).cast("int").alias("share"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,7 +223,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _possible_pairs(placed: DataFrame, parities: DataFrame) -> DataFrame:
     """Pairs (a, b) of one sketch that are in different components and may be similar by their parity.
 
-    ``placed`` has columns sketch, id, n and component, ``parities`` id and parity.
+    ``placed`` has columns sketch, id and component, ``parities`` id, n and parity.
     Sketches whose documents are all in one component have nothing to compare. In the
     others, most documents tend to be in the first one. These are settled among
     each other, so only the outsiders are compared with all. Both are dealt to
@@ -270,10 +291,6 @@ def _possible_pairs(placed: DataFrame, parities: DataFrame) -> DataFrame:
     return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
-def _close_in_size(n: Column, other: Column) -> Column:
-    return 100 * F.least(n, other) >= LEAST_PERCENT * F.greatest(n, other)
-
-
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group the documents whose shingle sets have a similarity of 0.75 or more, directly or through others.
 
@@ -289,27 +306,28 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     digest = ["n", "first", "second"]
     filled = measured.filter("n > 0 AND id IS NOT NULL")
-    classes = filled.groupBy(*digest).agg(F.min("id").alias("least"))
-    # The sketches of one document of each class.
-    firsts = filled.join(classes.withColumnRenamed("least", "id"), [*digest, "id"]).dropDuplicates(["id"])
-    sketched = firsts.select("id", "n", F.explode("sketches").alias("sketch"))
-    pivots = sketched.groupBy("sketch").agg(F.min(F.struct("id", "n")).alias("pivot"), F.count("*").alias("docs"))
-    shared = sketched.join(pivots.filter("docs > 1"), "sketch").checkpoint()
-
-    apart = (F.col("id") != F.col("pivot.id")) & _close_in_size(F.col("n"), F.col("pivot.n"))
-    tried = shared.filter(apart).select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
+    # Equal sets have equal sketches, so those of any one will do.
+    firsts = filled.groupBy(*digest).agg(
+        F.min("id").alias("id"), F.any_value("sketches").alias("sketches"), F.any_value("parity").alias("parity")
+    )
+    sketched = firsts.select("id", F.explode("sketches").alias("sketch"))
+    pivots = sketched.groupBy("sketch").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
+    shared = sketched.join(pivots.filter("pivot < last"), "sketch").checkpoint()
+
+    # Each document is compared with the pivot that it meets most often. Others come later, if they are still apart.
+    tried = shared.filter("id <> pivot").groupBy(F.col("id").alias("a")).agg(F.mode("pivot", True).alias("b")).checkpoint()
     links = _similar(tried, rows).checkpoint()
     groups = connected_components(links)
 
     # What is not with its pivot may still be similar to another document of the same sketch.
-    placed = shared.select("sketch", "id", "n").join(groups, "id", "left")
+    placed = shared.select("sketch", "id").join(groups, "id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "id"))
-    rest = _possible_pairs(placed, firsts.select("id", "parity")).join(tried, ["a", "b"], "left_anti").checkpoint()
+    rest = _possible_pairs(placed, firsts.select("id", "n", "parity")).join(tried, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
         groups = connected_components(links.unionByName(_similar(rest, rows)))
 
-    members = classes.join(groups.withColumnRenamed("id", "least"), "least", "left")
-    members = members.select(*digest, F.coalesce("component", "least").alias("component"))
+    classes = filled.groupBy(*digest).agg(F.min("id").alias("id"))
+    members = classes.join(groups, "id", "left").select(*digest, F.coalesce("component", "id").alias("component"))
     return measured.select("id", *digest).join(members, digest, "left").select(
         F.col("id").cast(docs.schema[id_col].dataType).alias(id_col),
         F.col("n").alias("n_shingles"),
