@@ -27,8 +27,8 @@ class OfferConfig:
     # Items bought only by this customer are never candidates.
     ignore_user: int = 0
     exclude_purchased: bool = False
-    # ALS block counts. The fitted factors depend on them, so they never follow
-    # the data; set them for the cluster, a few million ratings a block.
+    # ALS block counts, for catalogs of more than 5,000 items. The fitted factors depend on
+    # them, so they never follow the data; set them for the cluster, a few million ratings a block.
     num_user_blocks: int = 8
     num_item_blocks: int = 8
     checkpoint_interval: int = 5

@@ -4,18 +4,25 @@ A rated pair has target 1 and confidence ``1 + alpha * rating``; every other
 pair has target 0 and confidence 1. The penalty on each vector is
 ``reg * (number of ratings of that id)``, as in Spark's ALS.
 
-``train_als`` fits Spark ML's ALS with every setting pinned (Spark's defaults
-differ). ``solve_half_step`` is one exact alternating half step built from
-Spark aggregates: the fixed side's Gram matrix is a global sum, each solved
-id's normal equations are a grouped sum of fixed-size columns (combined
-map-side, so a very active customer costs one partial row per task), and
+Customers are many and categories few. So the ratings are gathered once by
+customer and stay where they are, and every sweep sends the category vectors to
+them: each task solves its customers and returns one row of sums for each
+category. No customer's vector is shuffled while a model is trained. A catalog of more than
+SHORT_CATALOG items is trained by Spark ML's ALS, with every setting pinned
+(Spark's defaults differ), and its half steps are built from Spark aggregates:
+each solved id's normal equations are a grouped sum of fixed-size columns, and
 only the final small solves run in a vectorised pandas UDF.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +34,12 @@ from offerkit.session import shared_dir
 from offerkit.sinks.snapshots import SnapshotTable
 
 
+#: Most item vectors that are sent to every task; each task returns as many rows of sums.
+SHORT_CATALOG = 5_000
+#: Ratings that a task works on at a time.
+RATINGS_AT_ONCE = 1 << 14
+
+
 class EmptyRatings(ValueError):
     """Training was asked for on an empty ratings table."""
 
@@ -53,22 +66,45 @@ def als_estimator(
     ).setPredictionCol("score")
 
 
-def train_als(ratings: DataFrame, rank: int, config: OfferConfig = DEFAULT_CONFIG) -> ALSModel:
+@dataclass
+class TrainedFactors:
+    """The vectors of a trained model, named as in Spark's ALSModel."""
+
+    userFactors: DataFrame
+    itemFactors: DataFrame
+
+
+def train_als(ratings: DataFrame, rank: int, config: OfferConfig = DEFAULT_CONFIG) -> TrainedFactors | ALSModel:
     """Fits implicit ALS at ``rank``; fails clearly on empty ratings.
 
-    Block counts are settings and don't follow the data, so growing data leaves
-    the factors comparable. ``ratings`` should be persisted or
-    written by the caller when it is fitted more than once. The checkpoint
-    interval cuts the factor lineage into the session's shared folder.
+    The start is random, from ``config.seed`` and the item ids, so the factors don't
+    follow the partitioning. The last step solves the users against the returned
+    item vectors. Block counts matter only above SHORT_CATALOG items; they are settings and
+    don't follow the data either. ``ratings`` should be persisted or written by
+    the caller when it is fitted more than once.
     """
-    if ratings.isEmpty():
-        raise EmptyRatings("no preference ratings to train on")
     shared_dir(ratings.sparkSession)
-    estimator = als_estimator(rank, config, config.num_user_blocks, config.num_item_blocks)
-    return estimator.fit(ratings.select("user_id", "item_id", "rating"))
-
-
-def model_factors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
+    ratings = ratings.select("user_id", "item_id", "rating")
+    ids = _short_ids(ratings)
+    if ids is None:
+        return als_estimator(rank, config, config.num_user_blocks, config.num_item_blocks).fit(ratings)
+    if not len(ids):
+        raise EmptyRatings("no preference ratings to train on")
+    vectors = np.random.default_rng(config.seed).normal(size=(len(ids), rank))
+    items = ItemVectors(ids, vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    rated = rated_by_user(ratings).persist()
+    try:
+        for _ in range(config.max_iter):
+            items, _ = _sweep(rated, items, config.reg_param, config.alpha)
+        items = ItemVectors(items.ids, items.vectors.astype(np.float32).astype(np.float64))
+        users = _solve_users(rated, items, config.reg_param, config.alpha)
+        users = users.select("id", F.col("features").cast("array<float>").alias("features")).checkpoint()
+    finally:
+        rated.unpersist()
+    return TrainedFactors(users, items.table(ratings.sparkSession, "float"))
+
+
+def model_factors(model: TrainedFactors | ALSModel) -> tuple[DataFrame, DataFrame]:
     """The fitted (user_factors, item_factors) tables: id INT, features ARRAY<FLOAT>."""
     return model.userFactors, model.itemFactors
 
@@ -113,6 +149,146 @@ def _factor_tables(spark: SparkSession, path: str) -> tuple[SnapshotTable, Snaps
     return SnapshotTable(spark, f"{path}/user_factors"), SnapshotTable(spark, f"{path}/item_factors")
 
 
+@dataclass
+class ItemVectors:
+    """The vectors of a short catalog: ascending ids, and a row for each."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+
+    def table(self, spark: SparkSession, kind: str = "double") -> DataFrame:
+        rows = list(zip(self.ids.tolist(), self.vectors.tolist(), strict=True))
+        return spark.createDataFrame(rows, f"id INT, features ARRAY<{kind}>")
+
+
+def _short_ids(ratings: DataFrame) -> np.ndarray | None:
+    """The ids of the rated items in ascending order; None if there are more than SHORT_CATALOG."""
+    rows = ratings.select("item_id").where("item_id IS NOT NULL").distinct().limit(SHORT_CATALOG + 1).collect()
+    return None if len(rows) > SHORT_CATALOG else np.array(sorted(r["item_id"] for r in rows), np.int64)
+
+
+def _short_vectors(factors: DataFrame) -> ItemVectors | None:
+    """The vectors, if there are at most SHORT_CATALOG and no id has two."""
+    rows = factors.select(F.col("id").cast("int"), F.col("features").cast("array<double>")).limit(SHORT_CATALOG + 1).collect()
+    vectors = {r["id"]: r["features"] for r in rows if r["id"] is not None}
+    if not rows or len(vectors) < len(rows) or len(rows) > SHORT_CATALOG:
+        return None
+    ids = sorted(vectors)
+    return ItemVectors(np.array(ids, np.int64), np.array([vectors[i] for i in ids], np.float64))
+
+
+def rated_by_user(ratings: DataFrame) -> DataFrame:
+    """One row per user: user_id, and the items and ratings as two lists, which the catalog bounds."""
+    pairs = F.collect_list(F.struct("item_id", F.col("rating").cast("double").alias("rating"))).alias("rated")
+    lists = ratings.where("item_id IS NOT NULL").groupBy("user_id").agg(pairs)
+    return lists.select(
+        F.col("user_id").cast("int").alias("id"),
+        F.col("rated.item_id").cast("array<int>").alias("items"),
+        F.col("rated.rating").alias("ratings"),
+    )
+
+
+def _user_solver(items: ItemVectors, reg: float, alpha: float, most: int = RATINGS_AT_ONCE) -> Callable:
+    """A function that solves a batch of users, as of rated_by_user, against the item vectors.
+
+    It yields a few users at a time: which rows of the batch these are, how many items with a vector each
+    has (without any, a user's vector is zero), their vectors, and for each of their ratings the row, item and alpha * rating.
+    """
+    ids, vectors = items.ids, items.vectors
+    rank = vectors.shape[1]
+    rows, cols = np.triu_indices(rank)
+    products, gram, eye = vectors[:, rows] * vectors[:, cols], vectors.T @ vectors, np.eye(rank)
+
+    def solve(batch: pa.RecordBatch) -> Iterator[tuple]:
+        sizes = pc.list_value_length(batch["items"]).to_numpy(zero_copy_only=False)
+        bought = batch["items"].flatten().to_numpy(zero_copy_only=False)
+        weights = alpha * batch["ratings"].flatten().to_numpy(zero_copy_only=False)
+        ends, first = np.cumsum(sizes), 0
+        while first < len(sizes):
+            begin = ends[first] - sizes[first]
+            last = max(first + 1, int(np.searchsorted(ends, begin + most, "right")))
+            part, starts = slice(begin, ends[last - 1]), ends[first:last] - sizes[first:last] - begin
+            weight, wanted = weights[part], bought[part]
+            at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+            known = (ids[at] == wanted).astype(np.float64)
+            n = np.add.reduceat(known, starts)
+            upper = np.add.reduceat(products[at] * (known * weight)[:, None], starts)
+            right = np.add.reduceat(vectors[at] * (known * (1 + weight))[:, None], starts)
+            left = np.empty((last - first, rank, rank))
+            left[:, rows, cols] = left[:, cols, rows] = upper
+            left += gram + (reg * np.maximum(n, 1))[:, None, None] * eye
+            found = np.linalg.solve(left, right[:, :, None])[:, :, 0]
+            yield slice(first, last), n, found, np.repeat(np.arange(last - first), sizes[first:last]), wanted, weight
+            first = last
+
+    return solve
+
+
+def _solve_users(rated: DataFrame, items: ItemVectors, reg: float, alpha: float, turn: np.ndarray | None = None) -> DataFrame:
+    """id and features of all users with a known item, multiplied by the matrix ``turn`` if there is one."""
+    solve = _user_solver(items, reg, alpha)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, n, users, *_ in solve(batch):
+                users = users[n > 0] if turn is None else users[n > 0] @ turn
+                ids = batch["id"][part].filter(pa.array(n > 0))
+                ends = pa.array(np.arange(len(users) + 1) * users.shape[1], pa.int32())
+                features = pa.ListArray.from_arrays(ends, pa.array(users.ravel()))
+                yield pa.RecordBatch.from_arrays([ids, features], names=["id", "features"])
+
+    return rated.mapInArrow(run, "id INT, features ARRAY<DOUBLE>")
+
+
+def _sweep(rated: DataFrame, items: ItemVectors, reg: float, alpha: float) -> tuple[ItemVectors, float]:
+    """Solves all users, then all items they rated; returns the item vectors and the objective (see implicit_objective).
+
+    A task adds up, for each item, what the normal equations need of its users, and
+    in a row without an item the users' Gram matrix and penalty.
+    """
+    rank = items.vectors.shape[1]
+    rows, cols = np.triu_indices(rank)
+    solve, size = _user_solver(items, reg, alpha), len(rows)
+    names = [f"s{k}" for k in range(size + rank + 2)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sums = np.zeros(0, np.int64), np.zeros((0, len(names)))
+        overall = np.zeros((1, len(names)))
+        for batch in batches:
+            for _, n, users, who, wanted, weight in solve(batch):
+                users[n == 0] = 0
+                squares = users[:, rows] * users[:, cols]
+                overall[0, :size] += squares.sum(axis=0)
+                overall[0, -1] += reg * (n * (users**2).sum(axis=1)).sum()
+                order = np.argsort(wanted, kind="stable")
+                order = order[n[who[order]] > 0]
+                if not len(order):
+                    continue
+                who, wanted, weight = who[order], wanted[order], weight[order, None]
+                starts = np.flatnonzero(np.append(True, wanted[1:] != wanted[:-1]))
+                parts = squares[who] * weight, users[who] * (1 + weight), np.ones_like(weight), 1 + weight
+                added = np.concatenate([np.add.reduceat(p, starts) for p in parts], axis=1)
+                new = np.setdiff1d(wanted[starts], ids)
+                if len(new):
+                    both = np.concatenate([ids, new])
+                    order = np.argsort(both)
+                    ids, sums = both[order], np.concatenate([sums, np.zeros((len(new), len(names)))])[order]
+                sums[np.searchsorted(ids, wanted[starts])] += added
+        item = pa.array([*ids.tolist(), None], pa.int32())
+        yield pa.RecordBatch.from_arrays([item, *map(pa.array, np.concatenate([sums, overall]).T.copy())], names=["item", *names])
+
+    parts = rated.mapInArrow(run, ", ".join(["item INT", *(f"{name} DOUBLE" for name in names)]))
+    found = parts.groupBy("item").agg(*(F.sum(name).alias(name) for name in names)).collect()
+    overall = np.array([r[1:] for r in found if r["item"] is None]).reshape(-1, len(names)).sum(axis=0)
+    found = sorted((r for r in found if r["item"] is not None), key=lambda r: r["item"])
+    sums = np.array([r[1:] for r in found], np.float64).reshape(-1, len(names))
+    right, n = sums[:, size : size + rank], sums[:, -2]
+    left = _symmetric(sums[:, :size] + overall[:size], rank) + (reg * n)[:, None, None] * np.eye(rank)
+    vectors = np.linalg.solve(left, right[:, :, None])[:, :, 0]
+    fit = sums[:, -1] - 2 * (vectors * right).sum(axis=1) + np.einsum("ni,nij,nj->n", vectors, left, vectors)
+    return ItemVectors(np.array([r["item"] for r in found], np.int64), vectors), float(fit.sum() + overall[-1])
+
+
 def _upper(rank: int) -> list[tuple[int, int]]:
     return [(a, b) for a in range(rank) for b in range(a, rank)]
 
@@ -176,8 +352,9 @@ def solve_half_step(
     For every id ``u`` of ``solve_for`` ('user' or 'item'), x solves
     ``(F'F + Fu' diag(alpha r) Fu + reg n I) x = Fu' (1 + alpha r)`` where F holds all
     fixed vectors, Fu those of the ``n`` ids u rated and r the ratings.
-    The per-id sums are one grouped aggregate over fixed-size columns,
-    combined map-side, so a very active id costs one partial row per task.
+    A short catalog's vectors are sent to the users' ratings. Otherwise the per-id sums
+    are one grouped aggregate over fixed-size columns, combined map-side, so a very
+    active id costs one partial row per task.
     Returns ``id INT, features ARRAY<DOUBLE>``.
     """
     if solve_for == "user":
@@ -276,7 +453,7 @@ def alternating_sweeps(
     fewer than ``rank`` dimensions, rounding would lead out of the span, and each
     sweep would multiply that error. So the sweeps run in coordinates of the span.
 
-    Each sweep's factors are checkpointed to the shared folder, so lineage
+    Of a long catalog, each sweep's factors are checkpointed to the shared folder, so lineage
     stays one sweep long and a lost executor recomputes at most one sweep.
     Returns (user_factors, item_factors, objective after each sweep).
     """

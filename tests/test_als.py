@@ -208,3 +208,16 @@ def test_a_single_rating_that_is_held_out_still_gives_a_model(spark):
     trials = [tuple(r) for r in fitted.trials.orderBy("trial").collect()]
     assert trials == [(1, 2, 0, None, True), (2, 3, 0, None, False)]
     assert fitted.user_factors.count() == 1
+
+
+def test_factors_of_a_short_catalog_depend_on_neither_blocks_nor_partitions(spark):
+    ratings, _ = planted_ratings(spark)
+    found = []
+    for blocks in (1, 3):
+        config = OfferConfig(num_user_blocks=blocks, num_item_blocks=blocks)
+        sides = model_factors(train_als(ratings.repartition(blocks), 2, config))
+        found.append([{r.id: r.features for r in side.collect()} for side in sides])
+    for one, other in zip(*found):
+        assert one.keys() == other.keys()
+        for key in one:
+            np.testing.assert_allclose(one[key], other[key], rtol=1e-4, atol=1e-5)
