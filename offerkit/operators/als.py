@@ -439,6 +439,24 @@ def _times(factors: DataFrame, matrix: np.ndarray) -> DataFrame:
     return factors.select(F.col("id").cast("int").alias("id"), F.array(*[dot(vector, c) for c in columns]).alias("features"))
 
 
+def _short_sweeps(
+    ratings: DataFrame, start: ItemVectors, sweeps: int, reg: float, alpha: float
+) -> tuple[DataFrame, DataFrame, list[float]]:
+    """alternating_sweeps for a short catalog."""
+    basis = _span(start.vectors.T @ start.vectors)
+    items, history = ItemVectors(start.ids, start.vectors @ basis), []
+    rated = rated_by_user(ratings).persist()
+    try:
+        for _ in range(sweeps):
+            before = items
+            items, objective = _sweep(rated, before, reg, alpha)
+            history.append(objective)
+        users = _solve_users(rated, before, reg, alpha, basis.T).checkpoint()
+    finally:
+        rated.unpersist()
+    return users, ItemVectors(items.ids, items.vectors @ basis.T).table(ratings.sparkSession), history
+
+
 def alternating_sweeps(
     ratings: DataFrame,
     start_item_factors: DataFrame,
@@ -458,6 +476,9 @@ def alternating_sweeps(
     Returns (user_factors, item_factors, objective after each sweep).
     """
     shared_dir(ratings.sparkSession)
+    start = _short_vectors(start_item_factors) if sweeps else None
+    if start is not None and _short_ids(ratings) is not None:
+        return _short_sweeps(ratings, start, sweeps, reg, alpha)
     basis = _span(gram_matrix(start_item_factors, rank))
     size = basis.shape[1]
     items = _times(start_item_factors, basis)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from offerkit.config import OfferConfig
+from offerkit.operators import als
 from offerkit.operators.als import (
     EmptyRatings,
     alternating_sweeps,
@@ -221,3 +222,20 @@ def test_factors_of_a_short_catalog_depend_on_neither_blocks_nor_partitions(spar
         assert one.keys() == other.keys()
         for key in one:
             np.testing.assert_allclose(one[key], other[key], rtol=1e-4, atol=1e-5)
+
+
+def test_sweeps_of_short_and_long_catalogs_agree(spark, monkeypatch):
+    ratings, _ = planted_ratings(spark)
+    vectors = np.random.default_rng(5).normal(size=(20, 2))
+    start = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "id INT, features ARRAY<DOUBLE>")
+    found = []
+    for most in (20, 19):
+        monkeypatch.setattr(als, "SHORT_CATALOG", most)
+        users, items, history = alternating_sweeps(ratings, start, 2, sweeps=2)
+        found.append(([{r.id: r.features for r in side.collect()} for side in (users, items)], history))
+    (short, objectives), (long, expected) = found
+    np.testing.assert_allclose(objectives, expected, rtol=1e-9)
+    for one, other in zip(short, long):
+        assert one.keys() == other.keys()
+        for key in one:
+            np.testing.assert_allclose(one[key], other[key], rtol=1e-9, atol=1e-9)
