@@ -363,6 +363,9 @@ def solve_half_step(
         key, other = "item_id", "user_id"
     else:
         raise ValueError("solve_for must be 'user' or 'item'")
+    short = _short_vectors(fixed) if solve_for == "user" else None
+    if short is not None:
+        return _solve_users(rated_by_user(ratings), short, reg, alpha)
     gram = gram_matrix(fixed, rank)
     vec = fixed.select(F.col("id").cast("int").alias(other), F.col("features").cast("array<double>").alias("f"))
     pairs = _upper(rank)

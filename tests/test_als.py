@@ -239,3 +239,16 @@ def test_sweeps_of_short_and_long_catalogs_agree(spark, monkeypatch):
         assert one.keys() == other.keys()
         for key in one:
             np.testing.assert_allclose(one[key], other[key], rtol=1e-9, atol=1e-9)
+
+
+def test_users_are_solved_where_their_ratings_are(spark):
+    rows = [(1, 1, 0.5), (1, 2, 1.0), (2, 3, 1.0), (None, 2, 1.0)]  # item 3 has no vector
+    ratings = spark.createDataFrame(rows, "user_id INT, item_id INT, rating DOUBLE")
+    items = {1: np.array([1.0, 0.5]), 2: np.array([-0.5, 2.0])}
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in items.items()], "id INT, features ARRAY<DOUBLE>")
+    solved = solve_half_step(ratings, frame, "user", 2)
+    assert "Join" not in solved._jdf.queryExecution().optimizedPlan().toString()
+    found = {r.id: r.features for r in solved.collect()}
+    assert found.keys() == {1, None}
+    want = normal_equation_solution(rows[:2], items, "user", 2)
+    np.testing.assert_allclose(found[1], want[1], rtol=1e-9)
