@@ -278,7 +278,7 @@ def _sweep(rated: DataFrame, items: ItemVectors, reg: float, alpha: float) -> tu
         yield pa.RecordBatch.from_arrays([item, *map(pa.array, np.concatenate([sums, overall]).T.copy())], names=["item", *names])
 
     parts = rated.mapInArrow(run, ", ".join(["item INT", *(f"{name} DOUBLE" for name in names)]))
-    found = parts.groupBy("item").agg(*(F.sum(name).alias(name) for name in names)).collect()
+    found = parts.groupBy("item").sum(*names).collect()
     overall = np.array([r[1:] for r in found if r["item"] is None]).reshape(-1, len(names)).sum(axis=0)
     found = sorted((r for r in found if r["item"] is not None), key=lambda r: r["item"])
     sums = np.array([r[1:] for r in found], np.float64).reshape(-1, len(names))
