@@ -189,6 +189,14 @@ class CandidateVectors:
     limit: int
 
 
+def candidate_factors(item_factors: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+    """item_id and features of the candidates, or of all items."""
+    items = item_factors.select(F.col("id").cast("int").alias("item_id"), "features")
+    if candidates is None:
+        return items
+    return items.join(candidates.select(F.col("item_id").cast("int")).distinct(), "item_id", "left_semi")
+
+
 def prepare_candidates(
     item_factors: DataFrame, candidates: DataFrame | None = None, max_items: int = 500_000
 ) -> CandidateVectors:
@@ -197,10 +205,7 @@ def prepare_candidates(
     The candidate set is small but may take a full scan to find, so it is
     kept for the size check and the collect.
     """
-    items = item_factors.select(F.col("id").cast("int").alias("item_id"), "features")
-    if candidates is not None:
-        items = items.join(candidates.select(F.col("item_id").cast("int")).distinct(), "item_id", "left_semi")
-    items = items.persist()
+    items = candidate_factors(item_factors, candidates).persist()
     try:
         n = items.count()
         if n > max_items:

@@ -117,6 +117,24 @@ def test_long_catalogs_beyond_the_bound_and_few_items(spark):
     assert top_k_of_long_catalog(users, items.limit(0)).count() == 0
 
 
+def test_a_catalog_sent_in_bands_is_compared_as_one(spark):
+    pick = np.random.default_rng(4)
+    items = {i: (pick.normal(size=RANK) / (1 + i % 7)).tolist() for i in range(300)}
+    # Equal once rounded, though the later item's score is a little higher.
+    items[20], items[250] = [9.0, 0.0, 0.0], [9.0 + 4e-15, 0.0, 0.0]
+    users = {u: pick.normal(size=RANK).tolist() for u in range(30)} | {30: [1.0, 0.0, 0.0], 31: [0.0] * RANK}
+    frames = factor_table(spark, list(users.items())), factor_table(spark, list(items.items()))
+    ids, matrix = np.array(list(items)), np.array(list(items.values()))
+    expected = {}
+    for user, vector in users.items():
+        best = np.lexsort((ids, -np.round(matrix @ np.array(vector), 12)))[:10]
+        expected |= {(user, position): int(item) for position, item in enumerate(best, 1)}
+    for most in (1_000, 40):
+        found = top_k_of_long_catalog(*frames, max_items=most).collect()
+        assert {(r["user_id"], r["position"]): r["item_id"] for r in found} == expected
+        assert len(found) == len(expected)
+
+
 def test_parts_add_up_to_the_score(spark):
     items, rows = vectors(range(12), 3), purchases(30, 14)
     frame = factor_table(spark, list(items.items()))
