@@ -94,3 +94,19 @@ def test_pairs_are_found_in_whatever_blocks_they_lie(spark, monkeypatch):
             if component[a] != component[b] and 175 * apart <= 25 * 1_400:
                 expected.add((a, b))
     assert found == expected and expected
+
+
+def test_closest_pairs_connect_a_group_without_listing_all_its_pairs(spark):
+    pick = random.Random(7)
+    # Of one sketch: two sets of 40 documents, made up here, all similar within a set; a few belong together already.
+    base = [bytes(pick.randrange(256) for _ in range(256)) for _ in range(2)]
+    parity = {i: bytearray(b ^ (pick.random() < 0.1) for b in base[i % 2]) for i in range(80)}
+    component = {i: i % 2 if i < 10 else i for i in range(80)}
+    placed = spark.createDataFrame([(5, i, c) for i, c in component.items()], "sketch long, id long, component long")
+    parities = spark.createDataFrame([(i, 700, p) for i, p in parity.items()], "id long, n long, parity binary")
+    pairs = near_duplicates._possible_pairs(placed, parities, closest=True).collect()
+    assert len(pairs) <= 2 * 80
+    known = spark.createDataFrame([(i, c) for i, c in component.items() if i != c], "a long, b long")
+    links = known.union(spark.createDataFrame(pairs, "a long, b long"))
+    groups = {r["id"]: r["component"] for r in near_duplicates.connected_components(links).collect()}
+    assert groups == {i: i % 2 for i in range(2, 80)}
