@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from offerkit.llm import near_duplicates, packing, quality_rules
+from offerkit.llm import language_model, near_duplicates, packing, quality_rules
 from offerkit.llm.queries import tokenizer_file
 
 
@@ -110,3 +110,10 @@ def test_closest_pairs_connect_a_group_without_listing_all_its_pairs(spark):
     links = known.union(spark.createDataFrame(pairs, "a long, b long"))
     groups = {r["id"]: r["component"] for r in near_duplicates.connected_components(links).collect()}
     assert groups == {i: i % 2 for i in range(2, 80)}
+
+
+def test_contexts_of_a_level_are_sent_once(spark, capsys):
+    schema = "block int, context long, following int, n long, chance double, gained double"
+    counted = spark.createDataFrame([(0, 1, 97, 2, 0.5, 0.0), (1, 1, 98, 1, 0.25, 0.0)], schema)
+    language_model._longer_chances(counted).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
