@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +119,26 @@ def test_contexts_of_a_level_are_sent_once(spark, capsys):
     counted = spark.createDataFrame([(0, 1, 97, 2, 0.5, 0.0), (1, 1, 98, 1, 0.25, 0.0)], schema)
     language_model._longer_chances(counted).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_long_jobs_leave_no_shuffle_files(spark):
+    docs = spark.createDataFrame(
+        [(i, " ".join(f"w{k * (1 + i // 4)}" for k in range(40 + i % 4))) for i in range(24)], "doc_id long, text string"
+    )
+
+    def shuffled() -> set[str]:
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        names = [Path(f).name for f in disk.getAllFiles().mkString("\n").split("\n")]
+        return {name.split("_")[1] for name in names if name.startswith("shuffle_")}
+
+    for run in (
+        lambda: near_duplicates.find_near_duplicates(docs),
+    ):
+        before = shuffled()
+        found = run()
+        until = time.monotonic() + 20
+        # Spark deletes them in the background. What a step turned out not to need may still be written after its end.
+        while len(left := shuffled() - before) > 3 and time.monotonic() < until:
+            time.sleep(0.2)
+        assert len(left) <= 3
+        assert found.count() == 24
