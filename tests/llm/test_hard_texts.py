@@ -133,6 +133,7 @@ def test_long_jobs_leave_no_shuffle_files(spark):
 
     for run in (
         lambda: near_duplicates.find_near_duplicates(docs),
+        lambda: language_model.score_texts(docs, training=F.col("doc_id") % 5 > 0),
     ):
         before = shuffled()
         found = run()
